@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease import operators as ops
-from crease.plans import batting, bowling, players, scoring, teams
+from crease.plans import batting, bowling, catalog, players, publish, scoring, teams
+from crease.sources import delimited
 from crease.sources.tables import (
     read_aliases,
     read_deliveries,
+    read_feed,
     read_matches,
+    read_source_lines,
     write_table,
 )
+from crease.streaming import feed
 from crease.workspace import work_folder
 
 # Players the parameterised lookups run for by default: the busiest batter of the league
@@ -305,3 +309,105 @@ def player_bowling_profile(spark: SparkSession, location: str, player: str | Non
 
 def player_profiles_all(spark: SparkSession, location: str) -> DataFrame:
     return players.player_profiles_all(read_deliveries(spark, location))
+
+
+# Raw export files
+
+
+def _ingest(spark: SparkSession, location: str, kind: str, out: str | None) -> DataFrame:
+    lines = read_source_lines(spark, location)
+    parse = delimited.parse_match_files if kind == "matches" else delimited.parse_delivery_files
+    rows, rejected = parse(lines)
+    base = work_folder(spark, "ingest", out, key=location)
+    delimited.store_by_file(spark, rows, f"{base}/{kind}")
+    delimited.store_by_file(spark, rejected, f"{base}/quarantine/{kind}")
+    files = lines.filter(F.col("file_name").contains(f"/{kind}_")).select("file_name").distinct()
+    stored = spark.read.parquet(f"{base}/{kind}").withColumn("file_name", F.col("file_name").cast("string"))
+    return stored.join(files, "file_name", "left_semi").select(*rows.columns)
+
+
+def ingest_match_files(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Parse the match export files, store typed rows and quarantined lines per file, return the rows."""
+    return _ingest(spark, location, "matches", out)
+
+
+def ingest_delivery_files(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Parse the ball export files, store typed rows and quarantined lines per file, return the rows."""
+    return _ingest(spark, location, "deliveries", out)
+
+
+def rejected_source_lines(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Write the lines that ingestion rejects to a quarantine folder and return them."""
+    rejected = delimited.rejected_source_lines(read_source_lines(spark, location))
+    target = f"{work_folder(spark, 'ingest', out, key=location)}/rejected_lines"
+    write_table(rejected, target)
+    return spark.read.parquet(target)
+
+
+# Live feed
+
+
+def live_ball_dedup(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    state = feed.feed_state(spark, location, out)
+    feed.run_event_dedup(spark, location, state)
+    return feed.distinct_events(spark, state)
+
+
+def live_innings_scores(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    state = feed.feed_state(spark, location, out)
+    feed.run_ball_versions(spark, location, state)
+    return feed.innings_scores(feed.present_balls(spark, state))
+
+
+def live_bowler_figures(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    state = feed.feed_state(spark, location, out)
+    feed.run_ball_versions(spark, location, state)
+    return feed.bowler_figures(feed.present_balls(spark, state))
+
+
+def live_run_rate_windows(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    state = feed.feed_state(spark, location, out)
+    return feed.run_rate_windows(spark, location, state)
+
+
+def late_feed_events(spark: SparkSession, location: str) -> DataFrame:
+    return feed.late_feed_events(read_feed(spark, location))
+
+
+def feed_merge_into_deliveries(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Apply the feed to the ball table and store the merged table; return it, read back."""
+    state = feed.feed_state(spark, location, out)
+    feed.run_ball_versions(spark, location, state)
+    merged = feed.merge_into_deliveries(read_deliveries(spark, location), feed.current_versions(spark, state))
+    target = f"{state}/merged_deliveries"
+    write_table(merged, target)
+    return spark.read.parquet(target)
+
+
+def live_season_summary(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    merged = feed_merge_into_deliveries(spark, location, out)
+    return scoring.season_summary(read_matches(spark, location), merged)
+
+
+# SQL access and publishing
+
+
+def register_report_views(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.register_report_views(spark, read_matches(spark, location), read_deliveries(spark, location))
+
+
+def publish_reports(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    folder = work_folder(spark, "reports", out, key=location)
+    return publish.publish_reports(spark, read_matches(spark, location), read_deliveries(spark, location), folder)
+
+
+# Reference SQL (DuckDB) for the lookups as these jobs run them: the default batter, and the
+# bowler who bowled most balls to that batter (ties by name).
+_OPPONENT_SQL = f"""
+(SELECT bowler FROM deliveries WHERE batter = '{DEFAULT_BATTER}'
+ GROUP BY bowler ORDER BY COUNT(*) DESC, bowler LIMIT 1)
+"""
+
+DEFAULT_HEAD_TO_HEAD_SQL = players.head_to_head_sql(DEFAULT_BATTER, "@").replace("'@'", _OPPONENT_SQL)
+DEFAULT_BATTING_PROFILE_SQL = players.player_profile_sql(DEFAULT_BATTER)[0]
+DEFAULT_BOWLING_PROFILE_SQL = players.player_profile_sql("@")[1].replace("'@'", _OPPONENT_SQL)

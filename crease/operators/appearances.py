@@ -61,3 +61,25 @@ def team_form(matches: DataFrame) -> DataFrame:
             .otherwise(F.lit(FORM_POOR)),
         )
     )
+
+
+# The same transforms in DuckDB SQL, as an independent statement of them.
+TEAM_APPEARANCES_SQL = """
+SELECT id AS match_id, season, date, team1 AS team, winner, CAST(coalesce(team1 = winner, false) AS INTEGER) AS won
+FROM matches
+UNION ALL
+SELECT id, season, date, team2, winner, CAST(coalesce(team2 = winner, false) AS INTEGER) FROM matches
+"""
+
+TEAM_FORM_SQL = f"""
+SELECT *, CASE WHEN wins_last_5 >= 4 THEN 'Excellent Form' WHEN wins_last_5 = 3 THEN 'Good Form'
+               WHEN wins_last_5 = 2 THEN 'Average Form' ELSE 'Poor Form' END AS current_form
+FROM (
+  SELECT match_id, season, date, team, winner, won,
+         CAST(SUM(won) OVER (PARTITION BY team, season ORDER BY date, match_id, won
+                             ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS BIGINT) AS wins_last_5,
+         CAST(SUM(won) OVER (PARTITION BY team, season ORDER BY date
+                             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_wins
+  FROM ({TEAM_APPEARANCES_SQL})
+)
+"""

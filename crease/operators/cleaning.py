@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crease import oracle as sql
 from crease.functions import has_padding, strip_quotes_and_space
 from crease.sources.tables import MATCH_COLUMNS
 
@@ -156,3 +157,61 @@ def clean_match_table(matches: DataFrame, aliases: DataFrame) -> DataFrame:
     cleaned = canonical_teams(normalize_match_text(counted), aliases)
     kept = keep_one_per_id(cleaned, matches.columns)
     return kept.select(*matches.columns, F.col("issue_count").cast("int").alias("issue_count"))
+
+
+# The flags and the cleaned match table in DuckDB SQL, as an independent statement of them.
+_ALIAS = "coalesce((SELECT a.team FROM team_aliases a WHERE a.alias = {c}), {c})"
+_IS_ALIAS = "coalesce({c} IN (SELECT alias FROM team_aliases), false)"
+_PADDED = f"coalesce(regexp_matches(@, '^{sql.WHITE_SPACE_CLASS}|{sql.WHITE_SPACE_CLASS}$'), false)"
+_TEXT = ("team1", "team2", "toss_winner", "winner", "venue", "city")
+_TEAMS = ("team1", "team2", "toss_winner", "winner")
+
+FLAGGED_MATCHES_SQL = f"""
+SELECT *, (CAST(venue_in_team AS INTEGER) + CAST(stray_quote AS INTEGER) + CAST(padding AS INTEGER)
+           + CAST(former_name AS INTEGER) + CAST(decision_as_winner AS INTEGER)
+           + CAST(invalid_decision AS INTEGER)) AS issue_count
+FROM (
+  SELECT *,
+    coalesce(trim(team1, ' ') IN ('Kesari Park', 'Marigold', 'Tamarind'), false)
+      OR coalesce(trim(team2, ' ') IN ('Kesari Park', 'Marigold', 'Tamarind'), false) AS venue_in_team,
+    {' OR '.join(f"coalesce(contains({c}, '\"'), false)" for c in _TEXT)} AS stray_quote,
+    {' OR '.join(_PADDED.replace('@', c) for c in _TEXT)} AS padding,
+    {' OR '.join(_IS_ALIAS.format(c=c) for c in _TEAMS)} AS former_name,
+    coalesce(winner IN ('bat', 'field'), false) AS decision_as_winner,
+    coalesce(toss_decision IS NOT NULL AND toss_decision NOT IN ('bat', 'field'), false) AS invalid_decision
+  FROM matches
+)
+"""
+
+_STRIPPED = {c: sql.strip_sql(c) for c in _TEXT}
+_CLEANED_COLUMNS = ", ".join(
+    (_ALIAS.format(c=_STRIPPED[c]) if c in _TEAMS else _STRIPPED[c]) + f" AS {c}" if c in _TEXT else c
+    for c in MATCH_COLUMNS
+)
+_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in MATCH_COLUMNS)
+
+CLEAN_MATCH_TABLE_SQL = f"""
+SELECT {', '.join(MATCH_COLUMNS)}, CAST(issue_count AS INTEGER) AS issue_count
+FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY issue_count, {_ORDER}) AS copy_rank
+  FROM (SELECT {_CLEANED_COLUMNS}, issue_count FROM ({FLAGGED_MATCHES_SQL}))
+)
+WHERE copy_rank = 1
+"""
+
+FLAG_MATCH_ISSUES_SQL = FLAGGED_MATCHES_SQL
+
+NORMALIZE_MATCH_TEXT_SQL = f"""
+SELECT {', '.join((_STRIPPED[c] + ' AS ' + c) if c in _TEXT else c for c in MATCH_COLUMNS)} FROM matches
+"""
+
+CANONICAL_TEAMS_SQL = f"""
+SELECT {', '.join((_ALIAS.format(c=c) + ' AS ' + c) if c in _TEAMS else c for c in MATCH_COLUMNS)} FROM matches
+"""
+
+DEDUPE_MATCHES_SQL = f"""
+SELECT {', '.join(MATCH_COLUMNS)}
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY issue_count, {_ORDER}) AS copy_rank
+      FROM ({FLAGGED_MATCHES_SQL}))
+WHERE copy_rank = 1
+"""

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.sources.tables import DELIVERY_COLUMNS
+from crease.sources.tables import DELIVERY_COLUMNS, MATCH_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -70,3 +70,31 @@ def match_id_conflicts(matches: DataFrame) -> DataFrame:
         .agg(F.sum("n").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("variants"))
         .filter(F.col("copies") >= 2)
     )
+
+
+# The same checks in DuckDB SQL, as an independent statement of them.
+ORPHAN_DELIVERIES_SQL = """
+SELECT match_id, COUNT(*) AS balls, CAST(SUM(total_runs) AS BIGINT) AS runs
+FROM deliveries WHERE match_id NOT IN (SELECT id FROM matches WHERE id IS NOT NULL)
+GROUP BY match_id
+"""
+
+MATCHES_WITHOUT_BALLS_SQL = f"""
+SELECT id, copies, season, result
+FROM (SELECT *, COUNT(*) OVER (PARTITION BY id) AS copies,
+             ROW_NUMBER() OVER (PARTITION BY id ORDER BY {', '.join(c + ' ASC NULLS FIRST' for c in MATCH_COLUMNS)}) AS r
+      FROM matches)
+WHERE r = 1 AND id NOT IN (SELECT match_id FROM deliveries WHERE match_id IS NOT NULL)
+"""
+
+DUPLICATE_BALL_ROWS_SQL = f"""
+SELECT match_id, inning, over_number, ball, batter, bowler, copies
+FROM (SELECT {', '.join(DELIVERY_COLUMNS)}, COUNT(*) AS copies FROM deliveries GROUP BY {', '.join(DELIVERY_COLUMNS)})
+WHERE copies > 1
+"""
+
+MATCH_ID_CONFLICTS_SQL = f"""
+SELECT id, CAST(SUM(n) AS BIGINT) AS copies, COUNT(*) AS variants
+FROM (SELECT {', '.join(MATCH_COLUMNS)}, COUNT(*) AS n FROM matches GROUP BY {', '.join(MATCH_COLUMNS)})
+GROUP BY id HAVING SUM(n) >= 2
+"""

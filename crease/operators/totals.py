@@ -151,3 +151,54 @@ def per_match_scoring(deliveries: DataFrame, by: Sequence[str] = ()) -> DataFram
         F.count_if(is_boundary()).alias("boundaries"),
         F.count_if(F.col("is_wicket") == 1).alias("wickets"),
     )
+
+
+# The same totals in DuckDB SQL, as an independent statement of them.
+_CREDITED_SQL = (
+    "is_wicket = 1 AND dismissal_kind IS NOT NULL"
+    " AND dismissal_kind NOT IN ('run out', 'retired hurt', 'obstructing the field')"
+)
+
+BATTING_TOTALS_SQL = """
+SELECT batter, COUNT(DISTINCT match_id) AS matches, CAST(SUM(batsman_runs) AS BIGINT) AS runs, COUNT(*) AS balls,
+       COUNT(*) FILTER (WHERE batsman_runs = 4) AS fours, COUNT(*) FILTER (WHERE batsman_runs = 6) AS sixes,
+       COUNT(*) FILTER (WHERE is_wicket = 1 AND player_dismissed = batter) AS outs
+FROM deliveries GROUP BY batter
+"""
+
+BOWLING_TOTALS_SQL = f"""
+SELECT bowler, COUNT(DISTINCT match_id) AS matches, COUNT(*) AS balls, CAST(SUM(total_runs) AS BIGINT) AS runs_conceded,
+       COUNT(*) FILTER (WHERE {_CREDITED_SQL}) AS wickets
+FROM deliveries GROUP BY bowler
+"""
+
+DELIVERIES_WITH_PHASE_SQL = """
+SELECT *, CASE WHEN over_number BETWEEN 1 AND 6 THEN 'Powerplay'
+               WHEN over_number BETWEEN 7 AND 15 THEN 'Middle Overs' ELSE 'Death Overs' END AS game_phase
+FROM deliveries WHERE over_number BETWEEN 1 AND 20
+"""
+
+PARTNERSHIP_INNINGS_SQL = """
+SELECT match_id, inning, batter, non_striker, CAST(SUM(batsman_runs) AS BIGINT) AS runs_contributed,
+       COUNT(*) AS balls_together
+FROM deliveries GROUP BY match_id, inning, batter, non_striker
+"""
+
+INNINGS_SCORECARD_SQL = """
+SELECT match_id, inning, CAST(SUM(total_runs) AS BIGINT) AS runs, CAST(SUM(extra_runs) AS BIGINT) AS extras,
+       COUNT(*) FILTER (WHERE is_wicket = 1) AS wickets, COUNT(*) AS balls,
+       COUNT(*) FILTER (WHERE extras_type IS NULL OR extras_type NOT IN ('wides', 'noballs')) AS legal_balls,
+       COUNT(*) FILTER (WHERE batsman_runs = 4) AS fours, COUNT(*) FILTER (WHERE batsman_runs = 6) AS sixes
+FROM deliveries GROUP BY match_id, inning
+"""
+
+BATTER_MATCH_SCORES_SQL = """
+SELECT b.match_id, b.batter, b.runs, b.balls, b.fours, b.sixes,
+       CAST(CASE WHEN o.player IS NULL THEN 0 ELSE 1 END AS INTEGER) AS out
+FROM (SELECT match_id, batter, CAST(SUM(batsman_runs) AS BIGINT) AS runs, COUNT(*) AS balls,
+             COUNT(*) FILTER (WHERE batsman_runs = 4) AS fours, COUNT(*) FILTER (WHERE batsman_runs = 6) AS sixes
+      FROM deliveries GROUP BY match_id, batter) b
+LEFT JOIN (SELECT DISTINCT match_id, player_dismissed AS player FROM deliveries
+           WHERE is_wicket = 1 AND player_dismissed IS NOT NULL) o
+  ON b.match_id = o.match_id AND b.batter = o.player
+"""

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import credited_wicket, r2, r2_decimal, to_double
+from crease.operators.cleaning import CLEAN_MATCH_TABLE_SQL
 from crease.operators.totals import batting_totals
-from crease.plans import oracle as sql
+from crease import oracle as sql
 
 
 def top_run_scorers(deliveries: DataFrame, n: int = 10) -> DataFrame:
@@ -78,8 +79,6 @@ SELECT batter, matches, runs AS total_runs, balls AS balls_faced, outs AS dismis
 FROM ({_BATTING_TOTALS_SQL}) WHERE matches >= 20
 """
 
-BATTING_TOTALS_SQL = f"SELECT batter, matches, runs, balls, fours, sixes, outs FROM ({_BATTING_TOTALS_SQL})"
-
 # Weights of the performance index: batting average, strike rate, boundary impact.
 INDEX_WEIGHTS = (Decimal("0.35"), Decimal("0.40"), Decimal("0.25"))
 
@@ -299,3 +298,17 @@ def batter_season_profiles(matches: DataFrame, deliveries: DataFrame) -> DataFra
             }
         )
     )
+
+
+BATTER_SEASON_PROFILES_SQL = f"""
+WITH c AS ({CLEAN_MATCH_TABLE_SQL})
+SELECT batter, season, matches, runs, balls, outs, fours, sixes, {sql.r2('runs', 'outs')} AS batting_avg,
+       {sql.r2('runs', 'balls', 100)} AS strike_rate, {sql.r2('fours + sixes', 'balls', 100)} AS boundary_pct
+FROM (
+  SELECT d.batter, c.season, COUNT(DISTINCT d.match_id) AS matches, CAST(SUM(d.batsman_runs) AS BIGINT) AS runs,
+         COUNT(*) AS balls, COUNT(*) FILTER (WHERE d.is_wicket = 1 AND d.player_dismissed = d.batter) AS outs,
+         COUNT(*) FILTER (WHERE d.batsman_runs = 4) AS fours, COUNT(*) FILTER (WHERE d.batsman_runs = 6) AS sixes
+  FROM c JOIN deliveries d ON c.id = d.match_id
+  GROUP BY d.batter, c.season
+)
+"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import credited_wicket, r2, r2_decimal
+from crease.operators.cleaning import CLEAN_MATCH_TABLE_SQL
 from crease.operators.totals import deliveries_with_phase
-from crease.plans import oracle as sql
+from crease import oracle as sql
 
 _CREDITED_SQL = (
     "is_wicket = 1 AND dismissal_kind IS NOT NULL"
@@ -188,3 +189,16 @@ def bowler_season_phase_economy(matches: DataFrame, deliveries: DataFrame) -> Da
         )
         .withColumn("economy", r2("runs_conceded", "balls", 6))
     )
+
+
+BOWLER_SEASON_PHASE_ECONOMY_SQL = f"""
+WITH c AS ({CLEAN_MATCH_TABLE_SQL})
+SELECT season, game_phase, bowler, balls, runs_conceded, wickets, {sql.r2('runs_conceded', 'balls', 6)} AS economy
+FROM (
+  SELECT c.season, {_PHASE_SQL} AS game_phase, d.bowler, COUNT(*) AS balls,
+         CAST(SUM(d.total_runs) AS BIGINT) AS runs_conceded, COUNT(*) FILTER (WHERE {_CREDITED_SQL}) AS wickets
+  FROM c JOIN deliveries d ON c.id = d.match_id
+  WHERE d.over_number BETWEEN 1 AND 20
+  GROUP BY ALL
+)
+"""

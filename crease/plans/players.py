@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import credited_wicket, is_four, is_six, r2
-from crease.plans import oracle as sql
+from crease import oracle as sql
 
 
 def _matchup_aggregates(dismissed: Column) -> list[Column]:

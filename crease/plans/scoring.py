@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from crease.functions import r2, r2_decimal, to_double
 from crease.operators.totals import deliveries_with_phase, per_match_scoring
-from crease.plans import oracle as sql
-from crease.plans.teams import CLEAN_MATCH_TABLE_SQL
+from crease import oracle as sql
+from crease.operators.cleaning import CLEAN_MATCH_TABLE_SQL
 
 
 def season_match_counts(matches: DataFrame) -> DataFrame:

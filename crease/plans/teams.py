@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from crease.functions import r2, valid_winner
 from crease.operators.appearances import sides, team_form
-from crease.operators.cleaning import GROUND_FRAGMENTS, TOSS_DECISIONS
-from crease.plans import oracle as sql
-from crease.sources.tables import MATCH_COLUMNS
+from crease.operators.cleaning import CLEAN_MATCH_TABLE_SQL, GROUND_FRAGMENTS, TOSS_DECISIONS
+from crease import oracle as sql
 
 # Values of the team columns that name no team and are left out of the appearance counts.
 NON_TEAM_VALUES = ("bat", "field", "NA", *GROUND_FRAGMENTS)
@@ -165,7 +164,7 @@ SELECT team, season, CAST(SUM(won) AS BIGINT) AS total_wins, COUNT(*) AS total_m
        {sql.r2('SUM(won)', 'COUNT(*)', 100)} AS win_pct, CAST(MAX(wins_last_5) AS BIGINT) AS best_5match_run,
        COUNT(*) FILTER (WHERE wins_last_5 >= 4) AS matches_in_top_form
 FROM form GROUP BY team, season
-ORDER BY season, total_wins DESC, team
+ORDER BY season, total_wins DESC, team ASC NULLS FIRST
 """
 
 
@@ -215,7 +214,7 @@ def team_standings(matches: DataFrame) -> DataFrame:
 TEAM_STANDINGS_SQL = f"""
 SELECT *, CAST(DENSE_RANK() OVER (PARTITION BY season ORDER BY wins DESC) AS INTEGER) AS standing
 FROM ({TEAM_PERFORMANCE_SQL})
-ORDER BY season, standing, team
+ORDER BY season, standing, team ASC NULLS FIRST
 """
 
 
@@ -285,46 +284,6 @@ def team_head_to_head(cleaned: DataFrame) -> DataFrame:
     )
 
 
-# The cleaned match table in DuckDB SQL, as the tests' independent statement of it.
-_ALIAS = "coalesce((SELECT a.team FROM team_aliases a WHERE a.alias = {c}), {c})"
-_IS_ALIAS = "coalesce({c} IN (SELECT alias FROM team_aliases), false)"
-_PADDED = f"coalesce(regexp_matches(@, '^{sql.WHITE_SPACE_CLASS}|{sql.WHITE_SPACE_CLASS}$'), false)"
-_TEXT = ("team1", "team2", "toss_winner", "winner", "venue", "city")
-_TEAMS = ("team1", "team2", "toss_winner", "winner")
-
-FLAGGED_MATCHES_SQL = f"""
-SELECT *, (CAST(venue_in_team AS INTEGER) + CAST(stray_quote AS INTEGER) + CAST(padding AS INTEGER)
-           + CAST(former_name AS INTEGER) + CAST(decision_as_winner AS INTEGER)
-           + CAST(invalid_decision AS INTEGER)) AS issue_count
-FROM (
-  SELECT *,
-    coalesce(trim(team1, ' ') IN ('Kesari Park', 'Marigold', 'Tamarind'), false)
-      OR coalesce(trim(team2, ' ') IN ('Kesari Park', 'Marigold', 'Tamarind'), false) AS venue_in_team,
-    {' OR '.join(f"coalesce(contains({c}, '\"'), false)" for c in _TEXT)} AS stray_quote,
-    {' OR '.join(_PADDED.replace('@', c) for c in _TEXT)} AS padding,
-    {' OR '.join(_IS_ALIAS.format(c=c) for c in _TEAMS)} AS former_name,
-    coalesce(winner IN ('bat', 'field'), false) AS decision_as_winner,
-    coalesce(toss_decision IS NOT NULL AND toss_decision NOT IN ('bat', 'field'), false) AS invalid_decision
-  FROM matches
-)
-"""
-
-_STRIPPED = {c: sql.strip_sql(c) for c in _TEXT}
-_CLEANED_COLUMNS = ", ".join(
-    (_ALIAS.format(c=_STRIPPED[c]) if c in _TEAMS else _STRIPPED[c]) + f" AS {c}" if c in _TEXT else c
-    for c in MATCH_COLUMNS
-)
-_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in MATCH_COLUMNS)
-
-CLEAN_MATCH_TABLE_SQL = f"""
-SELECT {', '.join(MATCH_COLUMNS)}, CAST(issue_count AS INTEGER) AS issue_count
-FROM (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY issue_count, {_ORDER}) AS copy_rank
-  FROM (SELECT {_CLEANED_COLUMNS}, issue_count FROM ({FLAGGED_MATCHES_SQL}))
-)
-WHERE copy_rank = 1
-"""
-
 CLEANED_TEAM_WINS_SQL = f"""
 WITH c AS ({CLEAN_MATCH_TABLE_SQL})
 SELECT winner, total_wins, {sql.r2('total_wins', '(SELECT COUNT(*) FROM c WHERE winner IS NOT NULL)', 100)}

@@ -2,12 +2,15 @@
 
 Jobs never write next to their inputs. Output goes under a *work folder*: the one a caller
 passes, or else a ``crease`` folder inside the shared checkpoint folder that the cluster names
-in ``spark.checkpoint.dir``. That folder must be visible to every executor, so a job refuses to
-guess a machine-local one.
+in ``spark.checkpoint.dir``, or, when none is set, inside the session's warehouse folder
+(``spark.sql.warehouse.dir``). Both are meant to be visible to every executor; a job never
+picks a machine-local temporary folder itself.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -19,13 +22,22 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return root or None
 
 
-def work_folder(spark: SparkSession, name: str, base: str | None = None) -> str:
-    """Folder for job ``name``: ``<base>/<name>``, with ``base`` defaulting to the checkpoint dir."""
+def shared_root(spark: SparkSession) -> str | None:
+    """The checkpoint folder, else the warehouse folder of the session."""
+    return checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+
+
+def work_folder(spark: SparkSession, name: str, base: str | None = None, key: str | None = None) -> str:
+    """Folder for job ``name``: ``<base>/<name>``, with ``base`` defaulting to the checkpoint dir.
+
+    With ``key`` (the input location, say) the folder gets a digest of it as a last level, so
+    runs over different inputs never share state or output.
+    """
+    if key is not None:
+        name = f"{name}/{hashlib.sha1(key.rstrip('/').encode()).hexdigest()[:12]}"
     if base is None:
-        root = checkpoint_root(spark)
+        root = shared_root(spark)
         if root is None:
-            raise ValueError(
-                "no output folder: pass one, or set spark.checkpoint.dir to a folder shared by all executors"
-            )
+            raise ValueError("no output folder: pass one, or set spark.checkpoint.dir to a shared folder")
         base = f"{root.rstrip('/')}/crease"
     return f"{base.rstrip('/')}/{name}"
