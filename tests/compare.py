@@ -18,7 +18,9 @@ def duckdb_rows(folder: Path, query: str) -> tuple[list[str], list[tuple]]:
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = folder / f"{name}.parquet"
-        if path.exists():
+        if path.is_dir():
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+        elif path.exists():
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     result = con.execute(query)
     columns = [d[0] for d in result.description]
