@@ -322,7 +322,7 @@ def _ingest(spark: SparkSession, location: str, kind: str, out: str | None) -> D
     delimited.store_by_file(spark, rows, f"{base}/{kind}")
     delimited.store_by_file(spark, rejected, f"{base}/quarantine/{kind}")
     files = lines.filter(F.col("file_name").contains(f"/{kind}_")).select("file_name").distinct()
-    stored = spark.read.parquet(f"{base}/{kind}").withColumn("file_name", F.col("file_name").cast("string"))
+    stored = delimited.read_by_file(spark, f"{base}/{kind}", rows.schema)
     return stored.join(files, "file_name", "left_semi").select(*rows.columns)
 
 

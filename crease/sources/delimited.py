@@ -25,6 +25,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crease.sources.tables import DELIVERY_TYPES, MATCH_TYPES
 
@@ -149,3 +150,8 @@ def store_by_file(spark: SparkSession, rows: DataFrame, path: str) -> None:
         rows.write.mode("overwrite").partitionBy("file_name").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def read_by_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table written by :func:`store_by_file`; ``schema`` keeps an empty load readable."""
+    return spark.read.schema(schema).parquet(path)

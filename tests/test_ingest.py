@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from crease import jobs
 from crease.sources.delimited import parse_match_files, rejected_source_lines
+from crease.workspace import work_folder
 
 # Made-up export lines with the kinds of damage seen in real exports.
 LINES = [
@@ -51,7 +52,10 @@ def test_ingest_rerun_adds_no_file_twice(spark, data_dir, out_dir):
     location = str(data_dir / "sf0.001")
     first = jobs.ingest_delivery_files(spark, location, out=out_dir).count()
     second = jobs.ingest_delivery_files(spark, location, out=out_dir).count()
-    stored = spark.read.parquet(f"{out_dir}/deliveries").count()
+    folder = work_folder(spark, "ingest", out_dir, key=location)
+    stored = spark.read.parquet(f"{folder}/deliveries").count()
+    # the sf0.001 export files may hold no bad ball line, so the quarantine is read with its schema
     assert first == second == stored > 0
-    quarantined = spark.read.parquet(f"{out_dir}/quarantine/deliveries")
+    schema = "file_name STRING, line_no INT, line STRING, reason STRING"
+    quarantined = spark.read.schema(schema).parquet(f"{folder}/quarantine/deliveries")
     assert quarantined.filter(F.col("reason").isNull()).count() == 0

@@ -13,7 +13,7 @@ from crease.plans import batting, bowling, players, scoring, teams
 
 
 def rows(df, *columns):
-    return sorted(tuple(r[c] for c in columns) for r in df.collect())
+    return sorted((tuple(r[c] for c in columns) for r in df.collect()), key=repr)
 
 
 def test_exact_rounding(spark):
@@ -119,9 +119,10 @@ def test_performance_index_weights_rounded_terms(spark):
 
 
 def test_never_out_batter_ranks_last_and_takes_a_tier(spark):
+    # batter k of A..E scores 6 - k singles and is out once; F scores one single and is never out
     balls = []
     for i, name in enumerate("ABCDEF"):
-        balls.append({"match_id": i, "batter": name, "batsman_runs": 6 - i})
+        balls += [{"match_id": i, "batter": name, "batsman_runs": 1}] * (6 - i if name != "F" else 1)
         if name != "F":
             balls.append({"match_id": i, "batter": name, "is_wicket": 1, "dismissal_kind": "bowled", "player_dismissed": name})
     got = rows(batting.batter_performance_index(deliveries(spark, *balls), min_matches=1), "batter", "pi_rank", "performance_tier")
@@ -151,7 +152,7 @@ def test_pair_order_and_null_partner(spark):
         {"batter": "A", "non_striker": None, "batsman_runs": 1},
     )
     got = rows(batting.batting_partnerships(d, min_matches=1), "player1", "player2", "total_runs")
-    assert sorted(got, key=str) == sorted([("A", "B", 10), (None, "A", 1)], key=str)
+    assert got == sorted([("A", "B", 10), (None, "A", 1)], key=repr)
 
 
 def test_dismissal_shares(spark):
