@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.functions import r2, valid_winner
-from crease.operators.appearances import sides, team_form
+from crease.operators.appearances import form_runs, sides
 from crease.operators.cleaning import CLEAN_MATCH_TABLE_SQL, GROUND_FRAGMENTS, TOSS_DECISIONS
 from crease import oracle as sql
 
@@ -128,14 +128,15 @@ FROM (SELECT season, toss_decision, COUNT(*) AS total_matches,
 
 def team_momentum(matches: DataFrame) -> DataFrame:
     """Per team and season: wins, win rate, best five-match run and matches in top form."""
+    copies = F.col("copies")
     return (
-        team_form(matches)
+        form_runs(matches)
         .groupBy("team", "season")
         .agg(
-            F.sum("won").cast("bigint").alias("total_wins"),
-            F.count(F.lit(1)).alias("total_matches"),
+            F.sum(F.col("won") * copies).cast("bigint").alias("total_wins"),
+            F.sum(copies).cast("bigint").alias("total_matches"),
             F.max("wins_last_5").alias("best_5match_run"),
-            F.count_if(F.col("wins_last_5") >= 4).alias("matches_in_top_form"),
+            F.sum(F.when(F.col("wins_last_5") >= 4, copies).otherwise(F.lit(0))).cast("bigint").alias("matches_in_top_form"),
         )
         .select(
             "team",
