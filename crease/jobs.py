@@ -17,6 +17,8 @@ from crease import operators as ops
 from crease.plans import batting, bowling, catalog, players, publish, scoring, teams
 from crease.sources import delimited
 from crease.sources.tables import (
+    DELIVERY_TYPES,
+    MATCH_TYPES,
     read_aliases,
     read_deliveries,
     read_feed,
@@ -315,15 +317,15 @@ def player_profiles_all(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, location: str, kind: str, out: str | None) -> DataFrame:
+    """Parse the ``kind`` export files once, store accepted and rejected lines, return the rows."""
     lines = read_source_lines(spark, location)
-    parse = delimited.parse_match_files if kind == "matches" else delimited.parse_delivery_files
-    rows, rejected = parse(lines)
-    base = work_folder(spark, "ingest", out, key=location)
-    delimited.store_by_file(spark, rows, f"{base}/{kind}")
-    delimited.store_by_file(spark, rejected, f"{base}/quarantine/{kind}")
+    types = MATCH_TYPES if kind == "matches" else DELIVERY_TYPES
+    parsed = delimited.parsed_lines(delimited.classify_lines(lines, f"/{kind}_"), types)
+    path = f"{work_folder(spark, 'ingest', out, key=location)}/{kind}"
+    delimited.store_parsed(spark, parsed, path)
     files = lines.filter(F.col("file_name").contains(f"/{kind}_")).select("file_name").distinct()
-    stored = delimited.read_by_file(spark, f"{base}/{kind}", rows.schema)
-    return stored.join(files, "file_name", "left_semi").select(*rows.columns)
+    stored = delimited.read_accepted(spark, path, parsed.schema, types)
+    return stored.join(files, "file_name", "left_semi")
 
 
 def ingest_match_files(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:

@@ -78,8 +78,12 @@ def classify_lines(lines: DataFrame, file_marker: str) -> DataFrame:
         .join(headers, "file_name")
         .filter((F.col("text") != "") & (F.col("text") != F.col("header_text")))
     )
-    well_formed = F.col("text").rlike(_WELL_FORMED)
-    parsed = data.withColumn("fields", F.when(well_formed, _fields(F.col("text"))))
+    # A line without a quote is always well formed and splits on every pipe; only lines with a
+    # quote need the regular expressions.
+    text = F.col("text")
+    quoted = text.contains('"')
+    well_formed = ~quoted | text.rlike(_WELL_FORMED)
+    parsed = data.withColumn("fields", F.when(~quoted, F.split(text, r"\|", -1)).when(well_formed, _fields(text)))
     reason = (
         F.when(~well_formed, F.lit(REASON_UNCLOSED))
         .when(F.size("fields") != F.size("header"), F.lit(REASON_FIELD_COUNT))
@@ -93,25 +97,41 @@ def _field(name: str) -> Column:
     position = positions[0]
     for other in positions[1:]:
         position = F.when(position > 0, position).otherwise(other)
-    value = F.when(position > 0, F.element_at("fields", position.cast("int")))
+    # ``get`` is 0-based and gives NULL outside the array, so a missing column (position 0) is NULL.
+    value = F.get("fields", (position - 1).cast("int"))
     return F.when(value != "", value)
 
 
-def _typed(name: str, type_name: str) -> Column:
-    text = _field(name)
+def _typed(text: Column, type_name: str) -> Column:
+    """``text`` as ``type_name``; text that does not parse becomes NULL."""
     if type_name in ("int", "bigint"):
-        return F.when(text.rlike(_INTEGER), F.trim(text).try_cast(type_name)).alias(name)
+        return F.when(text.rlike(_INTEGER), F.trim(text).try_cast(type_name))
     if type_name == "double":
-        return F.when(text.rlike(_DECIMAL), F.trim(text).try_cast("double")).alias(name)
+        return F.when(text.rlike(_DECIMAL), F.trim(text).try_cast("double"))
     if type_name == "date":
-        return F.when(text.rlike(_DATE), F.try_to_date(text, "yyyy-MM-dd")).alias(name)
-    return text.alias(name)
+        return F.when(text.rlike(_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+    return text
+
+
+def _text_column(name: str) -> str:
+    return f"_text_{name}"
+
+
+def _with_field_texts(classified: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """``classified`` plus the text of each column of ``types``, looked up once per line.
+
+    The casts read these columns in a later projection, so each field is found once rather
+    than once per use inside every cast; that keeps the generated code small.
+    """
+    return classified.select("*", *[_field(name).alias(_text_column(name)) for name in types])
 
 
 def typed_rows(classified: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Accepted lines as typed rows: ``file_name``, ``line_no`` and the columns of ``types``."""
-    accepted = classified.filter(F.col("reason").isNull())
-    return accepted.select("file_name", "line_no", *[_typed(name, t) for name, t in types.items()])
+    accepted = _with_field_texts(classified.filter(F.col("reason").isNull()), types)
+    return accepted.select(
+        "file_name", "line_no", *[_typed(F.col(_text_column(name)), t).alias(name) for name, t in types.items()]
+    )
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
@@ -138,8 +158,30 @@ def rejected_source_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def store_by_file(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Add ``rows`` to the table at ``path``, one partition per source file.
+OUTCOME_ACCEPTED = "accepted"
+OUTCOME_REJECTED = "rejected"
+
+
+def parsed_lines(classified: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Every data line once, ready to store in one pass.
+
+    An accepted line carries its typed columns; a rejected one its original text and reason.
+    ``outcome`` tells them apart, so one write stores both and each side is read back by
+    partition pruning, instead of parsing the lines once per side.
+    """
+    accepted = F.col("reason").isNull()
+    return _with_field_texts(classified, types).select(
+        "file_name",
+        "line_no",
+        *[F.when(accepted, _typed(F.col(_text_column(name)), t)).alias(name) for name, t in types.items()],
+        F.when(~accepted, F.col("line")).alias("line"),
+        "reason",
+        F.when(accepted, F.lit(OUTCOME_ACCEPTED)).otherwise(F.lit(OUTCOME_REJECTED)).alias("outcome"),
+    )
+
+
+def store_by_file(spark: SparkSession, rows: DataFrame, path: str, *levels: str) -> None:
+    """Add ``rows`` to the table at ``path``, partitioned by ``levels`` and then by source file.
 
     Partitions are replaced, never appended to (dynamic partition overwrite), so a rerun after
     a stop writes each file's rows once, and files of earlier loads stay as they are.
@@ -147,11 +189,28 @@ def store_by_file(spark: SparkSession, rows: DataFrame, path: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        rows.write.mode("overwrite").partitionBy("file_name").parquet(path)
+        rows.write.mode("overwrite").partitionBy(*levels, "file_name").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def store_parsed(spark: SparkSession, parsed: DataFrame, path: str) -> None:
+    """Store the output of :func:`parsed_lines` at ``path``, by outcome and source file."""
+    store_by_file(spark, parsed, path, "outcome")
+
+
 def read_by_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table written by :func:`store_by_file`; ``schema`` keeps an empty load readable."""
     return spark.read.schema(schema).parquet(path)
+
+
+def read_accepted(spark: SparkSession, path: str, schema: StructType, types: Mapping[str, str]) -> DataFrame:
+    """Typed rows stored by :func:`store_parsed`: ``file_name``, ``line_no`` and the typed columns."""
+    stored = read_by_file(spark, path, schema).filter(F.col("outcome") == OUTCOME_ACCEPTED)
+    return stored.select("file_name", "line_no", *types)
+
+
+def read_rejected(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Quarantined lines stored by :func:`store_parsed`: file, line number, text and reason."""
+    stored = read_by_file(spark, path, schema).filter(F.col("outcome") == OUTCOME_REJECTED)
+    return stored.select("file_name", "line_no", "line", "reason")

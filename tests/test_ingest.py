@@ -53,9 +53,8 @@ def test_ingest_rerun_adds_no_file_twice(spark, data_dir, out_dir):
     first = jobs.ingest_delivery_files(spark, location, out=out_dir).count()
     second = jobs.ingest_delivery_files(spark, location, out=out_dir).count()
     folder = work_folder(spark, "ingest", out_dir, key=location)
-    stored = spark.read.parquet(f"{folder}/deliveries").count()
-    # the sf0.001 export files may hold no bad ball line, so the quarantine is read with its schema
-    assert first == second == stored > 0
-    schema = "file_name STRING, line_no INT, line STRING, reason STRING"
-    quarantined = spark.read.schema(schema).parquet(f"{folder}/quarantine/deliveries")
-    assert quarantined.filter(F.col("reason").isNull()).count() == 0
+    stored = spark.read.parquet(f"{folder}/deliveries")
+    assert first == second == stored.filter(F.col("outcome") == "accepted").count() > 0
+    # accepted lines keep no text or reason; quarantined ones always have a reason
+    assert stored.filter((F.col("outcome") == "accepted") & F.col("reason").isNotNull()).count() == 0
+    assert stored.filter((F.col("outcome") == "rejected") & F.col("reason").isNull()).count() == 0
