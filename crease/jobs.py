@@ -321,7 +321,7 @@ def _ingest(spark: SparkSession, location: str, kind: str, out: str | None) -> D
     lines = read_source_lines(spark, location)
     types = MATCH_TYPES if kind == "matches" else DELIVERY_TYPES
     parsed = delimited.parsed_lines(delimited.classify_lines(lines, f"/{kind}_"), types)
-    path = f"{work_folder(spark, 'ingest', out, key=location)}/{kind}"
+    path = f"{work_folder(spark, 'ingest', out, key=location)}/parsed/{kind}"
     delimited.store_parsed(spark, parsed, path)
     files = lines.filter(F.col("file_name").contains(f"/{kind}_")).select("file_name").distinct()
     stored = delimited.read_accepted(spark, path, parsed.schema, types)
