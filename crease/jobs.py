@@ -171,6 +171,14 @@ def team_head_to_head(spark: SparkSession, location: str) -> DataFrame:
     return teams.team_head_to_head(_cleaned(spark, location))
 
 
+def season_points_table(spark: SparkSession, location: str) -> DataFrame:
+    return teams.season_points_table(_cleaned(spark, location))
+
+
+def venue_toss_advantage(spark: SparkSession, location: str) -> DataFrame:
+    return teams.venue_toss_advantage(_cleaned(spark, location))
+
+
 # Batting reports
 
 
@@ -217,6 +225,10 @@ def bowler_season_phase_economy(spark: SparkSession, location: str) -> DataFrame
     return bowling.bowler_season_phase_economy(_cleaned(spark, location), read_deliveries(spark, location))
 
 
+def bowler_match_figures(spark: SparkSession, location: str) -> DataFrame:
+    return bowling.bowler_match_figures(read_deliveries(spark, location))
+
+
 # Scoring reports
 
 

@@ -327,3 +327,82 @@ FROM (SELECT least(team1, team2) AS team_a, greatest(team1, team2) AS team_b, wi
 GROUP BY team_a, team_b
 """
 
+
+
+# Result text of a match abandoned without a decision.
+NO_RESULT = "no result"
+
+
+def season_points_table(cleaned: DataFrame) -> DataFrame:
+    """League table per canonical team and season: two points a win, one a no result.
+
+    Over the cleaned, deduplicated match table; sides that name no team are left out. A match
+    whose valid winner is the other side is a loss; a ``no result`` match earns both sides a
+    point; other results (a tie without a winner) count as played only. Ordered by season,
+    then points, win rate and team. One partial aggregate per (team, season).
+    """
+    team, winner = F.col("team"), F.col("winner")
+    keep = team.isNotNull() & (team != "") & ~team.isin(*NON_TEAM_VALUES)
+    no_result = F.coalesce(F.col("result") == F.lit(NO_RESULT), F.lit(False))
+    lost = valid_winner(reject_empty=True) & (team != winner) & ~no_result
+    return (
+        sides(cleaned.select("season", "winner", "result", "team1", "team2"), "season", "winner", "result")
+        .filter(keep)
+        .groupBy("team", "season")
+        .agg(
+            F.count(F.lit(1)).alias("played"),
+            F.count_if(team == winner).alias("wins"),
+            F.count_if(lost).alias("losses"),
+            F.count_if(no_result).alias("no_results"),
+        )
+        .withColumn("points", F.col("wins") * 2 + F.col("no_results"))
+        .withColumn("win_pct", r2("wins", "played", 100))
+        .orderBy(F.asc("season"), F.desc("points"), F.desc("win_pct"), F.asc("team"))
+    )
+
+
+SEASON_POINTS_TABLE_SQL = f"""
+WITH c AS ({CLEAN_MATCH_TABLE_SQL}),
+s AS (SELECT team1 AS team, season, winner, result FROM c UNION ALL SELECT team2, season, winner, result FROM c),
+p AS (
+  SELECT team, season, COUNT(*) AS played, COUNT(*) FILTER (WHERE team = winner) AS wins,
+         COUNT(*) FILTER (WHERE winner IS NOT NULL AND winner <> '' AND winner NOT IN ('bat', 'field', 'NA')
+                            AND team <> winner AND coalesce(result = 'no result', false) = false) AS losses,
+         COUNT(*) FILTER (WHERE result = 'no result') AS no_results
+  FROM s
+  WHERE team IS NOT NULL AND team <> '' AND team NOT IN ('bat', 'field', 'NA', 'Kesari Park', 'Marigold', 'Tamarind')
+  GROUP BY team, season
+)
+SELECT team, season, played, wins, losses, no_results, 2 * wins + no_results AS points,
+       {sql.r2('wins', 'played', 100)} AS win_pct
+FROM p
+ORDER BY season, points DESC, win_pct DESC, team
+"""
+
+
+def venue_toss_advantage(cleaned: DataFrame) -> DataFrame:
+    """Toss winner's win rate per ground and toss decision, over the cleaned match table.
+
+    Ground names are those of the cleaned table (quotes and padding removed), so one ground is
+    not split by spelling. Matches count when the winner names a team and the decision is
+    ``bat`` or ``field``.
+    """
+    return (
+        _toss_rows(cleaned)
+        .filter(F.col("winner") != F.lit(""))
+        .groupBy("venue", "toss_decision")
+        .agg(*_toss_aggregates())
+        .withColumn("win_pct_after_toss", r2("toss_winner_won", "total_matches", 100))
+    )
+
+
+VENUE_TOSS_ADVANTAGE_SQL = f"""
+WITH c AS ({CLEAN_MATCH_TABLE_SQL})
+SELECT venue, toss_decision, total_matches, toss_winner_won,
+       {sql.r2('toss_winner_won', 'total_matches', 100)} AS win_pct_after_toss
+FROM (SELECT venue, toss_decision, COUNT(*) AS total_matches,
+             COUNT(*) FILTER (WHERE toss_winner = winner) AS toss_winner_won
+      FROM c WHERE winner IS NOT NULL AND winner <> '' AND winner NOT IN ('bat', 'field', 'NA')
+        AND toss_decision IN ('bat', 'field')
+      GROUP BY venue, toss_decision)
+"""

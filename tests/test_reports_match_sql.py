@@ -64,6 +64,9 @@ CASES = {
     "player_profiles_all": (jobs.player_profiles_all, players.PLAYER_PROFILES_ALL_SQL),
     "team_head_to_head": (jobs.team_head_to_head, teams.TEAM_HEAD_TO_HEAD_SQL),
     "venue_scoring": (jobs.venue_scoring, scoring.VENUE_SCORING_SQL),
+    "season_points_table": (jobs.season_points_table, teams.SEASON_POINTS_TABLE_SQL),
+    "bowler_match_figures": (jobs.bowler_match_figures, bowling.BOWLER_MATCH_FIGURES_SQL),
+    "venue_toss_advantage": (jobs.venue_toss_advantage, teams.VENUE_TOSS_ADVANTAGE_SQL),
 }
 
 # Jobs that store what they produce; they take an output folder.
@@ -81,7 +84,7 @@ STORING = {
 ORDERED = {
     "top_run_scorers", "top_wicket_takers", "season_match_counts", "batter_performance_index",
     "batting_partnerships", "dismissal_patterns", "bowler_phase_economy", "bowler_phase_effectiveness",
-    "season_over_season", "team_momentum", "city_scoring", "team_standings",
+    "season_over_season", "team_momentum", "city_scoring", "team_standings", "season_points_table",
 }
 
 SCALES = ["sf0.01", "odd"]

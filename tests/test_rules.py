@@ -200,3 +200,28 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     one = batting.batter_profiles(d.coalesce(1), min_matches=1).collect()
     many = batting.batter_profiles(d.repartition(7, "batter"), min_matches=1).collect()
     assert sorted(one) == sorted(many)
+
+
+def test_points_table_counts_wins_losses_and_no_results(spark):
+    m = matches(
+        spark,
+        {"id": 1, "team1": "A", "team2": "B", "winner": "A"},
+        {"id": 2, "team1": "A", "team2": "B", "winner": "B"},
+        {"id": 3, "team1": "A", "team2": "B", "winner": "NA", "result": "no result"},
+        {"id": 4, "team1": "A", "team2": "B", "winner": None, "result": "tie"},
+        {"id": 5, "team1": "A", "team2": "bat", "winner": "A"},
+    )
+    got = rows(teams.season_points_table(m), "team", "played", "wins", "losses", "no_results", "points", "win_pct")
+    assert got == [("A", 5, 2, 1, 1, 5, 40.0), ("B", 4, 1, 1, 1, 3, 25.0)]
+
+
+def test_bowler_match_figures_split_by_match(spark):
+    d = deliveries(
+        spark,
+        {"match_id": 1, "bowler": "X", "batsman_runs": 4},
+        {"match_id": 1, "bowler": "X", "is_wicket": 1, "dismissal_kind": "bowled", "player_dismissed": "A"},
+        {"match_id": 1, "bowler": "X", "is_wicket": 1, "dismissal_kind": "run out", "player_dismissed": "B"},
+        {"match_id": 2, "bowler": "X", "extra_runs": 1, "extras_type": "wides"},
+    )
+    got = rows(bowling.bowler_match_figures(d), "match_id", "balls", "runs_conceded", "wickets", "economy")
+    assert got == [(1, 3, 4, 1, 8.0), (2, 1, 1, 0, 6.0)]
