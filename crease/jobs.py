@@ -179,6 +179,10 @@ def venue_toss_advantage(spark: SparkSession, location: str) -> DataFrame:
     return teams.venue_toss_advantage(_cleaned(spark, location))
 
 
+def chase_success_by_venue(spark: SparkSession, location: str) -> DataFrame:
+    return teams.chase_success_by_venue(_cleaned(spark, location))
+
+
 # Batting reports
 
 
@@ -229,6 +233,14 @@ def bowler_match_figures(spark: SparkSession, location: str) -> DataFrame:
     return bowling.bowler_match_figures(read_deliveries(spark, location))
 
 
+def best_bowling_figures(spark: SparkSession, location: str) -> DataFrame:
+    return bowling.best_bowling_figures(read_deliveries(spark, location))
+
+
+def batter_milestones(spark: SparkSession, location: str) -> DataFrame:
+    return batting.batter_milestones(_cleaned(spark, location), read_deliveries(spark, location))
+
+
 # Scoring reports
 
 

@@ -227,3 +227,40 @@ FROM (SELECT match_id, bowler, COUNT(*) AS balls, CAST(SUM(total_runs) AS BIGINT
              COUNT(*) FILTER (WHERE {_CREDITED_SQL}) AS wickets
       FROM deliveries GROUP BY match_id, bowler)
 """
+
+
+def best_bowling_figures(deliveries: DataFrame) -> DataFrame:
+    """Each bowler's best match: most wickets, then fewest runs conceded, then earliest match.
+
+    Built on :func:`bowler_match_figures`; the best match is a ``max_by`` per bowler, a partial
+    aggregate, so a bowler with many matches is never gathered into one task. Ordered by the
+    best figures.
+    """
+    figures = bowler_match_figures(deliveries)
+    rank_key = F.struct(F.col("wickets"), -F.col("runs_conceded"), -F.col("match_id"))
+    best = F.max_by(F.struct("wickets", "runs_conceded", "match_id"), rank_key).alias("best")
+    return (
+        figures.groupBy("bowler")
+        .agg(F.count(F.lit(1)).alias("matches"), best)
+        .select(
+            "bowler",
+            "matches",
+            F.col("best.wickets").alias("best_wickets"),
+            F.col("best.runs_conceded").alias("best_runs"),
+            F.col("best.match_id").alias("best_match_id"),
+        )
+        .orderBy(F.desc("best_wickets"), F.asc("best_runs"), F.asc("bowler"))
+    )
+
+
+BEST_BOWLING_FIGURES_SQL = f"""
+SELECT bowler, matches, best_wickets, best_runs, best_match_id
+FROM (
+  SELECT bowler, COUNT(*) OVER (PARTITION BY bowler) AS matches, wickets AS best_wickets,
+         runs_conceded AS best_runs, match_id AS best_match_id,
+         ROW_NUMBER() OVER (PARTITION BY bowler ORDER BY wickets DESC, runs_conceded, match_id) AS r
+  FROM ({BOWLER_MATCH_FIGURES_SQL})
+)
+WHERE r = 1
+ORDER BY best_wickets DESC, best_runs, bowler
+"""

@@ -406,3 +406,45 @@ FROM (SELECT venue, toss_decision, COUNT(*) AS total_matches,
         AND toss_decision IN ('bat', 'field')
       GROUP BY venue, toss_decision)
 """
+
+
+def chase_success_by_venue(cleaned: DataFrame) -> DataFrame:
+    """Share of decided matches won by the side batting second, per ground and season.
+
+    The side batting second follows from the toss: the toss winner if it chose to field, else
+    the other side. Matches count when the winner and the toss winner are both one of the two
+    sides and the decision is ``bat`` or ``field``; names are those of the cleaned table.
+    """
+    t1, t2, toss, winner = F.col("team1"), F.col("team2"), F.col("toss_winner"), F.col("winner")
+    decided = cleaned.filter(
+        valid_winner(reject_empty=True)
+        & ((winner == t1) | (winner == t2))
+        & F.col("toss_decision").isin(*TOSS_DECISIONS)
+        & ((toss == t1) | (toss == t2))
+    )
+    chaser = F.when(F.col("toss_decision") == F.lit("field"), toss).when(toss == t1, t2).otherwise(t1)
+    return (
+        decided.select("venue", "season", "winner", chaser.alias("chaser"))
+        .groupBy("venue", "season")
+        .agg(
+            F.count(F.lit(1)).alias("matches"),
+            F.count_if(winner == F.col("chaser")).alias("chases_won"),
+        )
+        .withColumn("chase_win_pct", r2("chases_won", "matches", 100))
+    )
+
+
+CHASE_SUCCESS_BY_VENUE_SQL = f"""
+WITH c AS ({CLEAN_MATCH_TABLE_SQL}),
+d AS (
+  SELECT venue, season, winner,
+         CASE WHEN toss_decision = 'field' THEN toss_winner WHEN toss_winner = team1 THEN team2 ELSE team1 END AS chaser
+  FROM c
+  WHERE winner IS NOT NULL AND winner <> '' AND winner NOT IN ('bat', 'field', 'NA')
+    AND (winner = team1 OR winner = team2) AND toss_decision IN ('bat', 'field')
+    AND (toss_winner = team1 OR toss_winner = team2)
+)
+SELECT venue, season, matches, chases_won, {sql.r2('chases_won', 'matches', 100)} AS chase_win_pct
+FROM (SELECT venue, season, COUNT(*) AS matches, COUNT(*) FILTER (WHERE winner = chaser) AS chases_won
+      FROM d GROUP BY venue, season)
+"""

@@ -67,6 +67,9 @@ CASES = {
     "season_points_table": (jobs.season_points_table, teams.SEASON_POINTS_TABLE_SQL),
     "bowler_match_figures": (jobs.bowler_match_figures, bowling.BOWLER_MATCH_FIGURES_SQL),
     "venue_toss_advantage": (jobs.venue_toss_advantage, teams.VENUE_TOSS_ADVANTAGE_SQL),
+    "best_bowling_figures": (jobs.best_bowling_figures, bowling.BEST_BOWLING_FIGURES_SQL),
+    "batter_milestones": (jobs.batter_milestones, batting.BATTER_MILESTONES_SQL),
+    "chase_success_by_venue": (jobs.chase_success_by_venue, teams.CHASE_SUCCESS_BY_VENUE_SQL),
 }
 
 # Jobs that store what they produce; they take an output folder.
@@ -85,6 +88,7 @@ ORDERED = {
     "top_run_scorers", "top_wicket_takers", "season_match_counts", "batter_performance_index",
     "batting_partnerships", "dismissal_patterns", "bowler_phase_economy", "bowler_phase_effectiveness",
     "season_over_season", "team_momentum", "city_scoring", "team_standings", "season_points_table",
+    "best_bowling_figures",
 }
 
 SCALES = ["sf0.01", "odd"]

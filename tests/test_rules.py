@@ -225,3 +225,27 @@ def test_bowler_match_figures_split_by_match(spark):
     )
     got = rows(bowling.bowler_match_figures(d), "match_id", "balls", "runs_conceded", "wickets", "economy")
     assert got == [(1, 3, 4, 1, 8.0), (2, 1, 1, 0, 6.0)]
+
+
+def test_chasing_side_follows_the_toss(spark):
+    m = matches(
+        spark,
+        {"id": 1, "toss_winner": "A", "toss_decision": "field", "winner": "A"},
+        {"id": 2, "toss_winner": "A", "toss_decision": "bat", "winner": "B"},
+        {"id": 3, "toss_winner": "B", "toss_decision": "bat", "winner": "B"},
+        {"id": 4, "toss_winner": "A", "toss_decision": "field", "winner": "NA", "result": "no result"},
+    )
+    got = rows(teams.chase_success_by_venue(m), "venue", "matches", "chases_won", "chase_win_pct")
+    assert got == [("G", 3, 2, 66.67)]
+
+
+def test_milestones_split_fifties_and_hundreds(spark):
+    m = matches(spark, {"id": 1}, {"id": 2}, {"id": 3, "season": "2021"})
+    d = deliveries(
+        spark,
+        *[{"match_id": 1, "batter": "A", "batsman_runs": 5}] * 10,
+        *[{"match_id": 2, "batter": "A", "batsman_runs": 4}] * 25,
+        *[{"match_id": 3, "batter": "A", "batsman_runs": 1}] * 49,
+    )
+    got = rows(batting.batter_milestones(m, d), "season", "innings", "runs", "highest", "fifties", "hundreds")
+    assert got == [("2020", 2, 150, 100, 1, 1), ("2021", 1, 49, 49, 0, 0)]
