@@ -70,15 +70,16 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
 
 
 def _fixed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder when the session names one.
+    """``df`` written to the shared checkpoint folder when the Spark context has one.
+
+    Spark sets that folder from ``spark.checkpoint.dir`` when the session starts.
 
     The block of a row comes from range bounds that Spark samples; writing the blocks once
     means every step that reads them (and any recomputation after a lost executor) sees the
     same blocks. Without a checkpoint folder the plan relies on Spark reusing the one range
     exchange for both readers, which it does for identical subplans.
     """
-    spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+    if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df
 

@@ -14,7 +14,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from builders import matches
-from crease.operators import team_form
+from crease.operators import appearances, team_form
 from crease.operators.appearances import COPY_CHUNK
 from crease.plans import teams
 
@@ -64,6 +64,16 @@ def test_form_in_blocks_matches_a_plain_loop(spark):
     assert Counter(tuple(r) for r in got.collect()) == Counter(_brute_force(rows))
 
 
+def test_form_without_a_checkpoint_folder_matches_a_plain_loop(spark, monkeypatch):
+    # without a checkpoint folder the blocks are read through one reused range exchange
+    monkeypatch.setattr(appearances, "_fixed", lambda df: df)
+    rows = _rows()
+    got = team_form(matches(spark, *rows)).select(
+        "match_id", "season", "date", "team", "winner", "won", "wins_last_5", "cumulative_wins"
+    )
+    assert Counter(tuple(r) for r in got.collect()) == Counter(_brute_force(rows))
+
+
 def test_momentum_from_weighted_runs_matches_a_plain_loop(spark):
     rows = _rows()
     want = defaultdict(lambda: [0, 0, 0, 0])
