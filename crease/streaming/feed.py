@@ -73,15 +73,33 @@ def _batch_writer(log: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+# State store used for the feed's keyed state (one key per event id or ball, kept for good):
+# RocksDB holds it on local disk, outside the executor heap.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
 def _run(stream: DataFrame, mode: str, folder: str) -> None:
-    """Run ``stream`` over everything available now, into ``<folder>/log``, then stop."""
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(_batch_writer(f"{folder}/log"))
-        .option("checkpointLocation", f"{folder}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Run ``stream`` over everything available now, into ``<folder>/log``, then stop.
+
+    A new query keeps its state in RocksDB unless the session chose a state store itself; the
+    choice is recorded in the checkpoint, so a restarted query keeps the store it began with.
+    """
+    spark = stream.sparkSession
+    previous = spark.conf.get(STATE_STORE_CONF, DEFAULT_STATE_STORE)
+    if previous == DEFAULT_STATE_STORE:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    try:
+        query = (
+            stream.writeStream.outputMode(mode)
+            .foreachBatch(_batch_writer(f"{folder}/log"))
+            .option("checkpointLocation", f"{folder}/_checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(STATE_STORE_CONF, previous)
     query.awaitTermination()
 
 
