@@ -42,7 +42,9 @@ def matches_without_balls(matches: DataFrame, deliveries: DataFrame) -> DataFram
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct(*matches.columns)).alias("first"),
     )
-    with_balls = deliveries.select(F.col("match_id").alias("id")).filter(F.col("id").isNotNull())
+    # One row per match id with balls: the distinct is combined in each task before the
+    # shuffle, so the anti join moves one row per match, not one per ball.
+    with_balls = deliveries.select(F.col("match_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
     return per_id.join(with_balls, "id", "left_anti").select(
         "id", "copies", F.col("first.season").alias("season"), F.col("first.result").alias("result")
     )
