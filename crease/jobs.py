@@ -404,7 +404,10 @@ def feed_merge_into_deliveries(spark: SparkSession, location: str, out: str | No
     """Apply the feed to the ball table and store the merged table; return it, read back."""
     state = feed.feed_state(spark, location, out)
     feed.run_ball_versions(spark, location, state)
-    merged = feed.merge_into_deliveries(read_deliveries(spark, location), feed.current_versions(spark, state))
+    # The reduced versions are small and read by several steps of the merge: store them once.
+    current = f"{state}/current_versions"
+    write_table(feed.current_versions(spark, state), current)
+    merged = feed.merge_into_deliveries(read_deliveries(spark, location), spark.read.parquet(current))
     target = f"{state}/merged_deliveries"
     write_table(merged, target)
     return spark.read.parquet(target)

@@ -288,13 +288,23 @@ def late_feed_events(feed: DataFrame) -> DataFrame:
     )
 
 
+# Up to this many fed balls (four integer keys each), their keys are broadcast to the ball table.
+MAX_BROADCAST_FED_BALLS = 1_000_000
+
+
 def merge_into_deliveries(deliveries: DataFrame, versions: DataFrame) -> DataFrame:
     """The ball table with the feed applied: fed balls replaced by their current version.
 
     Every stored row of a ball that the feed mentions is dropped (all copies), and the ball's
     current version is added unless it is a withdrawal. Other rows, repeats included, stay.
+
+    The fed ball keys are counted first; up to ``MAX_BROADCAST_FED_BALLS`` they are broadcast,
+    so the ball table is filtered in one scan with no shuffle. Beyond that, a shuffled anti
+    join on the ball key handles it.
     """
     fed = versions.select(*BALL_KEY)
+    if fed.limit(MAX_BROADCAST_FED_BALLS + 1).count() <= MAX_BROADCAST_FED_BALLS:
+        fed = F.broadcast(fed)
     kept = deliveries.join(fed, list(BALL_KEY), "left_anti").select(*deliveries.columns)
     replacements = versions.filter(F.col("change") != F.lit("void")).select(
         *[
