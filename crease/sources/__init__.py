@@ -1,5 +1,6 @@
 """Readers and writers of the stored tables, and ingestion of raw export files."""
 
+from crease.sources.conform import conform_deliveries, conform_matches, read_delimited
 from crease.sources.tables import (
     BALL_FEED,
     BALL_KEY,
@@ -13,6 +14,7 @@ from crease.sources.tables import (
     MATCHES,
     SOURCE_LINES,
     TEAM_ALIASES,
+    load_tables,
     read_aliases,
     read_deliveries,
     read_feed,
@@ -21,6 +23,7 @@ from crease.sources.tables import (
     read_table,
     table_path,
     write_table,
+    write_tables,
 )
 
 __all__ = [
@@ -36,6 +39,10 @@ __all__ = [
     "MATCH_TYPES",
     "SOURCE_LINES",
     "TEAM_ALIASES",
+    "conform_deliveries",
+    "conform_matches",
+    "load_tables",
+    "read_delimited",
     "read_aliases",
     "read_deliveries",
     "read_feed",
@@ -44,4 +51,5 @@ __all__ = [
     "read_table",
     "table_path",
     "write_table",
+    "write_tables",
 ]

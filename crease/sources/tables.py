@@ -92,3 +92,18 @@ def read_source_lines(spark: SparkSession, location: str) -> DataFrame:
 def write_table(df: DataFrame, path: str) -> None:
     """Store ``df`` at ``path``, replacing what a previous run stored there."""
     df.write.mode("overwrite").parquet(path)
+
+
+def load_tables(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """The stored match and ball tables of ``location``."""
+    return read_matches(spark, location), read_deliveries(spark, location)
+
+
+def write_tables(matches: DataFrame, deliveries: DataFrame, location: str, mode: str = "errorifexists") -> None:
+    """Store typed match and ball tables at ``location``, where ``load_tables`` finds them.
+
+    By default a table already stored there is an error, never replaced; a caller who means to
+    replace or add to it passes ``mode`` (``overwrite`` or ``append``).
+    """
+    matches.select(*MATCH_COLUMNS).write.mode(mode).parquet(table_path(location, MATCHES))
+    deliveries.select(*DELIVERY_COLUMNS).write.mode(mode).parquet(table_path(location, DELIVERIES))
