@@ -7,6 +7,7 @@ from crease.operators.cleaning import (
     dedupe_matches,
     flag_match_issues,
     normalize_match_text,
+    normalize_text,
 )
 from crease.operators.quality import (
     duplicate_ball_rows,
@@ -47,6 +48,7 @@ __all__ = [
     "match_id_conflicts",
     "matches_without_balls",
     "normalize_match_text",
+    "normalize_text",
     "orphan_deliveries",
     "partnership_innings",
     "per_match_scoring",

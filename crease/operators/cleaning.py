@@ -108,13 +108,18 @@ def with_issue_count(matches: DataFrame, aliases: DataFrame) -> DataFrame:
     return _drop_alias_targets(flagged, TEAM_COLUMNS)
 
 
-def normalize_match_text(matches: DataFrame) -> DataFrame:
-    """Remove every ``"`` and surrounding Unicode white space from the six text columns.
+def normalize_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Remove every ``"`` and surrounding Unicode white space from ``columns`` of ``df``.
 
     Inner spaces, case and accents are kept; NULL stays NULL and a value that becomes empty
     stays ``''``. Idempotent.
     """
-    return matches.withColumns({c: strip_quotes_and_space(F.col(c)) for c in TEXT_COLUMNS})
+    return df.withColumns({c: strip_quotes_and_space(F.col(c)) for c in columns})
+
+
+def normalize_match_text(matches: DataFrame) -> DataFrame:
+    """:func:`normalize_text` over the six text columns of the match table."""
+    return normalize_text(matches, TEXT_COLUMNS)
 
 
 def canonical_teams(matches: DataFrame, aliases: DataFrame) -> DataFrame:

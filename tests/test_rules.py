@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from builders import aliases, deliveries, matches
 from crease.functions import r2
-from crease.operators import clean_match_table, flag_match_issues, normalize_match_text, team_form
+from crease.operators import clean_match_table, flag_match_issues, normalize_match_text, normalize_text, team_form
 from crease.plans import batting, bowling, players, scoring, teams
 
 
@@ -249,3 +249,9 @@ def test_milestones_split_fifties_and_hundreds(spark):
     )
     got = rows(batting.batter_milestones(m, d), "season", "innings", "runs", "highest", "fifties", "hundreds")
     assert got == [("2020", 2, 150, 100, 1, 1), ("2021", 1, 49, 49, 0, 0)]
+
+
+def test_normalize_text_on_any_columns(spark):
+    df = spark.createDataFrame([(' "A"\t', "\u00a0B ", None)], "x string, y string, z string")
+    got = normalize_text(df, ["x", "z"]).collect()[0]
+    assert (got["x"], got["y"], got["z"]) == ("A", "\u00a0B ", None)
