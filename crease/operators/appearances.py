@@ -122,7 +122,7 @@ def form_runs(matches: DataFrame) -> DataFrame:
         .withColumn("earlier", _concat_lags("tail", by_block))
         .select(*GROUP_KEY, "block", _last(F.col("earlier")).alias("carry"))
     )
-    per_date = keys.groupBy(*GROUP_KEY, "date").agg(F.sum(F.col("won") * F.col("copies")).alias("date_wins"))
+    per_date = blocked.groupBy(*GROUP_KEY, "date").agg(F.sum(F.col("won") * F.col("copies")).alias("date_wins"))
     running = per_date.select(
         *GROUP_KEY,
         "date",
