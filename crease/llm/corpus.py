@@ -2,9 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+CHARACTERS_AT_ONCE = 1 << 20
+
+
+def text_blocks(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """Neighbouring texts in blocks of about a million characters; a longer text is a block of its own."""
+    block, size = [], 0
+    for text in texts:
+        length = len(text or "")
+        if block and size + length > CHARACTERS_AT_ONCE:
+            yield block
+            block, size = [], 0
+        block.append(text)
+        size += length
+    if block:
+        yield block
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of the folder ``location``."""

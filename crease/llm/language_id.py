@@ -20,14 +20,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.corpus import bounded_sample, id_remainder, read_table
+from crease.llm.corpus import bounded_sample, id_remainder, read_table, text_blocks
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 15
 SMOOTHING = 0.5
 # Texts to learn from; the model hardly changes beyond a few thousand.
 TRAINING_TEXTS = 8_000
-CHARACTERS_AT_ONCE = 1 << 20
 FOLDS, HELD_OUT_FOLD = 4, 2
 
 
@@ -65,23 +64,10 @@ def _ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.stack(((pairs * np.uint32(0x2C1B3C6D)) >> shift, (triples * np.uint32(0x2C1B3C6D)) >> shift), axis=1), starts, lettered
 
 
-def _blocks(texts: list[str]) -> Iterator[list[str]]:
-    """Neighbouring texts in blocks of about a million characters; a longer text is a block of its own."""
-    block, size = [], 0
-    for text in texts:
-        if block and size + len(text) > CHARACTERS_AT_ONCE:
-            yield block
-            block, size = [], 0
-        block.append(text)
-        size += len(text)
-    if block:
-        yield block
-
-
 def score_texts(texts: list[str | None], model: LanguageModel) -> pd.DataFrame:
     """``lang_pred`` and ``score``, the posterior probability of that language, per text."""
     names, scores = [], []
-    for block in _blocks([t or "" for t in texts]):
+    for block in text_blocks([t or "" for t in texts]):
         buckets, starts, lettered = _ngrams(block)
         likelihood = np.add.reduceat(model.weights[buckets[:, 0]] + model.weights[buckets[:, 1]], starts, axis=0) + model.priors
         best = likelihood.argmax(axis=1)
@@ -106,7 +92,7 @@ def train(documents: DataFrame, text: str = "text", language: str = "lang", key:
         for batch in batches:
             for name, rows in batch.groupby("language"):
                 total = np.zeros(BUCKETS, np.int64)
-                for block in _blocks(list(rows["text"])):
+                for block in text_blocks(list(rows["text"])):
                     total += np.bincount(_ngrams(block)[0].ravel(), minlength=BUCKETS)
                 found = np.flatnonzero(total)
                 yield pd.DataFrame({"language": name, "bucket": found, "n": total[found], "texts": np.where(found == found[0], len(rows), 0)})

@@ -16,10 +16,10 @@ import os
 import re
 import string
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
-from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -27,12 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from crease.llm.corpus import read_table
+from crease.llm.corpus import read_table, text_blocks
 
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 LATIN = "A-Za-zÀ-ɏ"
-WORDS_KEPT = 500_000
+WORDS_KEPT = 300_000
+PAIRS_KEPT = 300_000
 UNKNOWN_PENALTY = 10.0
 IMPOSSIBLE = float("-inf")
 NORMAL, BYTE = 1, 6
@@ -60,7 +61,8 @@ class PieceCodec:
         self.tails = {p[i:]: None for p in self.scores for i in range(len(p))} | self.scores
         self.unknown = min(self.scores.values()) - UNKNOWN_PENALTY
         self.bpe = kind == BPE
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.pairs = 0
+        self.apart: defaultdict[str, dict[str, bool]] = defaultdict(dict)
         self.words: dict[str, bytes] = {}  # ids as 32-bit integers: they join fast and take little room
         self.word = self.word_pattern()
 
@@ -93,45 +95,51 @@ class PieceCodec:
 
     def keeps_apart(self, left: str, right: str) -> bool:
         """Whether merging leaves ``left`` and ``right`` side by side; with an empty ``left``, whether it makes ``right``."""
-        result = self.apart[left, right] = self.merged(left + right) == [p for p in (left, right) if p]
+        result = self.apart[left][right] = self.merged(left + right) == [p for p in (left, right) if p]
+        self.pairs += 1
         return result
 
-    def last_piece(self, word: str, end: int, best: list[tuple[float, str]]) -> tuple[float, str]:
-        """Score of the best path to ``end`` and its last piece, from the entries for shorter prefixes."""
-        found, apart = (IMPOSSIBLE, ""), self.apart.get
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            score = self.tails.get(piece, IMPOSSIBLE)
-            if score == IMPOSSIBLE:
-                if start < end - 1:
-                    break
-                score = self.unknown
-            if score is None:
-                continue
-            sum_before, left = best[start]
-            if not self.bpe:
-                if sum_before + score >= found[0]:
-                    found = (sum_before + score, piece)
-            elif known if (known := apart((left, piece))) is not None else self.keeps_apart(left, piece):
-                return sum_before + score, piece
-        return found
-
     def learn(self, words: list[str]) -> None:
-        """Encode distinct words in sorted order, keeping the forward table of shared prefixes."""
-        best: list[tuple[float, str]] = [(0.0, "")]
+        """Encode distinct words in sorted order, keeping the forward table of shared prefixes.
+
+        The table has, for every prefix of the current word, the sum of the best path's scores, its
+        last piece, and what is known of the pieces that may follow that one.
+        """
+        tails, bpe = self.tails, self.bpe
+        sums, lasts, follows = [0.0], [""], [self.apart[""]]
         previous = ""
         for word in sorted(words):
-            if self.bpe and MARK * 2 in word:
+            if bpe and MARK * 2 in word:
                 # Runs of spaces merge by their place in the run, which neighbours alone don't tell.
                 self.words[word] = self.to_ids(self.merged(word))
                 continue
-            del best[len(commonprefix((previous, word))) + 1 :]
-            for end in range(len(best), len(word) + 1):
-                best.append(self.last_piece(word, end, best))
+            shared = next((i for i, (a, b) in enumerate(zip(previous, word, strict=False)) if a != b), min(len(previous), len(word)))
+            del sums[shared + 1 :], lasts[shared + 1 :], follows[shared + 1 :]
+            for end in range(shared + 1, len(word) + 1):
+                total, last = IMPOSSIBLE, ""
+                for start in range(end - 1, -1, -1):
+                    piece = word[start:end]
+                    score = tails.get(piece, IMPOSSIBLE)
+                    if score is None:
+                        continue
+                    if score == IMPOSSIBLE:
+                        if start < end - 1:
+                            break
+                        score = self.unknown
+                    if bpe:
+                        kept = follows[start].get(piece)
+                        if kept or kept is None and self.keeps_apart(lasts[start], piece):
+                            total, last = sums[start] + score, piece
+                            break
+                    elif sums[start] + score >= total:
+                        total, last = sums[start] + score, piece
+                sums.append(total)
+                lasts.append(last)
+                follows.append(self.apart[last])
             pieces, end = [], len(word)
             while end:
-                pieces.append(best[end][1])
-                end -= len(pieces[-1])
+                pieces.append(lasts[end])
+                end -= len(lasts[end])
             self.words[word] = self.to_ids(pieces[::-1])
             previous = word
 
@@ -147,14 +155,16 @@ class PieceCodec:
         """The ids of each text."""
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
+        if self.pairs > PAIRS_KEPT:
             self.apart.clear()
+            self.pairs = 0
         cut = [self.word.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         self.learn(list(set(chain.from_iterable(cut)).difference(self.words)))
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in cut]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids`` without the space that encoding puts in front."""
-        return b"".join(map(self.output.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.output.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=2)
@@ -164,20 +174,21 @@ def _codec(model: bytes) -> PieceCodec:
 
 
 def encoded(text: str, model: bytes) -> Column:
-    """Column of piece ids for ``text``; null for a null text, empty for an empty one."""
+    """Struct of ``piece_ids`` for ``text`` and the text ``decoded`` from them; nulls for a null text."""
 
-    @F.pandas_udf("array<int>")
-    def of_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("piece_ids array<int>, decoded string")
+    def of_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(model)
-        for texts in batches:
+        for texts in chain.from_iterable(map(text_blocks, batches)):  # small results keep the worker's memory low
             ids = codec.encode([t or "" for t in texts])
-            yield pd.Series([None if t is None else i for t, i in zip(texts, ids, strict=True)], dtype=object)
+            rows = [(None, None) if t is None else (i, codec.decode(i)) for t, i in zip(texts, ids, strict=True)]
+            yield pd.DataFrame(rows, columns=["piece_ids", "decoded"])
 
     return of_batches(F.col(text))
 
 
 def decoded(ids: str, model: bytes) -> Column:
-    """Column of the text for piece ids; the inverse of ``encoded`` (a literal U+2581 becomes a space)."""
+    """Column of the text for piece ids; the inverse of encoding (a literal U+2581 becomes a space)."""
 
     @F.pandas_udf("string")
     def of_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -199,9 +210,9 @@ def encode_documents(documents: DataFrame, model: bytes, id_column: str = "doc_i
 
     Null texts have null ids and count 0; empty tables give empty results; repeated rows stay.
     """
-    ids = documents.select(F.col(id_column), encoded(text, model).alias("piece_ids"))
-    count = F.coalesce(F.greatest(F.size("piece_ids"), F.lit(0)), F.lit(0))
-    return ids.select(id_column, "piece_ids", count.alias("n_pieces"), decoded("piece_ids", model).alias("decoded"))
+    both = documents.select(F.col(id_column), encoded(text, model).alias("e"))
+    count = F.coalesce(F.greatest(F.size("e.piece_ids"), F.lit(0)), F.lit(0))
+    return both.select(id_column, "e.piece_ids", count.alias("n_pieces"), "e.decoded")
 
 
 def piece_ids(spark: SparkSession, location: str) -> DataFrame:
