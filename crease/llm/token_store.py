@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,12 +31,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crease.llm.corpus import bounded_sample, read_table
+from crease.llm.corpus import bounded_sample, read_table, text_blocks
 from crease.workspace import work_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
-WORDS_KEPT = 500_000
+WORDS_KEPT = 400_000
+WORDS_A_TEXT = 200
+LETTERS_AND_MARKS = re.compile("([a-zß-öø-ɏ]+)([,.;:!?]*)")
 DICTIONARY_BYTES = 64 << 10
 DICTIONARY_TEXTS = 2_000
 SEGMENT_BYTES = 4 << 20
@@ -55,6 +59,35 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.words: dict[bytes, bytes] = {}
+        size = self.tokenizer.get_vocab_size()
+        self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
+
+    def packed(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as packed 32-bit integers."""
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in encodings]
+
+    def packed_letters(self, words: list[str]) -> dict[str, bytes]:
+        """The same for words of Latin letters only, a few hundred to a text, cut where a word ends."""
+        result = {}
+        for start in range(0, len(words), WORDS_A_TEXT * 50):
+            lines = [words[i : i + WORDS_A_TEXT] for i in range(start, min(len(words), start + WORDS_A_TEXT * 50), WORDS_A_TEXT)]
+            for line, ids in zip(lines, self.packed([" ".join(line) for line in lines]), strict=True):
+                ends = (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 1) * 4
+                cuts = [0, *ends.tolist()]
+                result.update((w, ids[a:b]) for w, a, b in zip(line, cuts[:-1], cuts[1:], strict=True))
+        return result
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode words that are not in the table. Letters and the marks behind them are separate tokens."""
+        lowered = [w.decode().lower() for w in words]
+        parts = [LETTERS_AND_MARKS.fullmatch(w) for w in lowered]
+        letters = self.packed_letters(list({m[1] for m in parts if m}))
+        marks = list({m[2] for m in parts if m})
+        of_marks = dict(zip(marks, self.packed(marks), strict=True))
+        self.words.update((w, letters[m[1]] + of_marks[m[2]]) for w, m in zip(words, parts, strict=True) if m)
+        others = [w for w, m in zip(words, parts, strict=True) if not m]
+        self.words.update(zip(others, self.packed([w.decode() for w in others]), strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids of each text, with the end id; a null text is an empty one."""
@@ -62,9 +95,7 @@ class WordEncoder:
             self.words.clear()
         # bytes.split cuts at ASCII white space only; the tokenizer deals with any other kind.
         cut = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        new = list({w for words in cut for w in words if w not in self.words})
-        encodings = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encodings, strict=True))
+        self.learn(list(set(chain.from_iterable(cut)).difference(self.words)))
         end = np.array([END_ID], "<u4").tobytes()
         return [b"".join(map(self.words.__getitem__, words)) + end for words in cut]
 
@@ -83,8 +114,8 @@ def token_frames(text: str, tokenizer: str, dictionary: bytes | None = None) ->
         encoder = _encoder(tokenizer)
         shared = {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
         compressor = zstandard.ZstdCompressor(level=3, **shared)
-        for texts in batches:
-            packed = encoder.encode(list(texts))
+        for texts in chain.from_iterable(map(text_blocks, batches)):  # small results keep the worker's memory low
+            packed = encoder.encode(texts)
             yield pd.Series(packed if dictionary is None else [compressor.compress(p) for p in packed], dtype=object)
 
     return of_batches(F.col(text))
