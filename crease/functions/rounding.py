@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Integer counts and sums fit in 19 digits; one extra digit leaves room for a factor.
+# Integer counts and sums fit in 19 digits. The factor gets a narrow type of its own: a wide one
+# would leave the quotient only six decimal places, and rounding those again to two is not exact.
 _INT_DECIMAL = "decimal(20,0)"
+_FACTOR_DECIMAL = "decimal(3,0)"
 
 
 def _as_col(value: Column | str) -> Column:
@@ -27,7 +29,7 @@ def r2_decimal(numerator: Column | str, denominator: Column | str, times: int =
     """
     num = _as_col(numerator).cast(_INT_DECIMAL)
     if times != 1:
-        num = num * F.lit(times).cast(_INT_DECIMAL)
+        num = num * F.lit(times).cast(_FACTOR_DECIMAL)
     den = _as_col(denominator).cast(_INT_DECIMAL)
     return F.round(F.try_divide(num, den), 2)
 

@@ -34,6 +34,11 @@ from crease.workspace import work_folder
 DEFAULT_BATTER = "ZQ Varnholt"
 
 
+def _distinct_balls(spark: SparkSession, location: str) -> DataFrame:
+    """The ball table with each ball once: innings that were loaded twice repeat whole rows."""
+    return read_deliveries(spark, location).distinct()
+
+
 def _cleaned(spark: SparkSession, location: str) -> DataFrame:
     return ops.clean_match_table(read_matches(spark, location), read_aliases(spark, location))
 
@@ -230,15 +235,15 @@ def bowler_season_phase_economy(spark: SparkSession, location: str) -> DataFrame
 
 
 def bowler_match_figures(spark: SparkSession, location: str) -> DataFrame:
-    return bowling.bowler_match_figures(read_deliveries(spark, location))
+    return bowling.bowler_match_figures(_distinct_balls(spark, location))
 
 
 def best_bowling_figures(spark: SparkSession, location: str) -> DataFrame:
-    return bowling.best_bowling_figures(read_deliveries(spark, location))
+    return bowling.best_bowling_figures(_distinct_balls(spark, location))
 
 
 def batter_milestones(spark: SparkSession, location: str) -> DataFrame:
-    return batting.batter_milestones(_cleaned(spark, location), read_deliveries(spark, location))
+    return batting.batter_milestones(_cleaned(spark, location), _distinct_balls(spark, location))
 
 
 # Scoring reports
@@ -345,8 +350,8 @@ def _ingest(spark: SparkSession, location: str, kind: str, out: str | None) -> D
     lines = read_source_lines(spark, location)
     types = MATCH_TYPES if kind == "matches" else DELIVERY_TYPES
     parsed = delimited.parsed_lines(delimited.classify_lines(lines, f"/{kind}_"), types)
-    path = f"{work_folder(spark, 'ingest', out, key=location)}/parsed/{kind}"
-    delimited.store_parsed(spark, parsed, path)
+    path = f"{work_folder(spark, 'ingest', out, key=location)}/parsed_files/{kind}"
+    delimited.store_parsed(parsed, path)
     files = lines.filter(F.col("file_name").contains(f"/{kind}_")).select("file_name").distinct()
     stored = delimited.read_accepted(spark, path, parsed.schema, types)
     return stored.join(files, "file_name", "left_semi")

@@ -318,10 +318,11 @@ def batter_milestones(cleaned: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Fifties and hundreds per batter and season, with innings, runs and highest score.
 
     A batter's score in a match is their runs off the bat there; 50 to 99 is a fifty, 100 or
-    more a hundred. Balls are summed per (match, batter) before the join, so the join to the
+    more a hundred. Super overs do not count; every other row does, so pass distinct balls. Balls are summed per (match, batter) before the join, so the join to the
     cleaned match table (one row per match id, for the season) carries one row per innings.
     """
-    scores = deliveries.groupBy("match_id", "batter").agg(F.sum("batsman_runs").cast("bigint").alias("score"))
+    played = deliveries.filter(F.col("inning") <= 2)
+    scores = played.groupBy("match_id", "batter").agg(F.sum("batsman_runs").cast("bigint").alias("score"))
     seasons = cleaned.select(F.col("id").alias("match_id"), "season")
     score = F.col("score")
     return (
@@ -339,7 +340,8 @@ def batter_milestones(cleaned: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 BATTER_MILESTONES_SQL = f"""
 WITH c AS ({CLEAN_MATCH_TABLE_SQL}),
-s AS (SELECT match_id, batter, CAST(SUM(batsman_runs) AS BIGINT) AS score FROM deliveries GROUP BY match_id, batter)
+s AS (SELECT match_id, batter, CAST(SUM(batsman_runs) AS BIGINT) AS score
+      FROM (SELECT DISTINCT * FROM deliveries WHERE inning <= 2) GROUP BY match_id, batter)
 SELECT s.batter, c.season, COUNT(*) AS innings, CAST(SUM(s.score) AS BIGINT) AS runs, MAX(s.score) AS highest,
        COUNT(*) FILTER (WHERE s.score >= 50 AND s.score < 100) AS fifties, COUNT(*) FILTER (WHERE s.score >= 100) AS hundreds
 FROM s JOIN c ON c.id = s.match_id

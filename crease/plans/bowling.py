@@ -207,8 +207,8 @@ FROM (
 def bowler_match_figures(deliveries: DataFrame) -> DataFrame:
     """Each bowler's figures in each match: balls, runs conceded, credited wickets, economy.
 
-    The base of best-figures reports. Every ball row counts, as in the other bowling reports;
-    economy is runs per six balls. One partial aggregate per (match, bowler).
+    The base of best-figures reports. Every row counts, so pass distinct balls; economy is runs
+    per six balls. One partial aggregate per (match, bowler).
     """
     return (
         deliveries.groupBy("match_id", "bowler")
@@ -225,7 +225,7 @@ BOWLER_MATCH_FIGURES_SQL = f"""
 SELECT match_id, bowler, balls, runs_conceded, wickets, {sql.r2('runs_conceded', 'balls', 6)} AS economy
 FROM (SELECT match_id, bowler, COUNT(*) AS balls, CAST(SUM(total_runs) AS BIGINT) AS runs_conceded,
              COUNT(*) FILTER (WHERE {_CREDITED_SQL}) AS wickets
-      FROM deliveries GROUP BY match_id, bowler)
+      FROM (SELECT DISTINCT * FROM deliveries) GROUP BY match_id, bowler)
 """
 
 

@@ -23,7 +23,7 @@ from crease.plans.scoring import season_summary
 from crease.plans.teams import team_performance
 
 # Name of the temporary view of the ball table that the table functions read.
-DELIVERIES_VIEW = "deliveries"
+DELIVERIES_VIEW = "crease_report_deliveries"
 
 
 def _r2(numerator: str, denominator: str, times: int = 1) -> str:
@@ -81,7 +81,8 @@ FUNCTIONS = ("head_to_head", "player_batting_profile", "player_bowling_profile")
 def register_report_views(spark: SparkSession, matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Register the views and table functions; return one row per registered object.
 
-    The ball table is registered as the temporary view ``deliveries`` that the functions read.
+    The functions read the ball table through a temporary view whose name is the library's own, so
+    that a user's table ``deliveries`` stays visible.
     """
     season_summary(matches, deliveries).createOrReplaceTempView("season_summary")
     team_performance(matches).createOrReplaceTempView("team_performance")

@@ -331,6 +331,8 @@ GROUP BY team_a, team_b
 
 # Result text of a match abandoned without a decision.
 NO_RESULT = "no result"
+# Qualifiers, eliminators and finals earn no league points.
+LEAGUE_MATCH = "League"
 
 
 def season_points_table(cleaned: DataFrame) -> DataFrame:
@@ -345,8 +347,9 @@ def season_points_table(cleaned: DataFrame) -> DataFrame:
     keep = team.isNotNull() & (team != "") & ~team.isin(*NON_TEAM_VALUES)
     no_result = F.coalesce(F.col("result") == F.lit(NO_RESULT), F.lit(False))
     lost = valid_winner(reject_empty=True) & (team != winner) & ~no_result
+    league = cleaned.filter(F.col("match_type") == F.lit(LEAGUE_MATCH))
     return (
-        sides(cleaned.select("season", "winner", "result", "team1", "team2"), "season", "winner", "result")
+        sides(league.select("season", "winner", "result", "team1", "team2"), "season", "winner", "result")
         .filter(keep)
         .groupBy("team", "season")
         .agg(
@@ -362,7 +365,7 @@ def season_points_table(cleaned: DataFrame) -> DataFrame:
 
 
 SEASON_POINTS_TABLE_SQL = f"""
-WITH c AS ({CLEAN_MATCH_TABLE_SQL}),
+WITH c AS (SELECT * FROM ({CLEAN_MATCH_TABLE_SQL}) WHERE match_type = 'League'),
 s AS (SELECT team1 AS team, season, winner, result FROM c UNION ALL SELECT team2, season, winner, result FROM c),
 p AS (
   SELECT team, season, COUNT(*) AS played, COUNT(*) FILTER (WHERE team = winner) AS wins,

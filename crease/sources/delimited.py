@@ -30,11 +30,12 @@ from pyspark.sql.types import StructType
 from crease.sources.tables import DELIVERY_TYPES, MATCH_TYPES
 
 # One field: a quoted field that closes before a separator or the line end, or an unquoted one.
-_QUOTED = r'"(?:[^"]|"(?!\||$))*"(?=\||$)'
+# The repetitions are possessive: they never step back, so a field may be of any length.
+_QUOTED = r'"[^"]*+(?:"(?!\||\z)[^"]*+)*+"(?=\||\z)'
 _UNQUOTED = r'[^"|][^|]*|'
 _FIELD = rf"(?:{_QUOTED}|{_UNQUOTED})"
 # A well-formed line is a sequence of fields separated by pipes.
-_WELL_FORMED = rf"^{_FIELD}(?:\|{_FIELD})*$"
+_WELL_FORMED = rf"^{_FIELD}(?:\|{_FIELD})*+\z"
 # Each match starts at the line start or right after a separator, and captures one field.
 _EACH_FIELD = rf"(?:^|(?<=\|))({_QUOTED}|{_UNQUOTED})"
 
@@ -44,9 +45,6 @@ REASON_FIELD_COUNT = "field count"
 # Header names that fill a differently named column.
 HEADER_SYNONYMS = {"over_number": ("over_number", "over")}
 
-# Up to this many files, the per-file headers are broadcast to the lines.
-MAX_BROADCAST_HEADERS = 100_000
-
 _INTEGER = r"^ *[+-]?[0-9]+ *$"
 _DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -71,8 +69,6 @@ def classify_lines(lines: DataFrame, file_marker: str) -> DataFrame:
         "file_name", F.regexp_replace("text", r"^\x{FEFF}", "").alias("header_text")
     )
     headers = headers.select("file_name", "header_text", _fields(F.col("header_text")).alias("header"))
-    if headers.limit(MAX_BROADCAST_HEADERS + 1).count() <= MAX_BROADCAST_HEADERS:
-        headers = F.broadcast(headers)
     data = (
         selected.filter(F.col("line_no") > 1)
         .join(headers, "file_name")
@@ -166,8 +162,8 @@ def parsed_lines(classified: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Every data line once, ready to store in one pass.
 
     An accepted line carries its typed columns; a rejected one its original text and reason.
-    ``outcome`` tells them apart, so one write stores both and each side is read back by
-    partition pruning, instead of parsing the lines once per side.
+    ``outcome`` tells them apart, so one write stores both, instead of parsing the lines once
+    per side.
     """
     accepted = F.col("reason").isNull()
     return _with_field_texts(classified, types).select(
@@ -180,23 +176,23 @@ def parsed_lines(classified: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
-def store_by_file(spark: SparkSession, rows: DataFrame, path: str, *levels: str) -> None:
-    """Add ``rows`` to the table at ``path``, partitioned by ``levels`` and then by source file.
+def store_by_file(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` to the table at ``path``, partitioned by source file.
 
     Partitions are replaced, never appended to (dynamic partition overwrite), so a rerun after
     a stop writes each file's rows once, and files of earlier loads stay as they are.
     """
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy(*levels, "file_name").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("file_name").parquet(path)
+
 
+def store_parsed(parsed: DataFrame, path: str) -> None:
+    """Store the output of :func:`parsed_lines` at ``path``.
 
-def store_parsed(spark: SparkSession, parsed: DataFrame, path: str) -> None:
-    """Store the output of :func:`parsed_lines` at ``path``, by outcome and source file."""
-    store_by_file(spark, parsed, path, "outcome")
+    Accepted and rejected lines of a file share its partition, so a file that is delivered again
+    replaces both, whichever kind of line it has now.
+    """
+    store_by_file(parsed, path)
 
 
 def read_by_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

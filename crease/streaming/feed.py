@@ -21,10 +21,9 @@ key changed; readers reduce it to the latest row per key (``current_versions``,
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.functions import credited_wicket, legal_ball, r2
@@ -34,12 +33,9 @@ from crease.workspace import work_folder
 # Events received more than this long after the ball was bowled are late for the windows.
 LATE_AFTER = "10 minutes"
 LATE_AFTER_MICROS = 10 * 60 * 1_000_000
+WATERMARK = "20 minutes"
 WINDOW = "5 minutes"
 
-# Event kind that closes the feed: it moves the watermark past every window and is not a ball.
-END_OF_FEED = "end"
-END_OF_FEED_TIME = "9999-12-31 00:00:00"
-
 
 def feed_source(location: str) -> str:
     """Streaming source path of the feed table of ``location``.
@@ -166,21 +162,13 @@ def present_balls(spark: SparkSession, state: str) -> DataFrame:
 # Event-time windows
 
 
-def run_rate_windows_stream(feed: DataFrame) -> DataFrame:
-    """Runs, balls and wickets per match and five-minute window of on-time ``new`` events.
+def _on_time() -> Column:
+    return (F.col("change") == F.lit("new")) & (F.col("received_at") <= F.col("event_time") + F.expr(f"INTERVAL {LATE_AFTER}"))
 
-    The on-time test is one predicate on ``event_time``, so the optimizer keeps it above the
-    watermark: the end-of-feed marker still reaches the watermark before it is filtered out.
-    """
-    on_time = F.when(
-        F.col("change") == F.lit("new"),
-        F.col("received_at") <= F.col("event_time") + F.expr(f"INTERVAL {LATE_AFTER}"),
-    ).otherwise(F.lit(False))
+
+def _by_window(events: DataFrame) -> DataFrame:
     return (
-        feed.withWatermark("event_time", LATE_AFTER)
-        .filter(on_time)
-        .dropDuplicates(["event_id", "event_time"])
-        .groupBy("match_id", F.window("event_time", WINDOW))
+        events.groupBy("match_id", F.window("event_time", WINDOW))
         .agg(
             F.count(F.lit(1)).alias("balls"),
             F.sum("total_runs").cast("bigint").alias("runs"),
@@ -190,50 +178,28 @@ def run_rate_windows_stream(feed: DataFrame) -> DataFrame:
     )
 
 
-def close_feed(spark: SparkSession, state: str) -> None:
-    """Mark the end of the feed, so that the last windows close and are emitted."""
-    marker = spark.range(1).select(
-        *[F.lit(None).cast(t).alias(c) for c, t in _feed_fields()],
-    )
-    marker = marker.withColumns(
-        {
-            "change": F.lit(END_OF_FEED),
-            "event_time": F.lit(END_OF_FEED_TIME).cast("timestamp"),
-            "received_at": F.lit(END_OF_FEED_TIME).cast("timestamp"),
-        }
-    )
-    marker.write.mode("append").parquet(f"{state}/ticks/{uuid.uuid4().hex}")
-
-
-def _feed_fields() -> list[tuple[str, str]]:
-    return [tuple(part.strip().split(" ", 1)) for part in FEED_SCHEMA.split(",")]
+def run_rate_windows_stream(feed: DataFrame) -> DataFrame:
+    """Runs, balls and wickets per match and five-minute window of on-time ``new`` events."""
+    # Twice the lateness: what is late is decided by the exact test, never by the watermark.
+    marked = feed.withWatermark("event_time", WATERMARK)
+    return _by_window(marked.filter(F.coalesce(_on_time(), F.lit(False))).dropDuplicates(["event_id", "event_time"]))
 
 
-def run_rate_windows(spark: SparkSession, location: str, state: str, final: bool = True) -> DataFrame:
-    """Run the window stream and return every window emitted so far.
+def run_rate_windows(spark: SparkSession, location: str, state: str) -> DataFrame:
+    """Run the window stream and return every window, those still open included.
 
-    With ``final`` the feed is treated as complete: an end-of-feed marker (written once, into
-    the state folder) is streamed in after the feed, which closes and emits the last windows.
-    Without it, windows are emitted only as later events move the watermark on.
+    The stream emits a window for good once the watermark has passed it. The windows after that
+    are worked out from the newest part of the feed as they stand now; a later run replaces them.
     """
-    feed = read_feed_stream(spark, feed_source(location))
-    if final:
-        if not _has_ticks(spark, state):
-            close_feed(spark, state)
-        feed = feed.unionByName(spark.readStream.schema(FEED_SCHEMA).parquet(f"{state}/ticks/*"))
-    _run(run_rate_windows_stream(feed), "append", f"{state}/windows")
-    return _read_log(
-        spark, f"{state}/windows", "match_id bigint, window_start timestamp, balls bigint, runs bigint, wickets bigint"
-    )
-
-
-def _has_ticks(spark: SparkSession, state: str) -> bool:
-    try:
-        return spark.read.schema(FEED_SCHEMA).parquet(f"{state}/ticks/*").limit(1).count() > 0
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-        return False
+    _run(run_rate_windows_stream(read_feed_stream(spark, feed_source(location))), "append", f"{state}/rate_windows")
+    schema = "match_id bigint, window_start timestamp, balls bigint, runs bigint, wickets bigint"
+    closed = _read_log(spark, f"{state}/rate_windows", schema)
+    feed = spark.read.schema(FEED_SCHEMA).parquet(f"{location.rstrip('/')}/{BALL_FEED}.parquet")
+    newest = feed.agg(F.date_trunc("hour", F.max("event_time") - F.expr(f"INTERVAL {WATERMARK}")).alias("since"))
+    since = newest.first()["since"]
+    recent = feed.filter(F.col("event_time") >= F.lit(since)) if since else feed
+    now = _by_window(recent.filter(_on_time()).dropDuplicates(["event_id", "event_time"]))
+    return closed.unionByName(now.join(closed, ["match_id", "window_start"], "left_anti"))
 
 
 # Reports over the reduced logs
@@ -288,24 +254,13 @@ def late_feed_events(feed: DataFrame) -> DataFrame:
     )
 
 
-# Up to this many fed balls (four integer keys each), their keys are broadcast to the ball table.
-MAX_BROADCAST_FED_BALLS = 1_000_000
-
-
 def merge_into_deliveries(deliveries: DataFrame, versions: DataFrame) -> DataFrame:
     """The ball table with the feed applied: fed balls replaced by their current version.
 
     Every stored row of a ball that the feed mentions is dropped (all copies), and the ball's
     current version is added unless it is a withdrawal. Other rows, repeats included, stay.
-
-    The fed ball keys are counted first; up to ``MAX_BROADCAST_FED_BALLS`` they are broadcast,
-    so the ball table is filtered in one scan with no shuffle. Beyond that, a shuffled anti
-    join on the ball key handles it.
     """
-    fed = versions.select(*BALL_KEY)
-    if fed.limit(MAX_BROADCAST_FED_BALLS + 1).count() <= MAX_BROADCAST_FED_BALLS:
-        fed = F.broadcast(fed)
-    kept = deliveries.join(fed, list(BALL_KEY), "left_anti").select(*deliveries.columns)
+    kept = deliveries.join(versions.select(*BALL_KEY), list(BALL_KEY), "left_anti").select(*deliveries.columns)
     replacements = versions.filter(F.col("change") != F.lit("void")).select(
         *[
             F.lit(None).cast("string").alias(c) if c in ("batting_team", "bowling_team", "fielder") else F.col(c)

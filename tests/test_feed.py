@@ -46,3 +46,11 @@ def test_rerun_counts_nothing_twice(spark, data_dir, out_dir):
     assert_same_rows(
         jobs.live_run_rate_windows(spark, location, out=out_dir), data_dir / "sf0.001", feed.LIVE_RUN_RATE_WINDOWS_SQL
     )
+
+
+def test_windows_are_complete_when_the_feed_arrives_in_parts(spark, data_dir, out_dir):
+    location, first, second = _split_feed(spark, data_dir)
+    first.write.parquet(str(location / "ball_feed.parquet"))
+    assert_same_rows(jobs.live_run_rate_windows(spark, str(location), out=out_dir), location, feed.LIVE_RUN_RATE_WINDOWS_SQL)
+    second.write.mode("append").parquet(str(location / "ball_feed.parquet"))
+    assert_same_rows(jobs.live_run_rate_windows(spark, str(location), out=out_dir), location, feed.LIVE_RUN_RATE_WINDOWS_SQL)

@@ -53,7 +53,7 @@ def test_ingest_rerun_adds_no_file_twice(spark, data_dir, out_dir):
     first = jobs.ingest_delivery_files(spark, location, out=out_dir).count()
     second = jobs.ingest_delivery_files(spark, location, out=out_dir).count()
     folder = work_folder(spark, "ingest", out_dir, key=location)
-    stored = spark.read.parquet(f"{folder}/parsed/deliveries")
+    stored = spark.read.parquet(f"{folder}/parsed_files/deliveries")
     assert first == second == stored.filter(F.col("outcome") == "accepted").count() > 0
     # accepted lines keep no text or reason; quarantined ones always have a reason
     assert stored.filter((F.col("outcome") == "accepted") & F.col("reason").isNotNull()).count() == 0
