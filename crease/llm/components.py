@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crease.llm.corpus import stored
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for every node in ``edges``.
@@ -20,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     first, second = edges.columns
     links = edges.select(F.col(first).alias("a"), F.col(second).alias("b"))
-    links = links.where("a IS NOT NULL AND b IS NOT NULL").distinct().checkpoint()
+    links = stored(links.where("a IS NOT NULL AND b IS NOT NULL").distinct())
     labels, number = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node")), 0
     while not links.isEmpty():
         number += 1
@@ -29,11 +31,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return F.struct(F.xxhash64(F.lit(number), F.col(node)), F.col(node).alias("node"))
 
         both = links.union(links.select("b", "a"))
-        merged = both.groupBy("a").agg(F.least(placed("a"), F.min(placed("b")))["node"].alias("into")).checkpoint()
+        merged = stored(both.groupBy("a").agg(F.least(placed("a"), F.min(placed("b")))["node"].alias("into")))
         ends = [merged.select(F.col("a").alias(end), F.col("into").alias(new)) for end, new in (("a", "x"), ("b", "y"))]
         links = links.join(ends[0], "a").join(ends[1], "b").where("x <> y")
-        links = links.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().checkpoint()
+        links = stored(links.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
         labels = labels.join(merged, labels["label"] == merged["a"], "left").select("node", F.coalesce("into", "label").alias("label"))
-    labels = labels.checkpoint()
+    labels = stored(labels)
     smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
     return labels.join(smallest, "label").select("node", "component")

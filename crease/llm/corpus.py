@@ -7,6 +7,8 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.workspace import work_folder
+
 CHARACTERS_AT_ONCE = 1 << 20
 
 
@@ -29,6 +31,17 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """``frame`` written to the session's checkpoint folder, which it is read from ever after.
+
+    A session without such a folder gets one in the work folder.
+    """
+    context = frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(work_folder(frame.sparkSession, "checkpoints"))
+    return frame.checkpoint()
+
+
 def text_key(text: str) -> Column:
     """A hash that tells the texts of rows with the same id apart; 0 for a null text."""
     return F.when(F.col(text).isNull(), F.lit(0).cast("long")).otherwise(F.xxhash64(text))

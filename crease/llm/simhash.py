@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.components import connected_components
-from crease.llm.corpus import free_name, read_table, text_key
+from crease.llm.corpus import free_name, read_table, stored, text_key
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -121,8 +121,8 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text:
     a group; a group of rows without ids has a null ``component_id``. Repeated rows stay. An
     empty table gives an empty result.
     """
-    marked = documents.select(F.col(id_column), text_key(text).alias("text_key"), fingerprint(text).alias("fingerprint")).checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min(id_column).alias("first_id")).checkpoint()
+    marked = stored(documents.select(F.col(id_column), text_key(text).alias("text_key"), fingerprint(text).alias("fingerprint")))
+    distinct = stored(marked.groupBy("fingerprint").agg(F.min(id_column).alias("first_id")))
     groups = connected_components(near_links(distinct))
     named = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crease.llm.corpus import bounded_sample, read_table, text_blocks
+from crease.llm.corpus import bounded_sample, read_table, stored, text_blocks
 from crease.workspace import work_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -173,7 +173,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, id_column: s
     name = hashlib.sha256(dictionary).hexdigest()
     frames = documents.select(F.col(id_column).cast("long").alias("doc_id"), token_frames(text, tokenizer, dictionary).alias("frame"))
     # Stored before it is sorted: the range partitioner reads its input twice.
-    frames = frames.checkpoint()
+    frames = stored(frames)
     ordered = frames.withColumn("n_tokens", _frame_tokens("frame", dictionary)).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "frame")
     ordered.mapInPandas(_segments(name), SEGMENT_SCHEMA).write.parquet(f"{folder}/segments")
     totals = spark.read.parquet(f"{folder}/segments").groupBy("part").agg(

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.corpus import bounded_sample, id_remainder, read_table
+from crease.llm.corpus import bounded_sample, id_remainder, read_table, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 WORD_SQL = r"[^\p{L}]+"
@@ -162,10 +162,10 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     known = labels.where(F.col(label).isNotNull()).select(F.col(id_column).alias("key"), F.col(label).cast("int").alias("toxic"))
     chosen = bounded_sample(known, "key", TRAINING_TEXTS)
     sample = documents.select(F.col(id_column).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key").select("text", "toxic")
-    sample = sample.where("text IS NOT NULL").dropDuplicates().checkpoint()
+    sample = stored(sample.where("text IS NOT NULL").dropDuplicates())
     n = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic"), F.count("*").alias("all")).first()
     words = sample.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_SQL))).alias("term")).where("term <> ''")
-    counted = words.groupBy("term").agg(F.sum("toxic").alias("hits"), F.count("*").alias("texts")).checkpoint()
+    counted = stored(words.groupBy("term").agg(F.sum("toxic").alias("hits"), F.count("*").alias("texts")))
     rate, clean = (n["toxic"] + 0.5) / (n["all"] + 1), F.col("texts") - F.col("hits")
     # How much likelier the counts are with a rate of the word's own than with the common one (log of the ratio).
     evidence = F.col("hits") * F.log(F.col("hits") / F.col("texts") / rate) + F.when(clean > 0, clean * F.log(clean / F.col("texts") / (1 - rate))).otherwise(0)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.llm.corpus import read_table
+from crease.llm.corpus import read_table, stored
 from crease.workspace import work_folder
 
 CAPTURES_PER_FILE = 1_000
@@ -168,7 +168,7 @@ def archived_pages(spark: SparkSession, location: str, out: str | None = None) -
     write_captures(read_table(spark, location, "pages"), folder)
     page = F.col("metadata.fields")["page-id"].cast("long").alias("page_id")
     read = ["capture_id", "record_type", "refers_to", page, "response.payload_bytes", "response.payload_digest"]
-    captures = assemble_captures(read_records(spark, folder)).select(*read).checkpoint()
+    captures = stored(assemble_captures(read_records(spark, folder)).select(*read))
     responses = captures.where("record_type = 'response'").select(F.col("capture_id").alias("of"), F.col("page_id").alias("original"))
     joined = captures.join(responses, captures["refers_to"] == responses["of"], "left")
     return joined.select("page_id", "payload_bytes", "payload_digest", "record_type", F.col("original").alias("refers_to"))
