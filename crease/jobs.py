@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease import operators as ops
-from crease.plans import batting, bowling, catalog, players, publish, scoring, teams
+from crease.operators.cleaning import clean_ball_table as clean_balls
+from crease.plans import batting, bowling, catalog, phases, players, publish, scoring, teams
 from crease.sources import delimited
 from crease.sources.tables import (
     DELIVERY_TYPES,
@@ -94,6 +95,21 @@ def clean_match_table(spark: SparkSession, location: str, out: str | None = None
     return spark.read.parquet(target)
 
 
+def clean_ball_table(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Write the cleaned ball table to its own folder and return it, read back from there."""
+    target = f"{work_folder(spark, 'clean_ball_table', out, key=location)}/deliveries"
+    write_table(clean_balls(read_deliveries(spark, location), read_aliases(spark, location)), target)
+    return spark.read.parquet(target)
+
+
+def batter_vs_phase_strike_rate(spark: SparkSession, location: str) -> DataFrame:
+    return phases.batter_phase_rates(clean_balls(read_deliveries(spark, location), read_aliases(spark, location)))
+
+
+def death_over_specialists(spark: SparkSession, location: str) -> DataFrame:
+    return phases.death_over_specialists(clean_balls(read_deliveries(spark, location), read_aliases(spark, location)))
+
+
 # Shared transforms
 
 

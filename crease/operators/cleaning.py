@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crease import oracle as sql
 from crease.functions import has_padding, strip_quotes_and_space
-from crease.sources.tables import MATCH_COLUMNS
+from crease.sources.tables import BALL_KEY, MATCH_COLUMNS
 
 # Team columns, and the text columns that the cleaning looks at.
 TEAM_COLUMNS = ("team1", "team2", "toss_winner", "winner")
@@ -220,3 +220,20 @@ FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY issue_count, {_ORDER
       FROM ({FLAGGED_MATCHES_SQL}))
 WHERE copy_rank = 1
 """
+
+
+def clean_ball_table(deliveries: DataFrame, aliases: DataFrame) -> DataFrame:
+    """One cleaned row per ball: text stripped, former team names merged, reloaded copies dropped.
+
+    Of the copies of a ball the one with the fewest NULLs stays, then the smallest column by
+    column, NULLs first. The choice is an aggregate that each task computes partially.
+    """
+    teams = ("batting_team", "bowling_team")
+    balls = normalize_text(deliveries, [c for c, kind in deliveries.dtypes if kind == "string"])
+    balls = attach_alias_targets(balls, aliases, teams)
+    balls = balls.withColumns({c: F.coalesce(F.col(_alias_prefix(c)), F.col(c)) for c in teams})
+    missing = F.lit(0)
+    for column in deliveries.columns:
+        missing = missing + F.col(column).isNull().cast("int")
+    best = F.min(F.struct(missing.alias("missing"), *deliveries.columns)).alias("best")
+    return balls.groupBy(*BALL_KEY).agg(best).select(*[F.col(f"best.{c}").alias(c) for c in deliveries.columns])
