@@ -5,7 +5,7 @@ Every function takes ``(spark, location)``, where ``location`` is a folder holdi
 and ``team_aliases.parquet``. Reports with parameters run with their defaults here; call the
 report functions in ``crease.plans`` directly for other values. Jobs that must store what they
 produce take an optional ``out`` folder, which defaults to a folder under the session's shared
-checkpoint folder (see ``crease.workspace``).
+checkpoint folder (see ``crease.workspace``). Tables and reports go to a new folder on every run.
 """
 
 from __future__ import annotations
@@ -25,10 +25,12 @@ from crease.sources.tables import (
     read_feed,
     read_matches,
     read_source_lines,
+    read_table,
+    table_path,
     write_table,
 )
 from crease.streaming import feed
-from crease.workspace import work_folder
+from crease.workspace import new_folder, work_folder
 
 # Players the parameterised lookups run for by default: the busiest batter of the league
 # and the bowler who bowled to that batter most, resolved from the data at run time.
@@ -48,7 +50,10 @@ def _cleaned(spark: SparkSession, location: str) -> DataFrame:
 
 
 def orphan_deliveries(spark: SparkSession, location: str) -> DataFrame:
-    found = ops.orphan_deliveries(read_matches(spark, location), read_deliveries(spark, location))
+    """Balls of unknown matches, with a warning; found once, stored, and returned from there."""
+    target = new_folder(spark, "orphan_deliveries")
+    write_table(ops.orphan_deliveries(read_matches(spark, location), read_deliveries(spark, location)), target)
+    found = spark.read.parquet(target)
     ops.warn_on_orphans(found)
     return found
 
@@ -90,14 +95,14 @@ def clean_match_table(spark: SparkSession, location: str, out: str | None = None
     The raw table is only read. Reading the stored result back also cuts the lineage, so
     reports built on it do not recompute the cleaning.
     """
-    target = f"{work_folder(spark, 'clean_match_table', out)}/matches"
+    target = f"{new_folder(spark, 'clean_match_table', out)}/matches"
     write_table(_cleaned(spark, location), target)
     return spark.read.parquet(target)
 
 
 def clean_ball_table(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Write the cleaned ball table to its own folder and return it, read back from there."""
-    target = f"{work_folder(spark, 'clean_ball_table', out, key=location)}/deliveries"
+    target = f"{new_folder(spark, 'clean_ball_table', out)}/deliveries"
     write_table(clean_balls(read_deliveries(spark, location), read_aliases(spark, location)), target)
     return spark.read.parquet(target)
 
@@ -362,15 +367,18 @@ def player_profiles_all(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, location: str, kind: str, out: str | None) -> DataFrame:
-    """Parse the ``kind`` export files once, store accepted and rejected lines, return the rows."""
-    lines = read_source_lines(spark, location)
+    """Load new and changed ``kind`` export files into the stored table, and return its rows."""
     types = MATCH_TYPES if kind == "matches" else DELIVERY_TYPES
-    parsed = delimited.parsed_lines(delimited.classify_lines(lines, f"/{kind}_"), types)
-    path = f"{work_folder(spark, 'ingest', out, key=location)}/parsed_files/{kind}"
-    delimited.store_parsed(parsed, path)
-    files = lines.filter(F.col("file_name").contains(f"/{kind}_")).select("file_name").distinct()
-    stored = delimited.read_accepted(spark, path, parsed.schema, types)
-    return stored.join(files, "file_name", "left_semi")
+    loaded = loaded_tables(spark, location, out)
+    lines = read_source_lines(spark, location)
+    delimited.load_files(lines, f"/{kind}_", types, table_path(loaded, kind))
+    present = lines.select("file_name").distinct()
+    return read_table(spark, loaded, kind).select("file_name", "line_no", *types).join(present, "file_name", "left_semi")
+
+
+def loaded_tables(spark: SparkSession, location: str, out: str | None = None) -> str:
+    """Folder of the tables loaded from the export files of ``location``; ``load_tables`` reads them."""
+    return work_folder(spark, "loaded", out, key=location)
 
 
 def ingest_match_files(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
@@ -386,7 +394,7 @@ def ingest_delivery_files(spark: SparkSession, location: str, out: str | None =
 def rejected_source_lines(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Write the lines that ingestion rejects to a quarantine folder and return them."""
     rejected = delimited.rejected_source_lines(read_source_lines(spark, location))
-    target = f"{work_folder(spark, 'ingest', out, key=location)}/rejected_lines"
+    target = new_folder(spark, "rejected_lines", out)
     write_table(rejected, target)
     return spark.read.parquet(target)
 
@@ -422,20 +430,21 @@ def late_feed_events(spark: SparkSession, location: str) -> DataFrame:
 
 
 def feed_merge_into_deliveries(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    """Apply the feed to the ball table and store the merged table; return it, read back."""
+    """Apply new feed events to the stored merged ball table, and return that table."""
     state = feed.feed_state(spark, location, out)
     feed.run_ball_versions(spark, location, state)
-    # The reduced versions are small and read by several steps of the merge: store them once.
-    current = f"{state}/current_versions"
+    # The reduced versions are read by several steps of the merge: store them once.
+    current = new_folder(spark, "current_versions", state)
     write_table(feed.current_versions(spark, state), current)
-    merged = feed.merge_into_deliveries(read_deliveries(spark, location), spark.read.parquet(current))
-    target = f"{state}/merged_deliveries"
-    write_table(merged, target)
-    return spark.read.parquet(target)
+    feed.store_merged(read_deliveries(spark, location), spark.read.parquet(current), table_path(state, "deliveries"))
+    return read_deliveries(spark, state)
 
 
 def live_season_summary(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    merged = feed_merge_into_deliveries(spark, location, out)
+    """Season overview over stored and live balls; the merged balls are summed up without storing them."""
+    state = feed.feed_state(spark, location, out)
+    feed.run_ball_versions(spark, location, state)
+    merged = feed.merge_into_deliveries(read_deliveries(spark, location), feed.current_versions(spark, state))
     return scoring.season_summary(read_matches(spark, location), merged)
 
 
@@ -447,7 +456,8 @@ def register_report_views(spark: SparkSession, location: str) -> DataFrame:
 
 
 def publish_reports(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    folder = work_folder(spark, "reports", out, key=location)
+    """Write the seventeen reports to a new folder of their own; earlier ones stay as they are."""
+    folder = new_folder(spark, "reports", out)
     return publish.publish_reports(spark, read_matches(spark, location), read_deliveries(spark, location), folder)
 
 

@@ -30,9 +30,6 @@ FLAG_COLUMNS = (
     "venue_in_team", "stray_quote", "padding", "former_name", "decision_as_winner", "invalid_decision",
 )
 
-# Alias lists at most this long become a literal lookup map in the plan; longer ones are joined.
-MAX_LITERAL_ALIASES = 10_000
-
 
 def _any(conditions: Sequence[Column]) -> Column:
     result = F.lit(False)
@@ -48,17 +45,8 @@ def _alias_prefix(column: str) -> str:
 def attach_alias_targets(df: DataFrame, aliases: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``__alias_<c>`` per column: the canonical team when the value is a known alias, else NULL.
 
-    The alias list is a small dimension table (one row per former name). When it has at most
-    ``MAX_LITERAL_ALIASES`` rows it is read once and inlined as a map literal, which needs no
-    join or broadcast at all. A longer list is joined per column instead; ``alias`` is unique,
-    so the left joins keep every row exactly once.
+    The alias list has one row per former name, so the left joins keep every row exactly once.
     """
-    pairs = aliases.select("alias", "team").limit(MAX_LITERAL_ALIASES + 1).collect()
-    if len(pairs) <= MAX_LITERAL_ALIASES:
-        if pairs:
-            lookup = F.create_map(*[F.lit(v) for row in pairs for v in (row["alias"], row["team"])])
-            return df.withColumns({_alias_prefix(c): F.try_element_at(lookup, F.col(c)) for c in columns})
-        return df.withColumns({_alias_prefix(c): F.lit(None).cast("string") for c in columns})
     for column in columns:
         target = aliases.select(F.col("alias").alias("__alias_key"), F.col("team").alias(_alias_prefix(column)))
         df = df.join(target, df[column] == target["__alias_key"], "left").drop("__alias_key")

@@ -53,23 +53,10 @@ def matches_without_balls(matches: DataFrame, deliveries: DataFrame) -> DataFram
 def duplicate_ball_rows(deliveries: DataFrame) -> DataFrame:
     """Groups of identical ball rows (all columns equal, NULL equal to NULL) with more than one row.
 
-    Copies are rare, so a group-by on all columns would shuffle nearly every row at full width.
-    Instead, a 64-bit hash of each row is counted first (only the hash crosses the shuffle);
-    only rows whose hash occurs more than once are then grouped exactly by all columns. Copies
-    always share a hash, so none is missed, and the exact grouping separates rows that merely
-    collide.
+    One scan and one shuffle; copies within a task are counted before it.
     """
-    row_hash = F.xxhash64(*DELIVERY_COLUMNS).alias("row_hash")
-    repeated = (
-        deliveries.select(row_hash)
-        .groupBy("row_hash")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-        .select("row_hash")
-    )
-    candidates = deliveries.select(*DELIVERY_COLUMNS, row_hash).join(repeated, "row_hash", "left_semi")
     return (
-        candidates.groupBy(*DELIVERY_COLUMNS)
+        deliveries.groupBy(*DELIVERY_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
         .select("match_id", "inning", "over_number", "ball", "batter", "bowler", "copies")

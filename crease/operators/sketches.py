@@ -1,8 +1,7 @@
 """Approximate aggregates with mergeable sketches.
 
-Distinct counts use HyperLogLog sketches built per match and merged per season, so the
-ball-level data is reduced before it meets the match table, and the result is a union of
-small binary sketches rather than a shuffle of every (season, name) pair.
+Distinct counts reduce the balls to the distinct players of each match before these meet the match
+table, and then build one HyperLogLog sketch per season.
 """
 
 from __future__ import annotations
@@ -24,16 +23,13 @@ def match_seasons(matches: DataFrame) -> DataFrame:
 
 def approx_batters_per_season(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Approximate distinct batters and bowlers per season."""
-    per_match = deliveries.groupBy("match_id").agg(
-        F.hll_sketch_agg("batter", HLL_LG_K).alias("batters"),
-        F.hll_sketch_agg("bowler", HLL_LG_K).alias("bowlers"),
-    )
+    pairs = deliveries.select("match_id", "batter", "bowler").distinct()
     return (
-        per_match.join(match_seasons(matches), "match_id")
+        pairs.join(match_seasons(matches), "match_id")
         .groupBy("season")
         .agg(
-            F.hll_sketch_estimate(F.hll_union_agg("batters")).alias("batters"),
-            F.hll_sketch_estimate(F.hll_union_agg("bowlers")).alias("bowlers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("batter", HLL_LG_K)).alias("batters"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("bowler", HLL_LG_K)).alias("bowlers"),
         )
     )
 

@@ -98,21 +98,18 @@ def batter_match_scores(deliveries: DataFrame) -> DataFrame:
     """Each batter's score in each match, with balls faced and whether they were dismissed.
 
     A batter is out in a match when any wicket row of that match names them, also as the
-    non-striker. Instead of joining a dismissal list back, the wicket rows are stacked under
-    the batting rows as zero-ball rows of the dismissed player, and one aggregate per
-    (match, player) does both: one shuffle, no join.
+    non-striker. A wicket row therefore gives two rows, the batter's ball and a zero-ball row of
+    the dismissed player, and one aggregate per (match, player) does both: one scan, one shuffle.
     """
-    batting = deliveries.select(
-        "match_id",
-        "batter",
+    batting = F.struct(
+        F.col("batter"),
         F.col("batsman_runs").cast("bigint").alias("runs"),
         F.lit(1).alias("ball"),
         is_four().cast("int").alias("four"),
         is_six().cast("int").alias("six"),
         F.lit(0).alias("dismissed"),
     )
-    dismissals = deliveries.filter((F.col("is_wicket") == 1) & F.col("player_dismissed").isNotNull()).select(
-        "match_id",
+    dismissal = F.struct(
         F.col("player_dismissed").alias("batter"),
         F.lit(None).cast("bigint").alias("runs"),
         F.lit(0).alias("ball"),
@@ -120,8 +117,10 @@ def batter_match_scores(deliveries: DataFrame) -> DataFrame:
         F.lit(0).alias("six"),
         F.lit(1).alias("dismissed"),
     )
+    wicket = (F.col("is_wicket") == 1) & F.col("player_dismissed").isNotNull()
+    entries = F.when(wicket, F.array(batting, dismissal)).otherwise(F.array(batting))
     return (
-        batting.unionByName(dismissals)
+        deliveries.select("match_id", F.inline(entries))
         .groupBy("match_id", "batter")
         .agg(
             F.sum("runs").alias("runs"),

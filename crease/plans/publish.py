@@ -31,7 +31,7 @@ REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
 
 
 def publish_reports(spark: SparkSession, matches: DataFrame, deliveries: DataFrame, folder: str) -> DataFrame:
-    """Write each report to ``<folder>/<report>`` (replacing earlier output) and list them.
+    """Write each report to ``<folder>/<report>`` and list them; ``folder`` must be new.
 
     Returns one row per report: its name, the number of rows written and the folder. The row
     count is read back from the written files, so it is what a reader of the folder will see.
@@ -39,6 +39,6 @@ def publish_reports(spark: SparkSession, matches: DataFrame, deliveries: DataFra
     published = []
     for name, report in REPORTS.items():
         target = f"{folder.rstrip('/')}/{name}"
-        report(matches, deliveries).write.mode("overwrite").parquet(target)
+        report(matches, deliveries).write.parquet(target)
         published.append((name, spark.read.parquet(target).count(), target))
     return spark.createDataFrame(published, "report string, rows bigint, folder string")

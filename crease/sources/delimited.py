@@ -5,8 +5,8 @@ differ in their column order and set, so columns are matched by the header's nam
 
 The whole parse is built from Spark's own string functions: a Java regular expression checks
 each line and ``regexp_extract_all`` splits it into fields, so every line is parsed inside the
-JVM, in parallel, with no Python on the executors. Headers are one row per file; they are
-broadcast to the lines when there are few enough files, and joined by a shuffle otherwise.
+JVM, in parallel, with no Python on the executors. Headers are one row per file, joined to the
+lines of their file.
 
 Line rules:
 
@@ -14,7 +14,8 @@ Line rules:
   every line; blank lines and copies of the header are skipped;
 * fields split on ``|``; a field opening with ``"`` ends at the next ``"`` followed by ``|`` or
   the line end, and loses those two quotes; other quotes stay;
-* a line with an unclosed quote, or with a field count unlike the header's, is rejected;
+* a line with an unclosed quote, or with a field count unlike the header's, is rejected, and so
+  is every line of a file that has no line 1;
 * empty fields are NULL, ``NA`` stays text, text is not trimmed; numbers and dates that do not
   parse become NULL without rejecting the line.
 """
@@ -22,11 +23,13 @@ Line rules:
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from crease.sources import versions
 from crease.sources.tables import DELIVERY_TYPES, MATCH_TYPES
 
 # One field: a quoted field that closes before a separator or the line end, or an unquoted one.
@@ -55,14 +58,19 @@ def _fields(text: Column) -> Column:
     return F.transform(raw, lambda f: F.when(f.startswith('"'), f.substr(F.lit(2), F.length(f) - 2)).otherwise(f))
 
 
-def classify_lines(lines: DataFrame, file_marker: str) -> DataFrame:
-    """Parse the lines of files whose name contains ``file_marker``.
+def _of_files(lines: DataFrame, markers: tuple[str, ...]) -> DataFrame:
+    """The lines of files whose name contains one of ``markers``."""
+    return lines.filter(reduce(or_, [F.col("file_name").contains(m) for m in markers]))
+
+
+def classify_lines(lines: DataFrame, *markers: str) -> DataFrame:
+    """Parse the lines of files whose name contains one of ``markers``.
 
     Returns one row per data line (header, blank and repeated-header lines removed) with
     ``file_name``, ``line_no``, the original ``line``, the ``header`` and ``fields`` arrays and
     ``reason``: NULL for an accepted line, else why it is rejected.
     """
-    selected = lines.filter(F.col("file_name").contains(file_marker)).select(
+    selected = _of_files(lines, markers).select(
         "file_name", "line_no", "line", F.regexp_replace("line", r"\r\z", "").alias("text")
     )
     headers = selected.filter(F.col("line_no") == 1).select(
@@ -71,8 +79,8 @@ def classify_lines(lines: DataFrame, file_marker: str) -> DataFrame:
     headers = headers.select("file_name", "header_text", _fields(F.col("header_text")).alias("header"))
     data = (
         selected.filter(F.col("line_no") > 1)
-        .join(headers, "file_name")
-        .filter((F.col("text") != "") & (F.col("text") != F.col("header_text")))
+        .join(headers, "file_name", "left")
+        .filter((F.col("text") != "") & ~F.col("text").eqNullSafe(F.col("header_text")))
     )
     # A line without a quote is always well formed and splits on every pipe; only lines with a
     # quote need the regular expressions.
@@ -82,7 +90,7 @@ def classify_lines(lines: DataFrame, file_marker: str) -> DataFrame:
     parsed = data.withColumn("fields", F.when(~quoted, F.split(text, r"\|", -1)).when(well_formed, _fields(text)))
     reason = (
         F.when(~well_formed, F.lit(REASON_UNCLOSED))
-        .when(F.size("fields") != F.size("header"), F.lit(REASON_FIELD_COUNT))
+        .when(F.col("header").isNull() | (F.size("fields") != F.size("header")), F.lit(REASON_FIELD_COUNT))
     )
     return parsed.withColumn("reason", reason).drop("text", "header_text")
 
@@ -148,22 +156,15 @@ def parse_delivery_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def rejected_source_lines(lines: DataFrame) -> DataFrame:
-    """Rejected lines of both kinds of export file."""
-    return rejected_rows(classify_lines(lines, "/matches_")).unionByName(
-        rejected_rows(classify_lines(lines, "/deliveries_"))
-    )
-
-
-OUTCOME_ACCEPTED = "accepted"
-OUTCOME_REJECTED = "rejected"
+    """Rejected lines of both kinds of export file, each once."""
+    return rejected_rows(classify_lines(lines, "/matches_", "/deliveries_"))
 
 
 def parsed_lines(classified: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Every data line once, ready to store in one pass.
 
-    An accepted line carries its typed columns; a rejected one its original text and reason.
-    ``outcome`` tells them apart, so one write stores both, instead of parsing the lines once
-    per side.
+    An accepted line carries its typed columns; a rejected one its original text and reason. One
+    write stores both, instead of parsing the lines once per side.
     """
     accepted = F.col("reason").isNull()
     return _with_field_texts(classified, types).select(
@@ -172,41 +173,21 @@ def parsed_lines(classified: DataFrame, types: Mapping[str, str]) -> DataFrame:
         *[F.when(accepted, _typed(F.col(_text_column(name)), t)).alias(name) for name, t in types.items()],
         F.when(~accepted, F.col("line")).alias("line"),
         "reason",
-        F.when(accepted, F.lit(OUTCOME_ACCEPTED)).otherwise(F.lit(OUTCOME_REJECTED)).alias("outcome"),
     )
 
 
-def store_by_file(rows: DataFrame, path: str) -> None:
-    """Add ``rows`` to the table at ``path``, partitioned by source file.
+def load_files(lines: DataFrame, marker: str, types: Mapping[str, str], table: str) -> None:
+    """Add the export files marked by ``marker`` to the stored table ``table``.
 
-    Partitions are replaced, never appended to (dynamic partition overwrite), so a rerun after
-    a stop writes each file's rows once, and files of earlier loads stay as they are.
+    A file that was loaded before with the same lines is not parsed again. One that is delivered
+    again with other lines replaces all it had, accepted and rejected lines alike.
     """
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("file_name").parquet(path)
-
-
-def store_parsed(parsed: DataFrame, path: str) -> None:
-    """Store the output of :func:`parsed_lines` at ``path``.
-
-    Accepted and rejected lines of a file share its partition, so a file that is delivered again
-    replaces both, whichever kind of line it has now.
-    """
-    store_by_file(parsed, path)
-
-
-def read_by_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table written by :func:`store_by_file`; ``schema`` keeps an empty load readable."""
-    return spark.read.schema(schema).parquet(path)
-
-
-def read_accepted(spark: SparkSession, path: str, schema: StructType, types: Mapping[str, str]) -> DataFrame:
-    """Typed rows stored by :func:`store_parsed`: ``file_name``, ``line_no`` and the typed columns."""
-    stored = read_by_file(spark, path, schema).filter(F.col("outcome") == OUTCOME_ACCEPTED)
-    return stored.select("file_name", "line_no", *types)
+    chosen = _of_files(lines, (marker,))
+    line_sum = F.sum(F.xxhash64("line_no", "line").cast("decimal(20,0)"))
+    digests = chosen.groupBy(F.col("file_name").alias("part")).agg(F.concat_ws(":", F.count("*"), line_sum).alias("digest"))
 
+    def rows_of(files: DataFrame) -> DataFrame:
+        changed = chosen.join(files.select(F.col("part").alias("file_name")), "file_name", "left_semi")
+        return parsed_lines(classify_lines(changed, marker), types).withColumn("part", F.col("file_name"))
 
-def read_rejected(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Quarantined lines stored by :func:`store_parsed`: file, line number, text and reason."""
-    stored = read_by_file(spark, path, schema).filter(F.col("outcome") == OUTCOME_REJECTED)
-    return stored.select("file_name", "line_no", "line", "reason")
+    versions.replace_parts(digests, rows_of, table)

@@ -8,6 +8,9 @@ selections of the reports reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crease.sources import versions
 
 MATCHES = "matches"
 DELIVERIES = "deliveries"
@@ -65,8 +68,17 @@ def table_path(location: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read one stored table of ``location``."""
-    return spark.read.parquet(table_path(location, name))
+    """Read one stored table of ``location``.
+
+    Of a table that is kept in versions only the current rows are read, without quarantined lines.
+    """
+    path = table_path(location, name)
+    table = spark.read.parquet(path)
+    if versions.is_versioned(table):
+        table = versions.current_rows(spark, path)
+        if "reason" in table.columns:
+            table = table.filter(F.col("reason").isNull())
+    return table
 
 
 def read_matches(spark: SparkSession, location: str) -> DataFrame:
@@ -90,8 +102,8 @@ def read_source_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Store ``df`` at ``path``, replacing what a previous run stored there."""
-    df.write.mode("overwrite").parquet(path)
+    """Store ``df`` at ``path``, where nothing may be stored yet."""
+    df.write.parquet(path)
 
 
 def load_tables(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
@@ -99,11 +111,11 @@ def load_tables(spark: SparkSession, location: str) -> tuple[DataFrame, DataFram
     return read_matches(spark, location), read_deliveries(spark, location)
 
 
-def write_tables(matches: DataFrame, deliveries: DataFrame, location: str, mode: str = "errorifexists") -> None:
+def write_tables(matches: DataFrame, deliveries: DataFrame, location: str, append: bool = False) -> None:
     """Store typed match and ball tables at ``location``, where ``load_tables`` finds them.
 
-    By default a table already stored there is an error, never replaced; a caller who means to
-    replace or add to it passes ``mode`` (``overwrite`` or ``append``).
+    A table already stored there is an error, unless ``append`` asks to add to it.
     """
+    mode = "append" if append else "errorifexists"
     matches.select(*MATCH_COLUMNS).write.mode(mode).parquet(table_path(location, MATCHES))
     deliveries.select(*DELIVERY_COLUMNS).write.mode(mode).parquet(table_path(location, DELIVERIES))

@@ -11,12 +11,12 @@ turn it into three stored logs, each exactly once across restarts:
 * ``windows``: runs and balls per match in five-minute event-time windows, each window
   emitted once when the watermark closes it (append mode).
 
-Each micro-batch is written by ``foreachBatch`` into its own ``batch_id=<n>`` folder with
-overwrite, and the query checkpoint records which batches committed. A batch that is replayed
-after a failure rewrites the same folder, so nothing is lost or counted twice. The keyed
-aggregates run in update mode, so a log holds, per key, one row for every batch in which the
-key changed; readers reduce it to the latest row per key (``current_versions``,
-``distinct_events``). The live reports are plain aggregates over those reductions.
+Each micro-batch is written by ``foreachBatch`` into its own ``batch_id=<n>`` folder, and the
+query checkpoint records which batches committed. The keyed aggregates run in update mode, so a
+log holds, per key, one row for every batch in which the key changed; readers reduce it to one row
+per key. A batch that is replayed after a failure adds the same rows again, which the reduction
+absorbs. After ``COMPACT_AFTER`` batches the reduced log is stored, and later readers start from
+there. The live reports are plain aggregates over those reductions.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.functions import credited_wicket, legal_ball, r2
+from crease.sources import versions
 from crease.sources.tables import BALL_FEED, BALL_KEY, FEED_COLUMNS, FEED_SCHEMA
 from crease.workspace import work_folder
 
@@ -36,6 +37,14 @@ LATE_AFTER_MICROS = 10 * 60 * 1_000_000
 WATERMARK = "20 minutes"
 WINDOW = "5 minutes"
 
+# Batches that a log may gather before its reduced state is stored.
+COMPACT_AFTER = 50
+
+# The merged ball table is replaced in parts, each with the matches of one hash value.
+MERGE_PARTS = 1024
+
+WINDOW_SCHEMA = "match_id bigint, window_start timestamp, balls bigint, runs bigint, wickets bigint"
+
 
 def feed_source(location: str) -> str:
     """Streaming source path of the feed table of ``location``.
@@ -64,7 +73,7 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
 
 def _batch_writer(log: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{log}/batch_id={batch_id}")
 
     return write
 
@@ -76,38 +85,51 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
-def _run(stream: DataFrame, mode: str, folder: str) -> None:
-    """Run ``stream`` over everything available now, into ``<folder>/log``, then stop.
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session for the feed's queries, with the settings of ``spark`` and RocksDB state.
 
-    A new query keeps its state in RocksDB unless the session chose a state store itself; the
-    choice is recorded in the checkpoint, so a restarted query keeps the store it began with.
+    A state store that ``spark`` chose itself is kept. Other jobs in ``spark`` see no change.
     """
-    spark = stream.sparkSession
-    previous = spark.conf.get(STATE_STORE_CONF, DEFAULT_STATE_STORE)
-    if previous == DEFAULT_STATE_STORE:
-        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
-    try:
-        query = (
-            stream.writeStream.outputMode(mode)
-            .foreachBatch(_batch_writer(f"{folder}/log"))
-            .option("checkpointLocation", f"{folder}/_checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-    finally:
-        spark.conf.set(STATE_STORE_CONF, previous)
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    if session.conf.get(STATE_STORE_CONF, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        session.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    return session
+
+
+def _run(stream: DataFrame, mode: str, folder: str) -> None:
+    """Run ``stream`` over everything available now, into ``<folder>/log``, then stop."""
+    query = (
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(_batch_writer(f"{folder}/log"))
+        .option("checkpointLocation", f"{folder}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
     query.awaitTermination()
 
 
-def _read_log(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All rows of a log, batches together (the batch folder is not a column of the result)."""
-    columns = [field.strip().split(" ", 1)[0] for field in schema.split(",")]
-    try:
-        return spark.read.schema(schema).parquet(f"{folder}/log").select(*columns)
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-        return spark.createDataFrame([], schema)
+def _read_log(spark: SparkSession, folder: str, schema: str, reduced: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A log reduced to one row per key: its stored state, if any, and the batches since then."""
+    base, columns = f"{folder}/base", [field.split()[0] for field in schema.split(", ")]
+    stored = versions.listed_parts(spark, base).first()
+    log = versions.read_if_stored(spark, f"{folder}/log", f"{schema}, batch_id bigint")
+    if stored:
+        log = log.filter(F.col("batch_id") > int(stored["digest"]))
+        return reduced(log.select(*columns).unionByName(versions.current_rows(spark, base).select(*columns)))
+    return reduced(log.select(*columns))
+
+
+def compact(spark: SparkSession, folder: str, schema: str, reduced: Callable[[DataFrame], DataFrame], after: int = COMPACT_AFTER) -> None:
+    """Store the reduced log once more than ``after`` batches have come since the last time."""
+    stored = versions.listed_parts(spark, f"{folder}/base").first()
+    last = versions.read_if_stored(spark, f"{folder}/log", f"{schema}, batch_id bigint").agg(F.max("batch_id")).first()[0]
+    if last is not None and last - (int(stored["digest"]) if stored else -1) > after:
+        whole = spark.createDataFrame([("log", str(last))], "part string, digest string")
+        rows = _read_log(spark, folder, schema, reduced).withColumn("part", F.lit("log"))
+        versions.replace_parts(whole, lambda _: rows, f"{folder}/base")
 
 
 # Distinct events
@@ -120,14 +142,14 @@ def dedup_events_stream(feed: DataFrame) -> DataFrame:
 
 
 def run_event_dedup(spark: SparkSession, location: str, state: str) -> None:
-    _run(dedup_events_stream(read_feed_stream(spark, feed_source(location))), "update", f"{state}/events")
+    feed = read_feed_stream(stream_session(spark), feed_source(location))
+    _run(dedup_events_stream(feed), "update", f"{state}/events")
+    compact(spark, f"{state}/events", FEED_SCHEMA, dedup_events_stream)
 
 
 def distinct_events(spark: SparkSession, state: str) -> DataFrame:
     """The event log reduced to one row per event id: its earliest-received copy."""
-    log = _read_log(spark, f"{state}/events", FEED_SCHEMA)
-    first = F.min_by(F.struct(*FEED_COLUMNS), "received_at").alias("event")
-    return log.groupBy("event_id").agg(first).select("event.*")
+    return _read_log(spark, f"{state}/events", FEED_SCHEMA, dedup_events_stream)
 
 
 # Current ball versions
@@ -145,13 +167,14 @@ def ball_versions_stream(feed: DataFrame) -> DataFrame:
 
 
 def run_ball_versions(spark: SparkSession, location: str, state: str) -> None:
-    _run(ball_versions_stream(read_feed_stream(spark, feed_source(location))), "update", f"{state}/versions")
+    feed = read_feed_stream(stream_session(spark), feed_source(location))
+    _run(ball_versions_stream(feed), "update", f"{state}/versions")
+    compact(spark, f"{state}/versions", FEED_SCHEMA, ball_versions_stream)
 
 
 def current_versions(spark: SparkSession, state: str) -> DataFrame:
     """Current version of every ball seen in the feed, voids included."""
-    log = _read_log(spark, f"{state}/versions", FEED_SCHEMA)
-    return log.groupBy(*BALL_KEY).agg(_latest_version()).select("version.*")
+    return _read_log(spark, f"{state}/versions", FEED_SCHEMA, ball_versions_stream)
 
 
 def present_balls(spark: SparkSession, state: str) -> DataFrame:
@@ -185,15 +208,21 @@ def run_rate_windows_stream(feed: DataFrame) -> DataFrame:
     return _by_window(marked.filter(F.coalesce(_on_time(), F.lit(False))).dropDuplicates(["event_id", "event_time"]))
 
 
+def _each_window(windows: DataFrame) -> DataFrame:
+    """Closed windows once each, also those that a replayed batch wrote again."""
+    return windows.dropDuplicates(["match_id", "window_start"])
+
+
 def run_rate_windows(spark: SparkSession, location: str, state: str) -> DataFrame:
     """Run the window stream and return every window, those still open included.
 
     The stream emits a window for good once the watermark has passed it. The windows after that
     are worked out from the newest part of the feed as they stand now; a later run replaces them.
     """
-    _run(run_rate_windows_stream(read_feed_stream(spark, feed_source(location))), "append", f"{state}/rate_windows")
-    schema = "match_id bigint, window_start timestamp, balls bigint, runs bigint, wickets bigint"
-    closed = _read_log(spark, f"{state}/rate_windows", schema)
+    folder = f"{state}/rate_windows"
+    _run(run_rate_windows_stream(read_feed_stream(stream_session(spark), feed_source(location))), "append", folder)
+    compact(spark, folder, WINDOW_SCHEMA, _each_window)
+    closed = _read_log(spark, folder, WINDOW_SCHEMA, _each_window)
     feed = spark.read.schema(FEED_SCHEMA).parquet(f"{location.rstrip('/')}/{BALL_FEED}.parquet")
     newest = feed.agg(F.date_trunc("hour", F.max("event_time") - F.expr(f"INTERVAL {WATERMARK}")).alias("since"))
     since = newest.first()["since"]
@@ -254,14 +283,14 @@ def late_feed_events(feed: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_deliveries(deliveries: DataFrame, versions: DataFrame) -> DataFrame:
+def merge_into_deliveries(deliveries: DataFrame, current: DataFrame) -> DataFrame:
     """The ball table with the feed applied: fed balls replaced by their current version.
 
     Every stored row of a ball that the feed mentions is dropped (all copies), and the ball's
     current version is added unless it is a withdrawal. Other rows, repeats included, stay.
     """
-    kept = deliveries.join(versions.select(*BALL_KEY), list(BALL_KEY), "left_anti").select(*deliveries.columns)
-    replacements = versions.filter(F.col("change") != F.lit("void")).select(
+    kept = deliveries.join(current.select(*BALL_KEY), list(BALL_KEY), "left_anti").select(*deliveries.columns)
+    replacements = current.filter(F.col("change") != F.lit("void")).select(
         *[
             F.lit(None).cast("string").alias(c) if c in ("batting_team", "bowling_team", "fielder") else F.col(c)
             for c in deliveries.columns
@@ -270,6 +299,31 @@ def merge_into_deliveries(deliveries: DataFrame, versions: DataFrame) -> DataFra
     return kept.unionByName(replacements)
 
 
+def store_merged(deliveries: DataFrame, current: DataFrame, table: str) -> None:
+    """Bring the merged ball table ``table`` up to date with the feed's ``current`` versions.
+
+    Only parts whose matches have new events are written, unless the files of the ball table have
+    changed since the last time. The result is read with ``versions.current_rows``.
+    """
+    spark = deliveries.sparkSession
+    part = F.pmod(F.xxhash64("match_id"), F.lit(MERGE_PARTS)).cast("string")
+
+    def checksum(*columns: str) -> Column:
+        return F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))
+
+    files = deliveries.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    source = files.agg(checksum("file_path", "file_size", "file_modification_time")).first()[0]
+    fed = current.groupBy(part.alias("part")).agg(checksum(*current.columns).alias("events"))
+    every = spark.range(MERGE_PARTS).select(F.col("id").cast("string").alias("part"))
+    digests = every.join(fed, "part", "left").select("part", F.concat_ws(":", F.lit(str(source)), "events").alias("digest"))
+
+    def rows_of(changed: DataFrame) -> DataFrame:
+        balls, events = (rows.withColumn("part", part).join(changed, "part", "left_semi") for rows in (deliveries, current))
+        return merge_into_deliveries(balls, events)
+
+    versions.replace_parts(digests, rows_of, table)
+
+
 # The final results of the live reports in DuckDB SQL over the stored feed, as an independent
 # statement of what the streams must converge to.
 _CURRENT_SQL = """

@@ -2,14 +2,14 @@
 
 Jobs never write next to their inputs. Output goes under a *work folder*: the one a caller
 passes, or else a ``crease`` folder inside the shared checkpoint folder that the cluster names
-in ``spark.checkpoint.dir``, or, when none is set, inside the session's warehouse folder
-(``spark.sql.warehouse.dir``). Both are meant to be visible to every executor; a job never
-picks a machine-local temporary folder itself.
+in ``spark.checkpoint.dir``. A cluster without one is an error. A local session has only one
+machine, so there the warehouse folder will do. Nothing that an earlier run stored is deleted.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -23,8 +23,11 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def shared_root(spark: SparkSession) -> str | None:
-    """The checkpoint folder, else the warehouse folder of the session."""
-    return checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    """The checkpoint folder; in a local session without one, the warehouse folder."""
+    root = checkpoint_root(spark)
+    if root is None and spark.sparkContext.master.startswith("local"):
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
+    return root
 
 
 def work_folder(spark: SparkSession, name: str, base: str | None = None, key: str | None = None) -> str:
@@ -41,3 +44,8 @@ def work_folder(spark: SparkSession, name: str, base: str | None = None, key: st
             raise ValueError("no output folder: pass one, or set spark.checkpoint.dir to a shared folder")
         base = f"{root.rstrip('/')}/crease"
     return f"{base.rstrip('/')}/{name}"
+
+
+def new_folder(spark: SparkSession, name: str, base: str | None = None) -> str:
+    """A work folder that no other run uses."""
+    return work_folder(spark, f"{name}/{uuid.uuid4().hex}", base)

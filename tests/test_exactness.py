@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from crease import jobs
 from crease.functions import r2
 from crease.plans import bowling
-from crease.sources import delimited
-from crease.sources.tables import read_deliveries
+from crease.sources import delimited, versions
+from crease.sources.tables import read_deliveries, read_table
 
 
 def test_rates_are_exact_beyond_ten_thousand(spark):
@@ -32,10 +32,9 @@ def test_a_file_delivered_again_replaces_all_its_lines(spark, out_dir):
     schema = "file_name string, line_no long, line string"
     for line, accepted, rejected in (("7|Pune", 1, 0), ("7|Pune|x", 0, 1)):
         lines = spark.createDataFrame([("f/matches_1", 1, "id|venue"), ("f/matches_1", 2, line)], schema)
-        parsed = delimited.parsed_lines(delimited.classify_lines(lines, "/matches_"), {"id": "bigint", "venue": "string"})
-        delimited.store_parsed(parsed, f"{out_dir}/parsed")
-        assert delimited.read_accepted(spark, f"{out_dir}/parsed", parsed.schema, {"id": "bigint"}).count() == accepted
-        assert delimited.read_rejected(spark, f"{out_dir}/parsed", parsed.schema).count() == rejected
+        delimited.load_files(lines, "/matches_", {"id": "bigint", "venue": "string"}, f"{out_dir}/matches.parquet")
+        assert read_table(spark, out_dir, "matches").count() == accepted
+        assert versions.current_rows(spark, f"{out_dir}/matches.parquet").where("reason IS NOT NULL").count() == rejected
 
 
 def test_an_innings_loaded_twice_counts_once(spark, data_dir, out_dir):

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from crease import jobs
+from crease.sources import load_tables
 from crease.sources.delimited import parse_match_files, rejected_source_lines
-from crease.workspace import work_folder
 
 # Made-up export lines with the kinds of damage seen in real exports.
 LINES = [
@@ -52,9 +52,17 @@ def test_ingest_rerun_adds_no_file_twice(spark, data_dir, out_dir):
     location = str(data_dir / "sf0.001")
     first = jobs.ingest_delivery_files(spark, location, out=out_dir).count()
     second = jobs.ingest_delivery_files(spark, location, out=out_dir).count()
-    folder = work_folder(spark, "ingest", out_dir, key=location)
-    stored = spark.read.parquet(f"{folder}/parsed_files/deliveries")
-    assert first == second == stored.filter(F.col("outcome") == "accepted").count() > 0
-    # accepted lines keep no text or reason; quarantined ones always have a reason
-    assert stored.filter((F.col("outcome") == "accepted") & F.col("reason").isNotNull()).count() == 0
-    assert stored.filter((F.col("outcome") == "rejected") & F.col("reason").isNull()).count() == 0
+    jobs.ingest_match_files(spark, location, out=out_dir)
+    folder = jobs.loaded_tables(spark, location, out_dir)
+    matches, deliveries = load_tables(spark, folder)
+    assert first == second == deliveries.count() > 0 and matches.count() > 0
+    stored = spark.read.parquet(f"{folder}/deliveries.parquet")
+    # the second run found nothing new to parse; only quarantined lines keep their text
+    assert stored.select("version").distinct().count() == 1
+    assert stored.filter(F.col("reason").isNull() != F.col("line").isNull()).count() == 0
+
+
+def test_a_line_is_listed_once_and_files_without_a_header_are_rejected(spark):
+    rows = [("a/matches_1/deliveries_2.psv", 1, "id|season"), ("a/matches_1/deliveries_2.psv", 2, "1"), ("b/matches_3.psv", 2, "1|2030")]
+    found = rejected_source_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string")).collect()
+    assert sorted((r["file_name"], r["line_no"], r["reason"]) for r in found) == [(r[0], 2, "field count") for r in rows[1:]]
