@@ -21,7 +21,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain, islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -38,7 +38,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 WORDS_KEPT = 400_000
 WORDS_A_TEXT = 200
-LETTERS_AND_MARKS = re.compile("([a-zß-öø-ɏ]+)([,.;:!?]*)")
+MARKS_KEPT = 10_000
+LETTERS = re.compile("[a-zß-öø-ɏ]+")
+MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~"  # not those that contractions and special tokens are made of
 DICTIONARY_BYTES = 64 << 10
 DICTIONARY_TEXTS = 2_000
 SEGMENT_BYTES = 4 << 20
@@ -59,6 +61,7 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.words: dict[bytes, bytes] = {}
+        self.marks = {b"": b""}
         size = self.tokenizer.get_vocab_size()
         self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
 
@@ -67,34 +70,49 @@ class WordEncoder:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in encodings]
 
-    def packed_letters(self, words: list[str]) -> dict[str, bytes]:
+    def packed_letters(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
         """The same for words of Latin letters only, a few hundred to a text, cut where a word ends."""
-        result = {}
-        for start in range(0, len(words), WORDS_A_TEXT * 50):
-            lines = [words[i : i + WORDS_A_TEXT] for i in range(start, min(len(words), start + WORDS_A_TEXT * 50), WORDS_A_TEXT)]
-            for line, ids in zip(lines, self.packed([" ".join(line) for line in lines]), strict=True):
+        for batch in batched(batched(words, WORDS_A_TEXT), 50):
+            for line, ids in zip(batch, self.packed([" ".join(line) for line in batch]), strict=True):
                 ends = (np.flatnonzero(self.ends_word[np.frombuffer(ids, "<u4")]) + 1) * 4
                 cuts = [0, *ends.tolist()]
-                result.update((w, ids[a:b]) for w, a, b in zip(line, cuts[:-1], cuts[1:], strict=True))
-        return result
+                yield from zip(line, (ids[a:b] for a, b in pairwise(cuts)), strict=True)
 
     def learn(self, words: list[bytes]) -> None:
-        """Encode words that are not in the table. Letters and the marks behind them are separate tokens."""
-        lowered = [w.decode().lower() for w in words]
-        parts = [LETTERS_AND_MARKS.fullmatch(w) for w in lowered]
-        letters = self.packed_letters(list({m[1] for m in parts if m}))
-        marks = list({m[2] for m in parts if m})
-        of_marks = dict(zip(marks, self.packed(marks), strict=True))
-        self.words.update((w, letters[m[1]] + of_marks[m[2]]) for w, m in zip(words, parts, strict=True) if m)
-        others = [w for w, m in zip(words, parts, strict=True) if not m]
-        self.words.update(zip(others, self.packed([w.decode() for w in others]), strict=True))
+        """Encode words that are not in the table.
+
+        Marks behind a letter or digit are tokens of their own, so a word without them is encoded once
+        for all the marks that may follow it.
+        """
+        stems = [w.rstrip(MARKS) for w in words]
+        new = [s.decode() for s in set(stems).difference(self.words, [b""])]
+        letters, others = [s for s in new if LETTERS.fullmatch(s.lower())], [s for s in new if not LETTERS.fullmatch(s.lower())]
+        self.words.update((s.encode(), ids) for s, ids in chain(self.packed_letters(letters), zip(others, self.packed(others), strict=True)))
+        whole = []
+        for word, stem in zip(words, stems, strict=True):
+            if stem[-1:].isalnum() or LETTERS.fullmatch(stem.decode().lower()):
+                self.words[word] = self.words[stem] + self.ids_of_marks(word[len(stem) :])
+            elif word != stem:
+                whole.append(word)
+        self.words.update(zip(whole, self.packed([w.decode() for w in whole]), strict=True))
+
+    def ids_of_marks(self, marks: bytes) -> bytes:
+        """Packed ids of a run of marks."""
+        if marks not in self.marks:
+            if len(self.marks) > MARKS_KEPT:
+                self.marks = {b"": b""}
+            self.marks[marks] = self.packed([marks.decode()])[0]
+        return self.marks[marks]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids of each text, with the end id; a null text is an empty one."""
         if len(self.words) > WORDS_KEPT:
-            self.words.clear()
-        # bytes.split cuts at ASCII white space only; the tokenizer deals with any other kind.
-        cut = [(t or "").encode("utf-8", "replace").split() for t in texts]
+            # The words learned first are the most common ones.
+            self.words = dict(islice(self.words.items(), WORDS_KEPT // 4))
+        # bytes.split cuts at ASCII white space only; the tokenizer deals with any other kind. It lowers
+        # letters itself, except in the names of special tokens, which start with "<|".
+        raw = [(t or "").encode("utf-8", "replace") for t in texts]
+        cut = [(r if b"<|" in r else r.lower()).split() for r in raw]
         self.learn(list(set(chain.from_iterable(cut)).difference(self.words)))
         end = np.array([END_ID], "<u4").tobytes()
         return [b"".join(map(self.words.__getitem__, words)) + end for words in cut]
