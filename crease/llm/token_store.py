@@ -36,7 +36,7 @@ from crease.workspace import work_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
-WORDS_KEPT = 400_000
+WORDS_KEPT = 800_000
 WORDS_A_TEXT = 200
 MARKS_KEPT = 10_000
 LETTERS = re.compile("[a-zß-öø-ɏ]+")
@@ -85,14 +85,18 @@ class WordEncoder:
         for all the marks that may follow it.
         """
         stems = [w.rstrip(MARKS) for w in words]
-        new = [s.decode() for s in set(stems).difference(self.words, [b""])]
-        letters, others = [s for s in new if LETTERS.fullmatch(s.lower())], [s for s in new if not LETTERS.fullmatch(s.lower())]
+        letters, others = [], []
+        for stem in set(stems).difference(self.words, [b""]):
+            text = stem.decode()
+            (letters if stem.isalpha() or LETTERS.fullmatch(text.lower()) else others).append(text)
         self.words.update((s.encode(), ids) for s, ids in chain(self.packed_letters(letters), zip(others, self.packed(others), strict=True)))
         whole = []
         for word, stem in zip(words, stems, strict=True):
+            if len(word) == len(stem):
+                continue
             if stem[-1:].isalnum() or LETTERS.fullmatch(stem.decode().lower()):
                 self.words[word] = self.words[stem] + self.ids_of_marks(word[len(stem) :])
-            elif word != stem:
+            else:
                 whole.append(word)
         self.words.update(zip(whole, self.packed([w.decode() for w in whole]), strict=True))
 
