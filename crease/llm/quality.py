@@ -171,7 +171,8 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     def statistics(texts: pd.Series) -> pd.Series:
         return pd.Series([text_statistics(t)[1] for t in texts], dtype=object)
 
-    sample = documents.join(F.broadcast(chosen), documents[id_column] == chosen["key"]).select(statistics(text).alias("x"), "label").toPandas()
+    texts = documents.select(F.col(id_column).alias("key"), F.col(text).alias("text"))
+    sample = texts.join(F.broadcast(chosen), "key").select(statistics("text").alias("x"), "label").toPandas()
     rows = np.array(sample["x"].tolist(), np.float64).reshape(len(sample), len(STATISTICS))
     return fit_trees(rows, sample["label"].to_numpy(np.float64), list(STATISTICS.values()))
 
