@@ -6,8 +6,10 @@ share a hash. Around every such hit the two texts are laid side by side, and the
 some stretch of 15 words agrees in at least 12. The masks are chosen so that every stretch with
 up to three replaced words keeps one span untouched: no such stretch is missed.
 
-The search is one pass over the documents: their words are hashed, joined to the benchmark's
-hashes and checked in the same stage, so only true overlaps leave it.
+The search is one pass over the documents. The hashes at each of their words are first held
+against a bit table of the benchmark's hashes, whose size is bounded. Where one passes, the words
+around it are cut out, and these few words alone are joined to the benchmark's passages: in the same
+stage if the benchmark is small enough to be broadcast, else by a shuffle.
 """
 
 from __future__ import annotations
@@ -24,6 +26,10 @@ MASKS = ((0, 1, 5, 7, 8), (0, 1, 3, 6, 7))
 SPAN = 9
 # A benchmark with more hashes than this (about 400,000 words) is joined by a shuffle instead of a broadcast.
 MAX_BROADCAST_HASHES = 800_000
+# Cells of 64 bits in the table that sorts out most hashes before the join.
+CELLS = 1 << 22
+# The most words that a passage has before and from the position of its hash.
+WORDS_BEFORE, WORDS_FROM = 7, STRETCH_WORDS
 
 NOT_A_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -65,12 +71,19 @@ def _passages(benchmark: DataFrame, item: str, text: str) -> DataFrame:
     )
 
 
+def _cell(seed: Column) -> tuple[Column, Column]:
+    """The cell of ``seed`` in the bit table, and the two bits (or one) that stand for it there."""
+    one = F.lit(1).cast("long")
+    bits = [F.call_function("shiftleft", one, F.shiftright(seed, at).bitwiseAND(63).cast("int")) for at in (0, 6)]
+    return F.shiftright(seed, 12).bitwiseAND(CELLS - 1), bits[0].bitwiseOR(bits[1])
+
+
 def _best_stretch() -> Column:
     """The largest share of equal words in any stretch of the aligned texts around a hit."""
     length = F.least(F.size("expected"), F.lit(STRETCH_WORDS))
     equal = F.transform(
         "expected",
-        lambda word, j: F.coalesce((word == F.get("beside", j - F.col("skipped"))).cast("int"), F.lit(0)),
+        lambda word, j: F.coalesce((word == F.get("near", j + F.col("place") - F.col("lead"))).cast("int"), F.lit(0)),
     )
     sums = F.transform(
         F.sequence(F.lit(1), F.size("expected") - length + 1),
@@ -102,12 +115,15 @@ def find_overlaps(
     words = documents.select(*[c.alias(n) for n, c in zip(names, keys.values(), strict=True)], word_hashes(text).alias("words"))
     # The outer explode keeps the optimizer from testing, and so computing, the word list twice.
     placed = words.withColumn("i", F.explode_outer(F.sequence(F.lit(0), F.greatest(F.size("words") - SPAN + 1, F.lit(0)))))
-    hits = placed.withColumn("seed", F.explode(_seeds(F.col("words"), F.col("i")))).join(passages, "seed")
-    # Only the words beside the item's leave this stage. Exploding them as a one-element array is what
-    # keeps the optimizer from putting it off, which would copy the whole word list for every hit.
-    start = F.greatest(F.col("i") - F.col("lead"), F.lit(0))
-    beside = F.explode_outer(F.array(F.slice("words", start + 1, F.size("expected")))).alias("beside")
-    hits = hits.select(*names, "item", "expected", (start - F.col("i") + F.col("lead")).alias("skipped"), beside)
+    seeds = placed.withColumn("seed", F.explode(_seeds(F.col("words"), F.col("i"))))
+    cell, bits = _cell(F.col("seed"))
+    table = passages.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("held"))
+    likely = seeds.join(F.broadcast(table), cell == F.col("cell")).where(F.col("held").bitwiseAND(bits) == bits)
+    # Only the words around a hash go on. Exploding them as a one-element array is what keeps the
+    # optimizer from putting it off, which would send the whole word list along with every hash.
+    start = F.greatest(F.col("i") - WORDS_BEFORE, F.lit(0))
+    near = F.explode_outer(F.array(F.slice("words", start + 1, F.lit(WORDS_BEFORE + WORDS_FROM)))).alias("near")
+    hits = likely.select(*names, "seed", (F.col("i") - start).alias("place"), near).join(passages, "seed")
     return (
         hits.groupBy(*names, "item")
         .agg(F.max(_best_stretch()).alias("overlap"))

@@ -9,6 +9,7 @@ import base64
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -77,6 +78,24 @@ def test_passages_are_found_with_up_to_three_words_replaced(spark, odd, empty):
     assert decontamination.without_overlaps(empty, bench).count() == 0
 
 
+def test_large_benchmarks_are_joined_to_the_words_around_a_hash_alone(spark, capsys):
+    words = [f"w{i}" for i in range(3_000)]
+    frame = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[::-1]))], "doc_id long, text string")
+    places = (0, 1, 1_500, 2_960)
+    bench = spark.createDataFrame([(n, " ".join(words[n : n + 40])) for n in places], "item_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = decontamination.find_overlaps(frame, bench, {"doc_id": frame["doc_id"]}, max_broadcast=0)
+        assert {(r.doc_id, r.item_id): r.overlap for r in found.collect()} == {(1, n): 1.0 for n in places}
+        found.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    of_documents = [columns for columns in shuffled if "key_0#" in columns]
+    assert len(of_documents) >= 2 and not any("words#" in columns for columns in of_documents)
+
+
 def test_fingerprint_groups_equal_all_pairs(spark, odd, empty):
     rng = random.Random(1)
     values = {0}
