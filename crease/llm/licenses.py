@@ -50,6 +50,7 @@ TEMPLATES = (
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("proprietary", "all rights reserved"),
     ("proprietary", "all rights reserved no part of this work may be reproduced without written permission"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
 )

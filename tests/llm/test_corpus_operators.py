@@ -189,12 +189,13 @@ def test_stored_tokens_are_those_of_the_library(spark, odd, out_dir):
 
 
 def test_license_phrases_and_notices(spark, odd, empty):
-    texts = [(1, "Under the MIT License under the-mit license"), (2, "This work is licensed under the GNU General Public License, version 3."), (3, "a license"), (4, "(Apache) License; VERSION 2.0")]
+    texts = [(1, "Under the MIT License under the-mit license"), (2, "This work is licensed under the GNU General Public License, version 3."), (3, "a license"), (4, "(Apache) License; VERSION 2.0"), (5, "Some text.\nAll rights reserved.")]
     rows = {r.doc_id: tuple(r)[1:] for r in licenses.scan_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
     assert rows[1] == (8, 2, 0, 4, "mit", "mit", 1.0)
     assert rows[2] == (12, 0, None, None, "", "gpl-3", 1.0)
     assert rows[3] == (2, 0, None, None, "", "", 0.0)
     assert rows[4] == (5, 1, 0, 0, "apache-2", "apache-2", 1.0)
+    assert rows[5] == (5, 0, None, None, "", "proprietary", 1.0)
     assert licenses.scan_licenses(odd).count() == len(ODD) and licenses.scan_licenses(empty).count() == 0
 
 
