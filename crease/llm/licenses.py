@@ -10,7 +10,10 @@ every template:
 - such a block is reduced to its template words in that order. It is dropped if they are too few
   (length filter) or too few of them can still agree, given where both have the shared word
   (positional filter);
-- what remains is compared in full. Of several templates that fit a block, the best ones count.
+- what remains is compared in full.
+
+Notices share most of their words, so a template also asks for what names its license, such as
+``mit license`` or a version number. Every template that fits a block counts.
 
 All of it is DataFrame operations.
 """
@@ -34,25 +37,49 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Usual one-line notices, in lower case and without punctuation.
+# What may stand between the name of a license and its version.
+VERSION = "(?: [a-z]+){0,9} v?"
+NO_VERSION = f"(?!{VERSION}[0-9])"
+GPL, LGPL, AGPL = (rf"\bgnu {kind}general public license\b" for kind in ("", "lesser ", "affero "))
+MIT, BSD = (rf"\b{name}(?: [a-z0-9]+){{0,2}} licen[sc]e\b|\bunder(?: [a-z]+){{0,4}} {name}\b" for name in ("mit", "bsd"))
+
+# Usual one-line notices, in lower case and without punctuation, and a pattern for what names the license.
 TEMPLATES = (
-    ("agpl-3", "licensed under the gnu affero general public license version 3"),
-    ("apache-2", "licensed under the apache license version 2 0"),
-    ("bsd", "use of this source code is governed by a bsd style license"),
-    ("bsd", "released under the bsd license"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"),
-    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
-    ("gpl-2", "this work is licensed under the gnu general public license version 2"),
-    ("gpl-3", "this work is licensed under the gnu general public license version 3"),
-    ("lgpl-3", "licensed under the gnu lesser general public license version 3"),
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("proprietary", "all rights reserved"),
-    ("proprietary", "all rights reserved no part of this work may be reproduced without written permission"),
-    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("agpl", "licensed under the gnu affero general public license", AGPL + NO_VERSION),
+    ("agpl-3", "licensed under the gnu affero general public license version 3", rf"{AGPL}{VERSION}3\b"),
+    ("apache-2", "licensed under the apache license version 2 0", rf"\bapache{VERSION}2\b"),
+    ("bsd", "use of this source code is governed by a bsd style license", BSD),
+    ("bsd", "released under the bsd license", BSD),
+    ("cc-by", "licensed under cc by 4 0", r"\bcc by\b(?! (?:nc|sa|nd)\b)"),
+    (
+        "cc-by",
+        "this work is licensed under a creative commons attribution 4 0 international license",
+        r"\battribution\b(?! (?:non ?commercial|share ?alike|no ?deriv))",
+    ),
+    ("cc-by-nc", "licensed under cc by nc 4 0", r"\bcc by nc\b"),
+    (
+        "cc-by-nc",
+        "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+        r"\battribution non ?commercial\b",
+    ),
+    ("cc-by-sa", "licensed under cc by sa 4 0", r"\bcc by (?:nc )?sa\b"),
+    (
+        "cc-by-sa",
+        "this work is licensed under a creative commons attribution sharealike 4 0 international license",
+        r"\battribution (?:non ?commercial )?share ?alike\b",
+    ),
+    ("gpl", "this work is licensed under the gnu general public license", GPL + NO_VERSION),
+    ("gpl-2", "this work is licensed under the gnu general public license version 2", rf"{GPL}{VERSION}2\b"),
+    ("gpl-3", "this work is licensed under the gnu general public license version 3", rf"{GPL}{VERSION}3\b"),
+    ("lgpl", "licensed under the gnu lesser general public license", LGPL + NO_VERSION),
+    ("lgpl-2", "licensed under the gnu lesser general public license version 2 1", rf"{LGPL}{VERSION}2\b"),
+    ("lgpl-3", "licensed under the gnu lesser general public license version 3", rf"{LGPL}{VERSION}3\b"),
+    ("mit", "released under the mit license", MIT),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", r"\bhereby granted\b"),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", rf"\bmozilla public license{VERSION}2\b"),
+    ("proprietary", "all rights reserved", r"\ball rights reserved\b"),
+    ("proprietary", "all rights reserved no part of this work may be reproduced without written permission", r"\brights reserved\b|\bno part of\b"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", r"\bunencumbered\b|\binto the public domain\b"),
 )
 
 
@@ -101,24 +128,24 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.greatest(F.size(pieces), F.lit(0)) - ends, F.lit(0)).cast("long")
 
 
-def match_templates(documents: DataFrame, templates: tuple[tuple[str, str], ...], keys: dict[str, Column], text: str = "text") -> DataFrame:
-    """``keys``, ``block``, ``label`` and ``containment`` for every line and the templates that fit it best.
+def match_templates(documents: DataFrame, templates: tuple[tuple[str, str, str], ...], keys: dict[str, Column], text: str = "text") -> DataFrame:
+    """``keys``, ``block``, ``label`` and ``containment`` for every line and the labels of the templates that fit it.
 
     The words and templates brought to the driver and broadcast are those of ``templates``, never
     the documents'.
     """
-    sets = [(label, sorted(set(notice.split()))) for label, notice in templates]
-    vocabulary = sorted({w for _, own in sets for w in own})
+    sets = [(label, sorted(set(notice.split())), naming) for label, notice, naming in templates]
+    vocabulary = sorted({w for _, own, _ in sets for w in own})
     # Outer explodes: the optimizer would test an inner one's array first, and so compute it twice.
     every = documents.select(F.explode_outer(F.split(F.lower(text), SEPARATORS)).alias("word"))
     counts = {r["word"]: r["count"] for r in every.where(F.col("word").isin(vocabulary)).groupBy("word").count().collect()}
     ordered = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
     rows = []
-    for label, own in sets:
+    for label, own, naming in sets:
         own = sorted(own, key=ordered.index)
         least = math.ceil(LEAST_CONTAINED * len(own))
-        rows += [(w, label, own, least, i) for i, w in enumerate(own[: len(own) - least + 1])]
-    prefixes = documents.sparkSession.createDataFrame(rows, "word string, label string, template array<string>, least int, rank int")
+        rows += [(w, label, own, least, i, naming) for i, w in enumerate(own[: len(own) - least + 1])]
+    prefixes = documents.sparkSession.createDataFrame(rows, "word string, label string, template array<string>, least int, rank int, naming string")
     lines = documents.select(*[c.alias(k) for k, c in keys.items()], F.posexplode_outer(F.split(text, "\n")).alias("block", "line"))
     shared = lines.select("*", F.explode_outer(F.split(F.lower("line"), SEPARATORS)).alias("word")).join(F.broadcast(prefixes), "word")
     reduced = shared.withColumn("words", F.array_intersect(F.array(*map(F.lit, ordered)), words(F.col("line")))).where(F.size("words") >= F.col("least"))
@@ -126,11 +153,10 @@ def match_templates(documents: DataFrame, templates: tuple[tuple[str, str], ...]
     before = F.least(place, F.col("rank"))
     enough = before + F.least(F.size("words") - place, F.size("template") - F.col("rank")) >= F.col("least")
     matched = reduced.where(enough).withColumn("containment", F.size(F.array_intersect("template", "words")) / F.size("template"))
-    matched = matched.where(F.col("containment") >= LEAST_CONTAINED)
+    named = F.rlike(F.array_join(words(F.col("line")), " "), F.col("naming"))
+    matched = matched.where(F.col("containment") >= LEAST_CONTAINED).where(named)
     # A line meets each template at most once per prefix word, so these groups are small.
-    best = matched.groupBy(*keys, "block").agg(F.max("containment").alias("containment"), F.collect_set(F.struct("containment", "label")).alias("all"))
-    fitting = F.filter("all", lambda m: m["containment"] == F.col("containment"))
-    return best.select(*keys, "block", F.explode(fitting["label"]).alias("label"), "containment")
+    return matched.groupBy(*keys, "block", "label").agg(F.max("containment").alias("containment"))
 
 
 def scan_licenses(
@@ -138,7 +164,7 @@ def scan_licenses(
     id_column: str = "doc_id",
     text: str = "text",
     phrases: dict[str, str] = PHRASES,
-    templates: tuple[tuple[str, str], ...] = TEMPLATES,
+    templates: tuple[tuple[str, str, str], ...] = TEMPLATES,
 ) -> DataFrame:
     """Per row: its words, the places of exact phrases, and the labels found by phrase or template.
 

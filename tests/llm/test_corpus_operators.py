@@ -199,6 +199,19 @@ def test_license_phrases_and_notices(spark, odd, empty):
     assert licenses.scan_licenses(odd).count() == len(ODD) and licenses.scan_licenses(empty).count() == 0
 
 
+def test_every_notice_of_a_line_counts_if_it_names_its_license(spark):
+    texts = {
+        "Released under the MIT License. This work is licensed under the GNU General Public License v3.": "gpl-3,mit",
+        "Released under the Apache License.": "",
+        "This work is licensed under the GNU General Public License.": "gpl",
+        "This program is licensed under the GNU Affero General Public License, version 3.": "agpl-3",
+        "Licensed under CC BY-SA 4.0": "cc-by-sa",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+    }
+    rows = licenses.scan_licenses(spark.createDataFrame([(t,) for t in texts], "doc_id string").selectExpr("doc_id", "doc_id AS text")).collect()
+    assert {r.doc_id: r.labels for r in rows} == texts
+
+
 def test_misspelled_terms_are_found_and_quotation_counts_less(odd):
     root = toxicity.build_trie({"moron": 5.0, "idiot": 4.0})
     assert toxicity.closest_weight(root, "moron") == 5.0
