@@ -33,7 +33,14 @@ PHONE = (
     r"\+[0-9]{1,3}[ .\-]?\(?[0-9]{2,4}\)?(?:[ .\-]?[0-9]{2,4}){2,3}(?![0-9])"
     r"|(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .\-])[0-9]{3}[ .\-][0-9]{4}(?![0-9])"
 )
-PERSONAL = "|".join((EMAIL, CREDENTIAL, IPV4, DATE, CARD, PHONE))
+# Usual ways to write a card number. They are tried at every number, as others may stand before or behind it.
+CARD_FORMS = (
+    r"[0-9]{13,19}",
+    r"(?:[0-9]{4}[ \-]){3}[0-9]{4}",
+    r"[0-9]{4}[ \-][0-9]{6}[ \-][0-9]{4,5}",
+    r"(?:[0-9]{4}[ \-]){4}[0-9]{3}",
+)
+BEFORE_CARDS = "|".join((EMAIL, CREDENTIAL, IPV4, DATE))
 
 # Days are permuted within spans of 135 * 487 days (180 years) that start in 1901.
 DAY_FACTORS = (135, 487)
@@ -170,6 +177,19 @@ def pseudonym(value: Column, key: str, reveal: bool = False) -> Column:
     )
 
 
+def _personal(text: Column) -> Column:
+    """The pattern of personal data in ``text``, in which valid card numbers stand as they are written there."""
+    written = [F.regexp_extract_all(text, F.lit(rf"(?<![0-9+])(?=({form})(?![0-9]))"), F.lit(1)) for form in CARD_FORMS]
+    shaped = F.array_distinct(F.concat(*written, F.regexp_extract_all(text, F.lit(CARD), F.lit(0))))
+    valid = F.filter(shaped, lambda c: F.call_function("luhn_check", F.regexp_replace(c, "[^0-9]", "")))
+
+    def with_cards(cards: Column) -> Column:
+        pattern = F.concat(F.lit(rf"{BEFORE_CARDS}|(?<![0-9+])(?=[0-9])(?:"), F.array_join(cards, "|"), F.lit(rf")(?![0-9])|{PHONE}"))
+        return F.when(F.size(cards) > 0, pattern)
+
+    return F.coalesce(F.when(text.rlike(CARD), let(valid, with_cards)), F.lit(f"{BEFORE_CARDS}|{PHONE}"))
+
+
 def pseudonymize(
     documents: DataFrame, key: str, text: str = "text", count: str | None = None, reveal: bool = False
 ) -> DataFrame:
@@ -180,8 +200,12 @@ def pseudonymize(
     empty table stays empty; repeated rows are treated alike.
     """
     suspect = F.when(F.col(text).rlike("[0-9@]"), F.col(text))
-    work = {"found": F.regexp_extract_all(suspect, F.lit(PERSONAL), F.lit(0)), "gaps": F.split(suspect, PERSONAL, -1)}
-    names = {k: free_name(documents, k) for k in work}
+    names = {k: free_name(documents, k) for k in ("parts", "found", "gaps")}
+
+    def cut(pattern: Column) -> Column:
+        return F.struct(F.regexp_extract_all(suspect, pattern, F.lit(0)).alias("found"), F.split(suspect, pattern, -1).alias("gaps"))
+
+    parts = F.when(suspect.isNotNull(), let(_personal(suspect), cut))
     found, gaps = F.col(names["found"]), F.col(names["gaps"])
     replaced = F.array_join(
         F.zip_with(gaps, found, lambda gap, value: F.concat(gap, F.coalesce(pseudonym(value, key, reveal), F.lit("")))), ""
@@ -189,7 +213,9 @@ def pseudonymize(
     columns = {text: F.when(F.size(found) > 0, replaced).otherwise(F.col(text))}
     if count:
         columns[count] = F.greatest(F.size(found), F.lit(0)).cast("long")
-    return documents.withColumns({names[k]: c for k, c in work.items()}).withColumns(columns).drop(*names.values())
+    split = documents.withColumn(names["parts"], parts)
+    split = split.withColumns({names[k]: F.col(names["parts"])[k] for k in ("found", "gaps")})
+    return split.withColumns(columns).drop(*names.values())
 
 
 def pseudonym_key(spark: SparkSession) -> str:

@@ -58,6 +58,16 @@ def test_pseudonyms_keep_format_and_links_and_can_be_revealed(spark, odd, empty)
     assert pseudonyms.pseudonymize(empty, "key").columns == empty.columns
 
 
+def test_numbers_beside_cards_and_phones_do_not_hide_them(spark):
+    card, phone = "4337166598464399", "555-123-4567"  # made up for the test
+    texts = [f"{card} 123", f"{card} 12/27", f"2020 {card}", f"{phone} 2020", f"{card} {phone}"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    hidden = pseudonyms.pseudonymize(frame, "key", count="n")
+    rows = hidden.orderBy("doc_id").collect()
+    assert not any(card in r.text or phone in r.text for r in rows) and [r.n for r in rows] == [1, 1, 1, 1, 2]
+    assert [r.text for r in pseudonyms.pseudonymize(hidden, "key", reveal=True).orderBy("doc_id").collect()] == texts
+
+
 def test_passages_are_found_with_up_to_three_words_replaced(spark, odd, empty):
     rng = random.Random(5)
     item = [f"w{i}" for i in range(15)]
