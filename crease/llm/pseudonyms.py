@@ -27,7 +27,7 @@ FEISTEL_ROUNDS = 8
 EMAIL = r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]{1,64}@[A-Za-z0-9\-]{1,63}(?:\.[A-Za-z0-9\-]{1,63}){1,8}"
 CREDENTIAL = r"\b(?i:password|passwd|secret|token|api_key)\s{0,3}[=:]\s{0,3}[\x22']?[A-Za-z0-9+/_\-]{8,256}"
 IPV4 = r"(?<![0-9.])[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}(?!\.?[0-9])"
-DATE = r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9])"
+DATE = r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})(?![0-9])"
 CARD = r"(?<![0-9+])[0-9](?:[ \-]?[0-9]){12,18}(?![0-9])"
 PHONE = (
     r"\+[0-9]{1,3}[ .\-]?\(?[0-9]{2,4}\)?(?:[ .\-]?[0-9]{2,4}){2,3}(?![0-9])"
@@ -45,7 +45,13 @@ BEFORE_CARDS = "|".join((EMAIL, CREDENTIAL, IPV4, DATE))
 # Days are permuted within spans of 135 * 487 days (180 years) that start in 1901.
 DAY_FACTORS = (135, 487)
 FIRST_DAY = "1901-01-01"
-DATE_FORMATS = (("____-__-__", "yyyy-MM-dd"), ("__.__.____", "dd.MM.yyyy"), ("__/__/____", "MM/dd/yyyy"))
+# The first format that gives back a date as it is written is its own: month first, where both can be meant.
+DATE_FORMATS = (
+    *("yyyy-MM-dd", "dd.MM.yyyy", "d.M.yyyy", "dd.M.yyyy", "d.MM.yyyy"),
+    *("MM/dd/yyyy", "dd/MM/yyyy", "M/d/yyyy", "d/M/yyyy", "MM/d/yyyy", "M/dd/yyyy"),
+)
+# At least a fifth of all days can be written in each format, so that this many steps always reach one.
+MOST_STEPS = 200
 
 
 def _whole(value) -> Column:
@@ -146,13 +152,30 @@ def _moved(date: Column, key: str, reveal: bool) -> Column:
     return let(new, lambda n: F.date_add(start, F.get(n, 0) * DAY_FACTORS[1] + F.get(n, 1)))
 
 
+def _written(date: Column, pattern: Column) -> Column:
+    return F.call_function("date_format", date, pattern)
+
+
+def _date_format(value: Column) -> Column:
+    """The format of a written date; null if it is no real date."""
+    formats = F.array(*map(F.lit, DATE_FORMATS))
+    return F.get(F.filter(formats, lambda p: _written(F.try_to_timestamp(value, p), p) == value), 0)
+
+
 def _new_date(value: Column, key: str, reveal: bool) -> Column:
-    result = value
-    for shape, pattern in DATE_FORMATS:
-        date = F.try_to_timestamp(value, F.lit(pattern)).cast("date")
-        written = F.date_format(_moved(date, key, reveal), pattern)
-        result = F.when(value.like(shape) & date.isNotNull(), written).otherwise(result)
-    return result
+    """Days are moved until one is reached that reads in the same format, so that it can be moved back."""
+
+    def moved(pattern: Column) -> Column:
+        def step(state: Column, _: Column) -> Column:
+            def reached(day: Column) -> Column:
+                return F.struct(day.alias("day"), F.coalesce(_date_format(_written(day, pattern)) == pattern, F.lit(False)).alias("done"))
+
+            return F.when(state["done"], state).otherwise(let(_moved(state["day"], key, reveal), reached))
+
+        first = F.struct(F.try_to_timestamp(value, pattern).cast("date").alias("day"), F.lit(False).alias("done"))
+        return _written(F.aggregate(F.sequence(F.lit(1), F.lit(MOST_STEPS)), first, step)["day"], pattern)
+
+    return F.coalesce(let(_date_format(value), lambda pattern: F.when(pattern.isNotNull(), moved(pattern))), value)
 
 
 def pseudonym(value: Column, key: str, reveal: bool = False) -> Column:

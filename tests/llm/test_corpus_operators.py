@@ -68,6 +68,15 @@ def test_numbers_beside_cards_and_phones_do_not_hide_them(spark):
     assert [r.text for r in pseudonyms.pseudonymize(hidden, "key", reveal=True).orderBy("doc_id").collect()] == texts
 
 
+def test_dates_are_hidden_with_the_day_first_and_with_single_digits(spark):
+    texts = ["25/12/2020", "12/25/2020", "3.4.2021", "1/2/2020", "25/1/2020", "3.04.2021", "31.12.1999", "2001-02-28", "31/31/2020"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    hidden = pseudonyms.pseudonymize(frame, "key")
+    new = [r.text for r in hidden.orderBy("doc_id").collect()]
+    assert [a != b for a, b in zip(new, texts, strict=True)] == [True] * 8 + [False]
+    assert [r.text for r in pseudonyms.pseudonymize(hidden, "key", reveal=True).orderBy("doc_id").collect()] == texts
+
+
 def test_passages_are_found_with_up_to_three_words_replaced(spark, odd, empty):
     rng = random.Random(5)
     item = [f"w{i}" for i in range(15)]
