@@ -133,17 +133,18 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     ``capture_id``, ``record_type``, ``target_uri``, ``refers_to``, and the nested ``response``,
     ``request`` and ``metadata``; the last two are null where no such record was written. Records
-    that were archived twice under one identifier give one capture. The payload itself stays in
-    the archive: ``response`` has its digest and its length, which for a revisit are those of the
-    payload it refers to.
+    that were archived twice under one identifier give one capture. ``response`` has the payload
+    as it was read, with its length and digest worked out from it; all three are null for a revisit,
+    whose payload is that of the response it refers to.
     """
-    length = F.coalesce(F.col("http_headers")["content-length"].cast("long"), F.octet_length("payload").cast("long"))
+    payload = F.when(F.col("type") == "response", F.col("payload"))
     main = F.struct(
         "type",
         "target_uri",
         "refers_to",
-        F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
-        length.alias("payload_bytes"),
+        payload_digest(payload).alias("payload_digest"),
+        F.octet_length(payload).cast("long").alias("payload_bytes"),
+        payload.alias("payload"),
         "http_headers",
     )
     of_response = F.col("type").isin("response", "revisit")
@@ -162,13 +163,15 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Archive every page in a new folder, read the archive back and list its captures by page.
 
-    ``refers_to`` is the page whose response a revisit refers to.
+    ``refers_to`` is the page whose response a revisit refers to, and takes its length and digest from.
     """
     folder = work_folder(spark, f"warc/{uuid.uuid4().hex}", out)
     write_captures(read_table(spark, location, "pages"), folder)
     page = F.col("metadata.fields")["page-id"].cast("long").alias("page_id")
     read = ["capture_id", "record_type", "refers_to", page, "response.payload_bytes", "response.payload_digest"]
     captures = stored(assemble_captures(read_records(spark, folder)).select(*read))
-    responses = captures.where("record_type = 'response'").select(F.col("capture_id").alias("of"), F.col("page_id").alias("original"))
+    original = [F.col("page_id").alias("original"), F.col("payload_bytes").alias("bytes"), F.col("payload_digest").alias("digest")]
+    responses = captures.where("record_type = 'response'").select(F.col("capture_id").alias("of"), *original)
     joined = captures.join(responses, captures["refers_to"] == responses["of"], "left")
-    return joined.select("page_id", "payload_bytes", "payload_digest", "record_type", F.col("original").alias("refers_to"))
+    payload = [F.coalesce("payload_bytes", "bytes").alias("payload_bytes"), F.coalesce("payload_digest", "digest").alias("payload_digest")]
+    return joined.select("page_id", *payload, "record_type", F.col("original").alias("refers_to"))

@@ -180,6 +180,14 @@ def test_archives_give_back_every_page(spark, out_dir):
         assert rows[page] == (len(payload), digest, "response" if first == page else "revisit", None if first == page else first)
 
 
+def test_captures_hold_the_payload_that_was_read(spark):
+    # Made up for the test: the headers tell of a longer payload than the archive still has.
+    record = ("response", "<a>", None, None, "u", None, "sha1:WHOLE", {"content-length": "9"}, {}, b"<p>cut")
+    response = warc.assemble_captures(spark.createDataFrame([record], warc.RECORD_SCHEMA)).first().response
+    digest = base64.b32encode(hashlib.sha1(b"<p>cut").digest()).decode()
+    assert (bytes(response.payload), response.payload_bytes, response.payload_digest) == (b"<p>cut", 6, digest)
+
+
 def test_quality_score_never_rises_with_symbols():
     assert quality.text_statistics("a b c a b c\n\n#x\n#x")[0] == [8, 10, 2, 1, 6]
     assert quality.text_statistics(None)[0] == [0] * 5
