@@ -6,12 +6,14 @@ it in ``WARC-Concurrent-To``. Reading joins them back through these identifiers,
 from any file, into one nested row per capture.
 
 Spark's text writer writes the archives: a record is text and a record separator is its line end.
-Files hold a bounded number of captures and are read one per row.
+Files are cut by size: pages of like size go together, and the larger they are, the fewer to a file.
+A file is unpacked and parsed as a stream, so that a task holds little more than its packed bytes.
 """
 
 from __future__ import annotations
 
 import gzip
+import io
 import uuid
 from collections.abc import Iterator
 
@@ -22,7 +24,11 @@ from pyspark.sql import functions as F
 from crease.llm.corpus import read_table, stored
 from crease.workspace import work_folder
 
-CAPTURES_PER_FILE = 1_000
+# The most bytes of pages in one archive, unless a single page has more, and the sizes up to which pages go together.
+ARCHIVE_BYTES = 1 << 26
+PAGE_SIZES = (1 << 16, 1 << 20, 1 << 24, 1 << 31)
+# Payload bytes and records that a task hands over at once.
+BYTES_AT_ONCE, RECORDS_AT_ONCE = 1 << 24, 1_000
 CRLF = "\r\n"
 BASE32_HEX, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -53,6 +59,9 @@ def write_captures(pages: DataFrame, folder: str, page: str = "page_id", url: st
     Of rows with equal payloads the one with the largest page id is the response and the others
     revisit it. A null payload is an empty one; a null address is left out. Rows that repeat both
     the page id and the payload are one capture, archived twice under one identifier.
+
+    Payloads that repeat are listed in a small table of their own, ``<folder>.repeats``. Spark reads it
+    into every task while it is small, and the page texts then stay where they are.
     """
     payload = F.coalesce(F.col(html), F.lit(""))
     named = pages.select(
@@ -64,6 +73,8 @@ def write_captures(pages: DataFrame, folder: str, page: str = "page_id", url: st
         F.octet_length(payload).cast("string").alias("bytes"),
     )
     original = named.groupBy(F.col("digest").alias("of")).agg(F.max("order").alias("first"), F.count("*").alias("n")).where("n > 1")
+    original.write.parquet(f"{folder}.repeats")
+    original = pages.sparkSession.read.parquet(f"{folder}.repeats")
     joined = named.join(original, named["digest"] == original["of"], "left")
 
     def identifier(kind: str, order: str) -> Column:
@@ -85,9 +96,12 @@ def write_captures(pages: DataFrame, folder: str, page: str = "page_id", url: st
     request = _record("request", identifier("request", "order"), [*beside, ("Content-Type", F.lit("application/http; msgtype=request"))], get)
     about = F.coalesce(F.concat(F.lit("page-id: "), F.col("page"), F.lit(CRLF)), F.lit(""))
     metadata = _record("metadata", identifier("metadata", "order"), [*beside, ("Content-Type", F.lit("application/warc-fields"))], about)
-    records = joined.select(F.concat_ws(CRLF * 2, request, response, metadata))
-    options = {"lineSep": CRLF * 2, "compression": "gzip", "maxRecordsPerFile": CAPTURES_PER_FILE}
-    records.write.options(**options).text(folder)
+    group = F.coalesce(*[F.when(F.octet_length("payload") <= size, F.lit(size)) for size in PAGE_SIZES])
+    record = F.concat_ws(CRLF * 2, request, response, metadata)
+    sizes = [row["size"] for row in named.select(group.alias("size")).distinct().collect()]
+    for size in sorted(sizes) or PAGE_SIZES[:1]:
+        options = {"lineSep": CRLF * 2, "compression": "gzip", "maxRecordsPerFile": max(1, ARCHIVE_BYTES // size)}
+        joined.where(group == size).select(record).write.mode("append").options(**options).text(folder)
 
 
 def _header_map(lines: list[str]) -> dict[str, str]:
@@ -96,18 +110,21 @@ def _header_map(lines: list[str]) -> dict[str, str]:
 
 def parse_archive(content: bytes) -> Iterator[tuple]:
     """The records of one WARC file, compressed with gzip or not, in the order of ``RECORD_SCHEMA``."""
+    stream = io.BytesIO(content)
     if content[:2] == b"\x1f\x8b":
-        content = gzip.decompress(content)
-    at = 0
-    while (at := content.find(b"WARC/", at)) >= 0:
-        end = content.index(b"\r\n\r\n", at)
-        head = _header_map(content[at:end].decode("utf-8", "replace").split(CRLF)[1:])
-        block = content[end + 4 : end + 4 + int(head["content-length"])]
-        at = end + 4 + len(block)
+        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+    while line := stream.readline():
+        if not line.startswith(b"WARC/"):
+            continue
+        lines = []
+        while (line := stream.readline()).strip():
+            lines.append(line.decode("utf-8", "replace"))
+        head = _header_map(lines)
+        block = stream.read(int(head["content-length"]))
         http, fields = {}, {}
         if head.get("content-type", "").startswith("application/http"):
-            lines, _, block = block.partition(b"\r\n\r\n")
-            http = _header_map(lines.decode("utf-8", "replace").split(CRLF)[1:])
+            top, _, block = block.partition(b"\r\n\r\n")
+            http = _header_map(top.decode("utf-8", "replace").split(CRLF)[1:])
         elif head.get("content-type") == "application/warc-fields":
             fields = _header_map(block.decode("utf-8", "replace").split(CRLF))
         names = ("warc-type", "warc-record-id", "warc-concurrent-to", "warc-refers-to", "warc-target-uri", "warc-date", "warc-payload-digest")
@@ -121,21 +138,28 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                rows = list(parse_archive(content))
-                for start in range(0, len(rows), 1_000):
-                    yield pd.DataFrame(rows[start : start + 1_000], columns=names)
+                rows, size = [], 0
+                for row in parse_archive(content):
+                    rows.append(row)
+                    size += len(row[-1])
+                    if size >= BYTES_AT_ONCE or len(rows) >= RECORDS_AT_ONCE:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows, size = [], 0
+                if rows:
+                    yield pd.DataFrame(rows, columns=names)
 
     return spark.read.format("binaryFile").load(folder).select("content").mapInPandas(parse, RECORD_SCHEMA)
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, payloads: bool = True) -> DataFrame:
     """One row per capture: its response or revisit, with the request and metadata that name it.
 
     ``capture_id``, ``record_type``, ``target_uri``, ``refers_to``, and the nested ``response``,
     ``request`` and ``metadata``; the last two are null where no such record was written. Records
     that were archived twice under one identifier give one capture. ``response`` has the payload
     as it was read, with its length and digest worked out from it; all three are null for a revisit,
-    whose payload is that of the response it refers to.
+    whose payload is that of the response it refers to. Without ``payloads`` only length and digest
+    are worked out, where the record is read, and no payload is moved.
     """
     payload = F.when(F.col("type") == "response", F.col("payload"))
     main = F.struct(
@@ -144,7 +168,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         "refers_to",
         payload_digest(payload).alias("payload_digest"),
         F.octet_length(payload).cast("long").alias("payload_bytes"),
-        payload.alias("payload"),
+        *[payload.alias("payload")] * payloads,
         "http_headers",
     )
     of_response = F.col("type").isin("response", "revisit")
@@ -169,7 +193,7 @@ def archived_pages(spark: SparkSession, location: str, out: str | None = None) -
     write_captures(read_table(spark, location, "pages"), folder)
     page = F.col("metadata.fields")["page-id"].cast("long").alias("page_id")
     read = ["capture_id", "record_type", "refers_to", page, "response.payload_bytes", "response.payload_digest"]
-    captures = stored(assemble_captures(read_records(spark, folder)).select(*read))
+    captures = stored(assemble_captures(read_records(spark, folder), payloads=False).select(*read))
     original = [F.col("page_id").alias("original"), F.col("payload_bytes").alias("bytes"), F.col("payload_digest").alias("digest")]
     responses = captures.where("record_type = 'response'").select(F.col("capture_id").alias("of"), *original)
     joined = captures.join(responses, captures["refers_to"] == responses["of"], "left")

@@ -32,3 +32,14 @@ def test_repeated_pages_are_one_capture(spark, out_dir):
     spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{out_dir}/pages.parquet")
     rows = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in warc.archived_pages(spark, out_dir).collect()}
     assert rows == {1: (1, "response", None), None: (1, "revisit", 1), 2: (0, "response", None), 3: (3_000_000, "response", None)}
+
+
+def test_archives_are_cut_by_the_bytes_of_their_pages(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 1 << 22)
+    sizes = [10] * 50 + [3_000_000] * 5 + [100_000] * 9
+    pages = spark.createDataFrame([(n, "u", chr(48 + n) * size) for n, size in enumerate(sizes)], "page_id long, url string, html string")
+    warc.write_captures(pages.coalesce(1), f"{out_dir}/a")
+    captures = warc.assemble_captures(warc.read_records(spark, f"{out_dir}/a"))
+    assert sorted(r.n for r in captures.selectExpr("length(response.payload) AS n").collect()) == sorted(sizes)
+    files = spark.read.format("binaryFile").load(f"{out_dir}/a").count()
+    assert files == 1 + 5 + 3
