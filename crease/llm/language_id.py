@@ -52,8 +52,9 @@ def _lowered() -> np.ndarray:
 
 def _ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bucket of every n-gram of the texts, where each text's n-grams start, and which texts have letters."""
-    codes = np.frombuffer("".join(f"\0{t}\0\0" for t in texts).encode("utf-32-le", "surrogatepass"), "<u4")
-    sizes = np.fromiter((len(t) + 3 for t in texts), np.int64, len(texts))
+    # Two gaps on either side: the n-grams of a text never reach into its neighbours.
+    codes = np.frombuffer("".join(f"\0\0{t}\0\0" for t in texts).encode("utf-32-le", "surrogatepass"), "<u4")
+    sizes = np.fromiter((len(t) + 4 for t in texts), np.int64, len(texts))
     starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
     letters = _lowered()[codes]
     lettered = np.maximum.reduceat(letters, starts) > 0
