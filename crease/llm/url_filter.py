@@ -27,6 +27,8 @@ TELLING_WORDS = 8
 MOST_WORDS = 3
 LEAST_CONFIDENCE = 0.9
 LEAST_SUPPORT, LEAST_EXAMPLES = 0.001, 5
+# Up to this many rules go to every task; more are joined by a shuffle.
+MOST_BROADCAST_RULES = 50_000
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORD = r"[^\x00-\x60\x7B-\x7F]+"
@@ -73,7 +75,8 @@ def _examples(labelled: DataFrame) -> DataFrame:
     about = words.groupBy("word").agg(blocked.alias("blocked"), F.count("*").alias("n"))
     about = about.where(F.col("n") >= max(LEAST_EXAMPLES, LEAST_SUPPORT * count))
     telling = about.select("word", (-F.abs(F.col("blocked") - (all_blocked or 0.0)) * F.sqrt("n")).alias("rank"))
-    found = words.join(telling, "word").groupBy("url", "verdict").agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).alias("found"))
+    # Few words are seen often enough: at most a thousand times the words of an address.
+    found = words.join(F.broadcast(telling), "word").groupBy("url", "verdict").agg(F.sort_array(F.collect_list(F.struct("rank", "word"))).alias("found"))
     best = F.transform(F.slice("found", 1, TELLING_WORDS), lambda x: x["word"])
     return found.select(F.concat(best, F.array(F.concat(F.lit(VERDICT), "verdict"))).alias("items"))
 
@@ -97,7 +100,7 @@ def learn_rules(labelled: DataFrame) -> DataFrame:
     wider = rules.select("needs", "verdict", "confidence", F.explode(F.array_distinct(parts)).alias("part")).where("part != needs")
     known = rules.select(F.col("needs").alias("part"), "verdict", F.col("confidence").alias("surely"))
     idle = wider.join(known, ["part", "verdict"]).where("surely >= confidence").select("needs", "verdict")
-    return rules.join(idle, ["needs", "verdict"], "left_anti")
+    return stored(rules.join(idle, ["needs", "verdict"], "left_anti"))
 
 
 def apply_rules(word_lists: DataFrame, rules: DataFrame) -> DataFrame:
@@ -106,6 +109,8 @@ def apply_rules(word_lists: DataFrame, rules: DataFrame) -> DataFrame:
     Of several rules the surest decides, then the one with more words, then the one seen more often.
     """
     index = rules.select("*", F.explode("needs").alias("word"))
+    if rules.count() <= MOST_BROADCAST_RULES:
+        index = F.broadcast(index)
     hits = word_lists.select("words").distinct().select("words", F.explode("words").alias("word")).join(index, "word")
     fired = hits.groupBy("words", "needs", "verdict", "confidence", "support").count().where(F.col("count") == F.size("needs"))
     surest = F.max(F.struct("confidence", F.size("needs"), "support", "verdict")).getField("verdict")
