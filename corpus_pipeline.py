@@ -3,7 +3,7 @@
 Each stage takes the documents that its predecessor kept, stored as Parquet, and returns those that
 go on. All but the last return the columns of ``documents``:
 
-``language``         leaves out texts in which no language can be told
+``language``         leaves out texts without a letter, and languages that are not wanted
 ``near_duplicates``  keeps one document of each group of near copies
 ``benchmarks``       leaves out documents that hold a benchmark passage
 ``personal_data``    replaces personal data by pseudonyms of the same format
@@ -22,10 +22,16 @@ from crease.llm.corpus import read_table
 from crease.workspace import work_folder
 
 
-def language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; null texts and texts without a letter go."""
+def language(spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: tuple[str, ...] | None = None) -> DataFrame:
+    """Documents in one of the ``wanted`` languages, or in any; null texts and those without a letter go.
+
+    The languages are learned from the documents that name theirs. If none does, there is nothing to
+    choose by, and every text with a letter stays.
+    """
     model = language_id.train(docs)
-    return docs.where(language_id.predicted(spark, "text", model)["lang_pred"] != language_id.UNDETERMINED)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(language_id.predicted(spark, "text", model)["lang_pred"].isin(*(wanted or model.languages)))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
