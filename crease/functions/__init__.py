@@ -8,6 +8,7 @@ from crease.functions.cricket import (
     credited_wicket,
     game_phase,
     is_boundary,
+    is_credited,
     is_four,
     is_six,
     legal_ball,
@@ -27,6 +28,7 @@ __all__ = [
     "game_phase",
     "has_padding",
     "is_boundary",
+    "is_credited",
     "is_four",
     "is_six",
     "legal_ball",

@@ -20,16 +20,18 @@ PHASE_DEATH = "Death Overs"
 ILLEGAL_EXTRAS = ("wides", "noballs")
 
 
-def credited_wicket() -> Column:
-    """A wicket the bowler is credited with: a dismissal of a kind other than the uncredited ones.
+def is_credited() -> Column:
+    """A wicket the bowler is credited with, as a filter: plain comparisons that reach the Parquet scan.
 
-    A wicket with a NULL kind is not credited. Returns a non-NULL boolean.
+    A dismissal of a kind other than the uncredited ones. A wicket with a NULL kind is not credited.
     """
     kind = F.col("dismissal_kind")
-    return F.coalesce(
-        (F.col("is_wicket") == 1) & kind.isNotNull() & ~kind.isin(*NOT_CREDITED_KINDS),
-        F.lit(False),
-    )
+    return (F.col("is_wicket") == 1) & kind.isNotNull() & ~kind.isin(*NOT_CREDITED_KINDS)
+
+
+def credited_wicket() -> Column:
+    """:func:`is_credited` as a value: False instead of NULL."""
+    return F.coalesce(is_credited(), F.lit(False))
 
 
 def out_on_strike() -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crease.workspace import checkpointed
+
 FORM_EXCELLENT = "Excellent Form"
 FORM_GOOD = "Good Form"
 FORM_AVERAGE = "Average Form"
@@ -69,21 +71,6 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(renamed, cond, "left").drop(*(f"_right_{k}" for k in keys))
 
 
-def _fixed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder when the Spark context has one.
-
-    Spark sets that folder from ``spark.checkpoint.dir`` when the session starts.
-
-    The block of a row comes from range bounds that Spark samples; writing the blocks once
-    means every step that reads them (and any recomputation after a lost executor) sees the
-    same blocks. Without a checkpoint folder the plan relies on Spark reusing the one range
-    exchange for both readers, which it does for identical subplans.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
 def form_runs(matches: DataFrame) -> DataFrame:
     """Team form over distinct appearances, with a ``copies`` count per row.
 
@@ -106,7 +93,9 @@ def form_runs(matches: DataFrame) -> DataFrame:
         .groupBy(*GROUP_KEY, *FORM_ORDER)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    blocked = _fixed(keys.repartitionByRange(*GROUP_KEY, *FORM_ORDER).withColumn("block", F.spark_partition_id()))
+    # The block of a row comes from range bounds that Spark samples. Stored blocks are the same for
+    # every step that reads them, also after an executor was lost.
+    blocked = checkpointed(keys.repartitionByRange(*GROUP_KEY, *FORM_ORDER).withColumn("block", F.spark_partition_id()))
 
     in_block = Window.partitionBy(*GROUP_KEY, "block").orderBy(*FORM_ORDER)
     local = (

@@ -3,7 +3,7 @@
 ``read_delimited`` reads pipe-separated export files with Spark's CSV reader: every column is
 text, a quoted field may hold the separator (ground names contain commas and pipes), and a
 line that does not parse is kept in ``_corrupt_record`` rather than dropped. All files of one
-read share the header of the first file, so files whose columns differ in order are read
+read must have the same columns in the same order; others raise an error. Files that differ are read
 apart, or through the raw-line ingestion (``crease.sources.delimited``), which matches columns
 by each file's own header.
 
@@ -38,6 +38,8 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
     return (
         reader.schema(schema)
         .option("mode", "PERMISSIVE")
+        # Every file's header is held against the schema; by default Spark would go by position.
+        .option("enforceSchema", False)
         .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
         .csv(path)
     )

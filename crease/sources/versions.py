@@ -43,8 +43,13 @@ def is_versioned(rows: DataFrame) -> bool:
 
 
 def current_rows(spark: SparkSession, table: str) -> DataFrame:
-    """The rows of every part's current version."""
-    return spark.read.parquet(table).join(listed_parts(spark, table), ["part", "version"], "left_semi")
+    """The rows of every part's current version.
+
+    Only folders of versions that are still in use are read. There is one version per write.
+    """
+    parts = listed_parts(spark, table)
+    used = [row["version"] for row in parts.select("version").distinct().collect()]
+    return spark.read.parquet(table).where(F.col("version").isin(used)).join(parts, ["part", "version"], "left_semi")
 
 
 def replace_parts(digests: DataFrame, rows_of: Callable[[DataFrame], DataFrame], table: str) -> None:

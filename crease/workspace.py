@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
@@ -49,3 +49,14 @@ def work_folder(spark: SparkSession, name: str, base: str | None = None, key: st
 def new_folder(spark: SparkSession, name: str, base: str | None = None) -> str:
     """A work folder that no other run uses."""
     return work_folder(spark, f"{name}/{uuid.uuid4().hex}", base)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder when the Spark context has one.
+
+    Spark sets that folder from ``spark.checkpoint.dir`` when the session starts. Without it the
+    plan stays as it is, and steps that read it twice may compute it twice.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df

@@ -66,7 +66,7 @@ def test_form_in_blocks_matches_a_plain_loop(spark):
 
 def test_form_without_a_checkpoint_folder_matches_a_plain_loop(spark, monkeypatch):
     # without a checkpoint folder the blocks are read through one reused range exchange
-    monkeypatch.setattr(appearances, "_fixed", lambda df: df)
+    monkeypatch.setattr(appearances, "checkpointed", lambda df: df)
     rows = _rows()
     got = team_form(matches(spark, *rows)).select(
         "match_id", "season", "date", "team", "winner", "won", "wins_last_5", "cumulative_wins"
