@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from crease import operators as ops
 from crease.operators.cleaning import clean_ball_table as clean_balls
-from crease.plans import batting, bowling, catalog, phases, players, publish, scoring, teams
-from crease.sources import delimited
+from crease.operators.repair import repair_matches
+from crease.operators.venues import canonical_venues as venue_names
+from crease.plans import batting, bowling, catalog, dashboard, models, phases, players, publish, scoring, stands, teams
+from crease.sources import conform_deliveries, conform_matches, delimited
 from crease.sources.tables import (
+    BALL_KEY,
     DELIVERY_TYPES,
     MATCH_TYPES,
+    load_tables,
     read_aliases,
     read_deliveries,
     read_feed,
@@ -28,6 +32,7 @@ from crease.sources.tables import (
     read_table,
     table_path,
     write_table,
+    write_tables,
 )
 from crease.streaming import feed
 from crease.workspace import new_folder, work_folder
@@ -36,16 +41,23 @@ from crease.workspace import new_folder, work_folder
 # and the bowler who bowled to that batter most, resolved from the data at run time.
 DEFAULT_BATTER = "ZQ Varnholt"
 
+# What bowling figures are made of.
+BOWLING_COLUMNS = ("bowler", "total_runs", "is_wicket", "dismissal_kind")
 
-def _distinct_balls(spark: SparkSession, location: str) -> DataFrame:
-    """The ball table with each ball once: innings that were loaded twice repeat whole rows."""
-    return read_deliveries(spark, location).distinct()
+
+def _distinct_balls(spark: SparkSession, location: str, *columns: str) -> DataFrame:
+    """``columns`` of each ball once: innings that were loaded twice repeat their balls."""
+    return read_deliveries(spark, location).select(*BALL_KEY, *columns).distinct()
 
 
 def _cleaned(spark: SparkSession, location: str) -> DataFrame:
     return ops.clean_match_table(read_matches(spark, location), read_aliases(spark, location))
 
 
+def _cleaned_balls(spark: SparkSession, location: str) -> DataFrame:
+    return clean_balls(read_deliveries(spark, location), read_aliases(spark, location))
+
+
 # Load checks
 
 
@@ -107,12 +119,46 @@ def clean_ball_table(spark: SparkSession, location: str, out: str | None = None)
     return spark.read.parquet(target)
 
 
+def canonical_venues(spark: SparkSession, location: str) -> DataFrame:
+    return venue_names(read_matches(spark, location))
+
+
+def repaired_match_table(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Write the cleaned match table with lost values restored to its own folder and return it from there."""
+    target = f"{new_folder(spark, 'repaired_match_table', out)}/matches"
+    write_table(repair_matches(_cleaned(spark, location), _cleaned_balls(spark, location)), target)
+    return spark.read.parquet(target)
+
+
+# Reports over cleaned balls
+
+
 def batter_vs_phase_strike_rate(spark: SparkSession, location: str) -> DataFrame:
-    return phases.batter_phase_rates(clean_balls(read_deliveries(spark, location), read_aliases(spark, location)))
+    return phases.batter_phase_rates(_cleaned_balls(spark, location))
 
 
 def death_over_specialists(spark: SparkSession, location: str) -> DataFrame:
-    return phases.death_over_specialists(clean_balls(read_deliveries(spark, location), read_aliases(spark, location)))
+    return phases.death_over_specialists(_cleaned_balls(spark, location))
+
+
+def dashboard_cube(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.dashboard_cube(_cleaned(spark, location), _cleaned_balls(spark, location))
+
+
+def wicket_partnerships(spark: SparkSession, location: str) -> DataFrame:
+    return stands.wicket_partnerships(_cleaned_balls(spark, location))
+
+
+def team_strength(spark: SparkSession, location: str) -> DataFrame:
+    return models.team_strength(repair_matches(_cleaned(spark, location), _cleaned_balls(spark, location)))
+
+
+def chase_win_chance(spark: SparkSession, location: str) -> DataFrame:
+    return models.chase_win_chance(_cleaned(spark, location), _cleaned_balls(spark, location))
+
+
+def batting_average_ranges(spark: SparkSession, location: str) -> DataFrame:
+    return models.batting_average_ranges(_cleaned_balls(spark, location))
 
 
 # Shared transforms
@@ -256,15 +302,15 @@ def bowler_season_phase_economy(spark: SparkSession, location: str) -> DataFrame
 
 
 def bowler_match_figures(spark: SparkSession, location: str) -> DataFrame:
-    return bowling.bowler_match_figures(_distinct_balls(spark, location))
+    return bowling.bowler_match_figures(_distinct_balls(spark, location, *BOWLING_COLUMNS))
 
 
 def best_bowling_figures(spark: SparkSession, location: str) -> DataFrame:
-    return bowling.best_bowling_figures(_distinct_balls(spark, location))
+    return bowling.best_bowling_figures(_distinct_balls(spark, location, *BOWLING_COLUMNS))
 
 
 def batter_milestones(spark: SparkSession, location: str) -> DataFrame:
-    return batting.batter_milestones(_cleaned(spark, location), _distinct_balls(spark, location))
+    return batting.batter_milestones(_cleaned(spark, location), _distinct_balls(spark, location, "batter", "batsman_runs"))
 
 
 # Scoring reports
@@ -399,6 +445,33 @@ def rejected_source_lines(spark: SparkSession, location: str, out: str | None =
     return spark.read.parquet(target)
 
 
+def import_tables(spark: SparkSession, location: str, out: str | None = None) -> str:
+    """Load the export files, add them to the stored tables, clean both and return the folder that has them.
+
+    Any report over cleaned tables can read them there with ``load_tables``. Files that were loaded
+    before are not parsed again, and rejected lines stay in quarantine. Balls that a line does not
+    place (no match, innings, over or ball) are left out. Older tables in other folders stay as they are.
+    """
+    return _add_imported(spark, location, ingest_match_files(spark, location, out), out)
+
+
+def _add_imported(spark: SparkSession, location: str, imported: DataFrame, out: str | None) -> str:
+    matches, deliveries = load_tables(spark, location)
+    aliases = read_aliases(spark, location)
+    new_balls = conform_deliveries(ingest_delivery_files(spark, location, out)).dropna(subset=list(BALL_KEY))
+    all_matches, all_balls = matches.unionByName(conform_matches(imported)), deliveries.unionByName(new_balls)
+    folder = new_folder(spark, "tables", out)
+    write_tables(ops.clean_match_table(all_matches, aliases), clean_balls(all_balls, aliases), folder)
+    return folder
+
+
+def import_to_season_report(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """From raw export files to the season report over old and imported matches together."""
+    imported = ingest_match_files(spark, location, out)
+    matches, balls = load_tables(spark, _add_imported(spark, location, imported, out))
+    return scoring.season_report(matches, balls, imported)
+
+
 # Live feed
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crease import oracle as sql
 from crease.functions import has_padding, strip_quotes_and_space
-from crease.sources.tables import BALL_KEY, MATCH_COLUMNS
+from crease.sources.tables import BALL_KEY, DELIVERY_COLUMNS, DELIVERY_TYPES, MATCH_COLUMNS
 
 # Team columns, and the text columns that the cleaning looks at.
 TEAM_COLUMNS = ("team1", "team2", "toss_winner", "winner")
@@ -225,3 +225,23 @@ def clean_ball_table(deliveries: DataFrame, aliases: DataFrame) -> DataFrame:
         missing = missing + F.col(column).isNull().cast("int")
     best = F.min(F.struct(missing.alias("missing"), *deliveries.columns)).alias("best")
     return balls.groupBy(*BALL_KEY).agg(best).select(*[F.col(f"best.{c}").alias(c) for c in deliveries.columns])
+
+
+def _clean_ball_column(column: str) -> str:
+    if DELIVERY_TYPES[column] != "string":
+        return column
+    text = sql.strip_sql(column)
+    return f"{_ALIAS.format(c=text) if column in ('batting_team', 'bowling_team') else text} AS {column}"
+
+
+CLEAN_BALL_TABLE_SQL = f"""
+SELECT {', '.join(DELIVERY_COLUMNS)}
+FROM (
+  SELECT *, ROW_NUMBER() OVER (
+    PARTITION BY {', '.join(BALL_KEY)}
+    ORDER BY {' + '.join(f'CAST({c} IS NULL AS INTEGER)' for c in DELIVERY_COLUMNS)},
+             {', '.join(f'{c} ASC NULLS FIRST' for c in DELIVERY_COLUMNS)}) AS copy_rank
+  FROM (SELECT {', '.join(map(_clean_ball_column, DELIVERY_COLUMNS))} FROM deliveries)
+)
+WHERE copy_rank = 1
+"""

@@ -8,10 +8,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions import credited_wicket, r2, r2_decimal, to_double
+from crease.functions import is_credited, r2, r2_decimal, to_double
 from crease.operators.cleaning import CLEAN_MATCH_TABLE_SQL
 from crease.operators.totals import batting_totals
 from crease import oracle as sql
+from crease.workspace import checkpointed
 
 
 def top_run_scorers(deliveries: DataFrame, n: int = 10) -> DataFrame:
@@ -108,8 +109,8 @@ def batter_performance_index(
     Only the ``n`` best rows are output, so the plan takes a top-n of the qualifiers first and
     ranks those few rows: a batter's rank among the top rows equals their rank among all,
     because every better batter is in the top rows too. The tier needs the number of
-    qualifiers, which comes from a scalar subquery, not from a window over all batters on
-    one partition.
+    qualifiers. The rows of all qualifiers are stored first, so that counting them does not
+    add up all balls a second time.
     """
     w_avg, w_rate, w_impact = (F.lit(Decimal(str(w))) for w in weights)
     qualified = batting_totals(deliveries).filter(F.col("matches") >= min_matches)
@@ -126,7 +127,8 @@ def batter_performance_index(
         "sixes",
         F.round(w_avg * avg + w_rate * rate + w_impact * impact, 2).alias("index_dec"),
     )
-    qualifiers = qualified.select(F.count(F.lit(1))).scalar()
+    scored = checkpointed(scored)
+    qualifiers = scored.select(F.count(F.lit(1))).scalar()
     order = [F.desc_nulls_last("index_dec"), F.asc("batter")]
     top = scored.orderBy(*order).limit(n)
     by_index = Window.orderBy(F.desc_nulls_last("index_dec"))
@@ -237,7 +239,7 @@ def dismissal_patterns(deliveries: DataFrame, n: int = 20) -> DataFrame:
         .select(F.col("batter").alias("player_dismissed"))
     )
     kinds = (
-        deliveries.filter(credited_wicket())
+        deliveries.filter(is_credited())
         .join(F.broadcast(leaders), "player_dismissed", "left_semi")
         .groupBy("player_dismissed", "dismissal_kind")
         .agg(F.count(F.lit(1)).alias("times_dismissed"))
@@ -318,8 +320,8 @@ def batter_milestones(cleaned: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Fifties and hundreds per batter and season, with innings, runs and highest score.
 
     A batter's score in a match is their runs off the bat there; 50 to 99 is a fifty, 100 or
-    more a hundred. Super overs do not count; every other row does, so pass distinct balls. Balls are summed per (match, batter) before the join, so the join to the
-    cleaned match table (one row per match id, for the season) carries one row per innings.
+    more a hundred. Super overs do not count; every other row does, so pass distinct balls. Balls are
+    summed per (match, batter) before the join, so the join to the cleaned match table (one row per match id, for the season) carries one row per innings.
     """
     played = deliveries.filter(F.col("inning") <= 2)
     scores = played.groupBy("match_id", "batter").agg(F.sum("batsman_runs").cast("bigint").alias("score"))
@@ -341,7 +343,7 @@ def batter_milestones(cleaned: DataFrame, deliveries: DataFrame) -> DataFrame:
 BATTER_MILESTONES_SQL = f"""
 WITH c AS ({CLEAN_MATCH_TABLE_SQL}),
 s AS (SELECT match_id, batter, CAST(SUM(batsman_runs) AS BIGINT) AS score
-      FROM (SELECT DISTINCT * FROM deliveries WHERE inning <= 2) GROUP BY match_id, batter)
+      FROM (SELECT DISTINCT match_id, inning, over_number, ball, batter, batsman_runs FROM deliveries WHERE inning <= 2) GROUP BY match_id, batter)
 SELECT s.batter, c.season, COUNT(*) AS innings, CAST(SUM(s.score) AS BIGINT) AS runs, MAX(s.score) AS highest,
        COUNT(*) FILTER (WHERE s.score >= 50 AND s.score < 100) AS fifties, COUNT(*) FILTER (WHERE s.score >= 100) AS hundreds
 FROM s JOIN c ON c.id = s.match_id

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions import credited_wicket, r2, r2_decimal
+from crease.functions import credited_wicket, is_credited, r2, r2_decimal
 from crease.operators.cleaning import CLEAN_MATCH_TABLE_SQL
 from crease.operators.totals import deliveries_with_phase
 from crease import oracle as sql
@@ -29,7 +29,7 @@ def top_wicket_takers(deliveries: DataFrame, n: int = 10) -> DataFrame:
     the bowler took a wicket and the ratio is never below 1.
     """
     totals = (
-        deliveries.filter(credited_wicket())
+        deliveries.filter(is_credited())
         .groupBy("bowler")
         .agg(F.count(F.lit(1)).alias("total_wickets"), F.countDistinct("match_id").alias("matches_played"))
     )
@@ -225,7 +225,7 @@ BOWLER_MATCH_FIGURES_SQL = f"""
 SELECT match_id, bowler, balls, runs_conceded, wickets, {sql.r2('runs_conceded', 'balls', 6)} AS economy
 FROM (SELECT match_id, bowler, COUNT(*) AS balls, CAST(SUM(total_runs) AS BIGINT) AS runs_conceded,
              COUNT(*) FILTER (WHERE {_CREDITED_SQL}) AS wickets
-      FROM (SELECT DISTINCT * FROM deliveries) GROUP BY match_id, bowler)
+      FROM (SELECT DISTINCT match_id, inning, over_number, ball, bowler, total_runs, is_wicket, dismissal_kind FROM deliveries) GROUP BY match_id, bowler)
 """
 
 

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crease.functions import r2, r2_decimal, to_double
+from crease.functions import is_four, is_six, r2, r2_decimal, to_double
 from crease.operators.totals import deliveries_with_phase, per_match_scoring
 from crease import oracle as sql
-from crease.operators.cleaning import CLEAN_MATCH_TABLE_SQL
+from crease.operators.cleaning import CLEAN_BALL_TABLE_SQL, CLEAN_MATCH_TABLE_SQL
 
 
 def season_match_counts(matches: DataFrame) -> DataFrame:
@@ -311,3 +311,43 @@ SELECT season, dismissal_kind, wickets,
        {sql.r2('wickets', 'SUM(wickets) OVER (PARTITION BY season)', 100)} AS share_pct
 FROM k
 """
+
+
+def season_report(matches: DataFrame, balls: DataFrame, imported: DataFrame) -> DataFrame:
+    """Season overview over cleaned ``matches`` and ``balls``, and how many matches came from ``imported`` ids.
+
+    Matches without balls and balls without a match are left out. Balls are summed up per match before
+    the join; a number that is missing counts as 0.
+    """
+    sums = balls.groupBy(F.col("match_id").alias("id")).agg(
+        F.coalesce(F.sum("total_runs"), F.lit(0)).alias("runs"),
+        F.count_if(is_six()).alias("sixes"),
+        F.count_if(is_four()).alias("fours"),
+        F.count_if(F.col("is_wicket") == 1).alias("wickets"),
+    )
+    known = imported.select("id").distinct().withColumn("imported", F.lit(1))
+    seasons = matches.select("id", "season").join(sums, "id").join(known, "id", "left").groupBy("season")
+    totals = seasons.agg(
+        F.count(F.lit(1)).alias("total_matches"),
+        F.count("imported").alias("imported_matches"),
+        F.sum("runs").cast("bigint").alias("total_runs"),
+        F.sum("sixes").alias("total_sixes"),
+        F.sum("fours").alias("total_fours"),
+        F.sum("wickets").alias("total_wickets"),
+    )
+    average = r2("total_runs", "total_matches").alias("avg_runs_per_match")
+    return totals.select("season", "total_matches", "imported_matches", "total_runs", average, "total_sixes", "total_fours", "total_wickets")
+
+
+# ``imported`` stands for the match rows that came from export files.
+SEASON_REPORT_SQL = f"""
+WITH m AS ({CLEAN_MATCH_TABLE_SQL}), b AS ({CLEAN_BALL_TABLE_SQL})
+SELECT season, COUNT(DISTINCT id) AS total_matches,
+       COUNT(DISTINCT CASE WHEN id IN (SELECT id FROM imported WHERE id IS NOT NULL) THEN id END) AS imported_matches,
+       CAST(coalesce(SUM(total_runs), 0) AS BIGINT) AS total_runs,
+       {sql.r2('coalesce(SUM(total_runs), 0)', 'COUNT(DISTINCT id)')} AS avg_runs_per_match,
+       COUNT(*) FILTER (WHERE batsman_runs = 6) AS total_sixes,
+       COUNT(*) FILTER (WHERE batsman_runs = 4) AS total_fours, COUNT(*) FILTER (WHERE is_wicket = 1) AS total_wickets
+FROM m JOIN b ON b.match_id = m.id
+GROUP BY season
+"""

@@ -32,6 +32,8 @@ def _norm(value):
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float) and math.isnan(value):
         return "NaN"
+    if isinstance(value, list):
+        return tuple(value)
     return value
 
 

@@ -7,8 +7,8 @@ import pytest
 
 from compare import assert_same_order, assert_same_rows
 from crease import jobs
-from crease.operators import appearances, cleaning, quality, totals
-from crease.plans import batting, bowling, players, scoring, teams
+from crease.operators import appearances, cleaning, quality, repair, totals, venues
+from crease.plans import batting, bowling, dashboard, players, scoring, stands, teams
 from crease.streaming import feed
 
 CASES = {
@@ -70,11 +70,16 @@ CASES = {
     "best_bowling_figures": (jobs.best_bowling_figures, bowling.BEST_BOWLING_FIGURES_SQL),
     "batter_milestones": (jobs.batter_milestones, batting.BATTER_MILESTONES_SQL),
     "chase_success_by_venue": (jobs.chase_success_by_venue, teams.CHASE_SUCCESS_BY_VENUE_SQL),
+    "canonical_venues": (jobs.canonical_venues, venues.CANONICAL_VENUES_SQL),
+    "dashboard_cube": (jobs.dashboard_cube, dashboard.DASHBOARD_CUBE_SQL),
+    "wicket_partnerships": (jobs.wicket_partnerships, stands.WICKET_PARTNERSHIPS_SQL),
 }
 
 # Jobs that store what they produce; they take an output folder.
 STORING = {
     "clean_match_table": (jobs.clean_match_table, cleaning.CLEAN_MATCH_TABLE_SQL),
+    "clean_ball_table": (jobs.clean_ball_table, cleaning.CLEAN_BALL_TABLE_SQL),
+    "repaired_match_table": (jobs.repaired_match_table, repair.REPAIRED_MATCH_TABLE_SQL),
     "live_ball_dedup": (jobs.live_ball_dedup, feed.LIVE_BALL_DEDUP_SQL),
     "live_innings_scores": (jobs.live_innings_scores, feed.LIVE_INNINGS_SCORES_SQL),
     "live_bowler_figures": (jobs.live_bowler_figures, feed.LIVE_BOWLER_FIGURES_SQL),
