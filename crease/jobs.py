@@ -17,7 +17,7 @@ from crease import operators as ops
 from crease.operators.cleaning import clean_ball_table as clean_balls
 from crease.operators.repair import repair_matches
 from crease.operators.venues import canonical_venues as venue_names
-from crease.plans import batting, bowling, catalog, dashboard, models, phases, players, publish, scoring, stands, teams
+from crease.plans import batting, bowling, careers, catalog, dashboard, models, phases, players, publish, scoring, stands, teams
 from crease.sources import conform_deliveries, conform_matches, delimited
 from crease.sources.tables import (
     BALL_KEY,
@@ -157,6 +157,14 @@ def chase_win_chance(spark: SparkSession, location: str) -> DataFrame:
     return models.chase_win_chance(_cleaned(spark, location), _cleaned_balls(spark, location))
 
 
+def player_team_history(spark: SparkSession, location: str) -> DataFrame:
+    return careers.player_team_history(_cleaned(spark, location), _cleaned_balls(spark, location))
+
+
+def player_run_values(spark: SparkSession, location: str) -> DataFrame:
+    return careers.player_run_values(_cleaned(spark, location), _cleaned_balls(spark, location))
+
+
 def batting_average_ranges(spark: SparkSession, location: str) -> DataFrame:
     return models.batting_average_ranges(_cleaned_balls(spark, location))
 
@@ -498,6 +506,13 @@ def live_run_rate_windows(spark: SparkSession, location: str, out: str | None =
     return feed.run_rate_windows(spark, location, state)
 
 
+def live_chase_chances(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Every live chase ball by ball with the chance to win, learned from the stored matches."""
+    state = feed.feed_state(spark, location, out)
+    feed.run_ball_versions(spark, location, state)
+    return models.live_chase_chances(feed.present_balls(spark, state), chase_win_chance(spark, location))
+
+
 def late_feed_events(spark: SparkSession, location: str) -> DataFrame:
     return feed.late_feed_events(read_feed(spark, location))
 

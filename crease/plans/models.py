@@ -20,6 +20,8 @@ NO_TEAM = ("", "bat", "field", "NA", *GROUND_FRAGMENTS)
 # Draws behind each range. The share of draws below a bound is off by half a percent at most, as a rule.
 DRAWS = 4_000
 LOW, HIGH = 0.05, 0.95
+# What a chase is known by.
+STATE = ("balls_bowled", "wickets", "runs_needed")
 
 
 def fit_strengths(winner: np.ndarray, loser: np.ndarray, times: np.ndarray, teams: int) -> np.ndarray:
@@ -71,12 +73,15 @@ def falling_means(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.repeat([total / weight for total, weight, _ in blocks], [length for *_, length in blocks])
 
 
-def chase_states(matches: DataFrame, balls: DataFrame) -> DataFrame:
-    """The state of a chase before each ball of the second innings, with ``balls`` and ``won`` per state."""
-    played = ~F.coalesce(F.col("result") == "no result", F.lit(False)) & ~F.coalesce(F.col("method") == "D/L", F.lit(False))
+def chase_positions(balls: DataFrame) -> DataFrame:
+    """Every ball of a chase with the state before it.
+
+    ``match_id``, ``over_number`` and ``ball``; ``balls_bowled`` (legal ones), ``wickets`` and
+    ``runs_needed`` just before the ball; ``target`` and ``reply``, the totals of both innings. Balls after
+    the chase was won are left out, and so are matches without a first innings. ``balls`` has each ball once.
+    """
     score = [F.sum(F.when(F.col("inning") == n, F.col("total_runs"))) for n in (1, 2)]
     totals = balls.where(F.col("inning").isin(1, 2)).groupBy("match_id").agg(score[0].alias("target"), score[1].alias("reply"))
-    chases = totals.where("target IS NOT NULL AND reply IS NOT NULL").join(matches.where(played).select(F.col("id").alias("match_id")), "match_id", "left_semi")
     earlier = Window.partitionBy("match_id").orderBy("over_number", "ball").rowsBetween(Window.unboundedPreceding, -1)
 
     def before(value: Column) -> Column:
@@ -84,14 +89,24 @@ def chase_states(matches: DataFrame, balls: DataFrame) -> DataFrame:
 
     second = balls.where("inning = 2").select(
         "match_id",
+        "over_number",
+        "ball",
         before(legal_ball().cast("int")).cast("int").alias("balls_bowled"),
         before(F.when(F.col("is_wicket") == 1, 1).otherwise(0)).cast("int").alias("wickets"),
         before(F.col("total_runs")).alias("scored"),
     )
-    states = second.join(chases, "match_id").withColumn("runs_needed", (F.col("target") + 1 - F.col("scored")).cast("bigint"))
+    needed = (F.col("target") + 1 - F.col("scored")).cast("bigint")
+    return second.join(totals.where("target IS NOT NULL"), "match_id").withColumn("runs_needed", needed).where("runs_needed >= 1")
+
+
+def chase_states(matches: DataFrame, balls: DataFrame) -> DataFrame:
+    """The states of all finished chases, with the ``balls`` bowled there and those ``won`` in the end."""
+    played = ~F.coalesce(F.col("result") == "no result", F.lit(False)) & ~F.coalesce(F.col("method") == "D/L", F.lit(False))
+    finished = matches.where(played).select(F.col("id").alias("match_id"))
     return (
-        states.where("runs_needed >= 1")
-        .groupBy("balls_bowled", "wickets", "runs_needed")
+        chase_positions(balls)
+        .join(finished, "match_id", "left_semi")
+        .groupBy(*STATE)
         .agg(F.count(F.lit(1)).alias("balls"), F.count_if(F.col("reply") > F.col("target")).alias("won"))
     )
 
@@ -112,6 +127,26 @@ def chase_win_chance(matches: DataFrame, balls: DataFrame) -> DataFrame:
     return chase_states(matches, balls).groupBy("balls_bowled").applyInPandas(pool, schema)
 
 
+def live_chase_chances(live_balls: DataFrame, chances: DataFrame) -> DataFrame:
+    """The chance of every live chase before each of its balls, by the state nearest to it in ``chances``.
+
+    Balls bowled and wickets must agree; of two states equally near in runs the one with fewer counts.
+    Without such a state the chance is NULL. The search runs over distinct states, whose number is
+    bounded however many balls there are.
+    """
+    positions = chase_positions(live_balls).select("match_id", "over_number", "ball", *STATE)
+    known = F.when(F.col("chance").isNotNull(), F.struct("runs_needed", "chance"))
+    states = positions.select(*STATE).distinct().join(chances.select(*STATE, "chance"), list(STATE), "full_outer")
+    order = Window.partitionBy("balls_bowled", "wickets").orderBy("runs_needed")
+    down = F.last(known, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    up = F.first(known, ignorenulls=True).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    sides = states.select(*STATE, down.alias("down"), up.alias("up"))
+    needed = F.col("runs_needed")
+    nearer = F.when(F.col("up").isNull() | (needed - F.col("down.runs_needed") <= F.col("up.runs_needed") - needed), F.col("down.chance"))
+    nearest = sides.select(*STATE, F.coalesce(nearer, "up.chance").alias("chance"))
+    return positions.join(nearest, list(STATE), "left").select("match_id", "over_number", "ball", *STATE, "chance")
+
+
 def drawn_range(runs: np.ndarray, outs: np.ndarray, times: np.ndarray, seed: int, draws: int = DRAWS) -> tuple[float | None, float | None]:
     """The 5th and 95th percentile of runs per out over random draws of as many matches, with repetition."""
     matches = int(times.sum())

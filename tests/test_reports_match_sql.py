@@ -8,7 +8,7 @@ import pytest
 from compare import assert_same_order, assert_same_rows
 from crease import jobs
 from crease.operators import appearances, cleaning, quality, repair, totals, venues
-from crease.plans import batting, bowling, dashboard, players, scoring, stands, teams
+from crease.plans import batting, bowling, careers, dashboard, players, scoring, stands, teams
 from crease.streaming import feed
 
 CASES = {
@@ -72,6 +72,7 @@ CASES = {
     "chase_success_by_venue": (jobs.chase_success_by_venue, teams.CHASE_SUCCESS_BY_VENUE_SQL),
     "canonical_venues": (jobs.canonical_venues, venues.CANONICAL_VENUES_SQL),
     "dashboard_cube": (jobs.dashboard_cube, dashboard.DASHBOARD_CUBE_SQL),
+    "player_team_history": (jobs.player_team_history, careers.PLAYER_TEAM_HISTORY_SQL),
     "wicket_partnerships": (jobs.wicket_partnerships, stands.WICKET_PARTNERSHIPS_SQL),
 }
 
