@@ -19,6 +19,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -36,6 +37,8 @@ WORDS_KEPT = 300_000
 PAIRS_KEPT = 300_000
 UNKNOWN_PENALTY = 10.0
 IMPOSSIBLE = float("-inf")
+# Characters from which on merging keeps its pairs in a heap.
+LONG = 64
 NORMAL, BYTE = 1, 6
 UNIGRAM, BPE = 1, 2
 
@@ -81,6 +84,8 @@ class PieceCodec:
 
     def merged(self, text: str) -> list[str]:
         """The pieces left when the best-scored neighbours are merged until none can be."""
+        if len(text) > LONG:
+            return self.merged_long(text)
         parts, score = list(text), self.scores.get
         pairs = [score(a + b, IMPOSSIBLE) for a, b in zip(parts, parts[1:], strict=False)]
         while pairs and (best := max(pairs)) > IMPOSSIBLE:
@@ -93,6 +98,31 @@ class PieceCodec:
                 pairs[i - 1] = score(parts[i - 1] + parts[i], IMPOSSIBLE)
         return parts
 
+    def merged_long(self, text: str) -> list[str]:
+        """As :meth:`merged`, with the pairs in a heap: the time hardly grows faster than the text."""
+        parts, count, score = list(text), len(text), self.scores.get
+        before, after = list(range(-1, count - 1)), list(range(1, count + 1))
+        pairs: list[tuple[float, int, str, str]] = []
+
+        def offer(i: int, j: int) -> None:
+            if i >= 0 and j < count and (found := score(parts[i] + parts[j])) is not None:
+                heappush(pairs, (-found, i, parts[i], parts[j]))
+
+        for i in range(count - 1):
+            offer(i, i + 1)
+        while pairs:
+            _, i, left, right = heappop(pairs)
+            j = after[i]
+            if parts[i] != left or j >= count or parts[j] != right:
+                continue  # one of the two has been merged since
+            parts[i], parts[j] = left + right, ""
+            after[i] = after[j]
+            if after[i] < count:
+                before[after[i]] = i
+            offer(before[i], i)
+            offer(i, after[i])
+        return [part for part in parts if part]
+
     def keeps_apart(self, left: str, right: str) -> bool:
         """Whether merging leaves ``left`` and ``right`` side by side; with an empty ``left``, whether it makes ``right``."""
         result = self.apart[left][right] = self.merged(left + right) == [p for p in (left, right) if p]
