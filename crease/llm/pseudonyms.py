@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from crease.llm.corpus import free_name, read_table
 
-KEY_SETTING = "spark.crease.pseudonymKey"
+# "secret" in a setting's name makes Spark hide its value in logs.
+KEY_SETTING = "spark.crease.pseudonymSecret"
 FEISTEL_ROUNDS = 8
 
 EMAIL = r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]{1,64}@[A-Za-z0-9\-]{1,63}(?:\.[A-Za-z0-9\-]{1,63}){1,8}"
@@ -64,7 +65,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def permuted(values: Column, moduli: Column, key: str, reveal: bool = False) -> Column:
+def permuted(values: Column, moduli: Column, key: Column, reveal: bool = False) -> Column:
     """A keyed permutation of integer vectors whose i-th value lies in ``[0, moduli[i])``.
 
     Alternate rounds add a hash of one half to the other half, value by value, so that each round
@@ -76,7 +77,7 @@ def permuted(values: Column, moduli: Column, key: str, reveal: bool = False) ->
     def feistel_round(state: Column, number: Column) -> Column:
         first = number % 2 == 0
         other = F.when(first, F.slice(state, half + 1, F.size(state))).otherwise(F.slice(state, F.lit(1), half))
-        digest = F.sha2(F.concat_ws("|", F.lit(key), number, F.size(state), F.array_join(other, ",")), 512)
+        digest = F.sha2(F.concat_ws("|", key, number, F.size(state), F.array_join(other, ",")), 512)
 
         def moved(hashed: Column) -> Column:
             def add(value: Column, i: Column) -> Column:
@@ -95,7 +96,7 @@ def permuted(values: Column, moduli: Column, key: str, reveal: bool = False) ->
 SYMBOLS = ((ord("0"), 10), (ord("A"), 6), (ord("G"), 20), (ord("a"), 6), (ord("g"), 20))
 
 
-def _permuted_symbols(part: Column, key: str, reveal: bool) -> Column:
+def _permuted_symbols(part: Column, key: Column, reveal: bool) -> Column:
     """Digits become digits and letters letters of the same class; separators stay in place."""
 
     def of_class(code: Column, field: int) -> Column:
@@ -125,7 +126,7 @@ def _permuted_symbols(part: Column, key: str, reveal: bool) -> Column:
     return let(let(F.regexp_replace(part, "[^0-9A-Za-z]", ""), new_symbols), spread)
 
 
-def _new_card(value: Column, key: str, reveal: bool) -> Column:
+def _new_card(value: Column, key: Column, reveal: bool) -> Column:
     """The issuer's first digit stays, the middle is permuted, the check digit is worked out anew."""
 
     def checked(middle: Column) -> Column:
@@ -137,13 +138,13 @@ def _new_card(value: Column, key: str, reveal: bool) -> Column:
     return let(_permuted_symbols(F.substring(value, F.lit(2), F.length(value) - 2), key, reveal), checked)
 
 
-def _new_address(value: Column, key: str, reveal: bool) -> Column:
+def _new_address(value: Column, key: Column, reveal: bool) -> Column:
     parts = F.transform(F.split(value, r"\."), lambda p: p.cast("int"))
     new = permuted(parts, _whole([256] * 4), key, reveal)
     return F.when(F.forall(parts, lambda p: p < 256), F.array_join(new, ".")).otherwise(value)
 
 
-def _moved(date: Column, key: str, reveal: bool) -> Column:
+def _moved(date: Column, key: Column, reveal: bool) -> Column:
     day = F.date_diff(date, F.lit(FIRST_DAY).cast("date"))
     within = F.pmod(day, F.lit(DAY_FACTORS[0] * DAY_FACTORS[1]))
     parts = F.array(F.floor(within / DAY_FACTORS[1]).cast("int"), (within % DAY_FACTORS[1]).cast("int"))
@@ -162,7 +163,7 @@ def _date_format(value: Column) -> Column:
     return F.get(F.filter(formats, lambda p: _written(F.try_to_timestamp(value, p), p) == value), 0)
 
 
-def _new_date(value: Column, key: str, reveal: bool) -> Column:
+def _new_date(value: Column, key: Column, reveal: bool) -> Column:
     """Days are moved until one is reached that reads in the same format, so that it can be moved back."""
 
     def moved(pattern: Column) -> Column:
@@ -178,7 +179,7 @@ def _new_date(value: Column, key: str, reveal: bool) -> Column:
     return F.coalesce(let(_date_format(value), lambda pattern: F.when(pattern.isNotNull(), moved(pattern))), value)
 
 
-def pseudonym(value: Column, key: str, reveal: bool = False) -> Column:
+def pseudonym(value: Column, key: Column, reveal: bool = False) -> Column:
     """The pseudonym of one found value; a value that fails its validation is returned as it is."""
 
     def kept_head(pattern: str) -> Column:
@@ -219,33 +220,35 @@ def pseudonymize(
     """``documents`` with the personal data in ``text`` replaced by pseudonyms under ``key``.
 
     All columns and rows are kept in place. ``count`` names an extra column for the number of
-    values found (it replaces a column of that name). A null text stays null and counts 0; an
-    empty table stays empty; repeated rows are treated alike.
+    values replaced (it replaces a column of that name). A null text stays null and counts 0; an
+    empty table stays empty; repeated rows are treated alike. The key is read as data, so that query
+    plans and event logs don't show it.
     """
     suspect = F.when(F.col(text).rlike("[0-9@]"), F.col(text))
-    names = {k: free_name(documents, k) for k in ("parts", "found", "gaps")}
+    names = {k: free_name(documents, k) for k in ("secret", "parts", "found", "gaps", "new")}
+    secret = documents.sparkSession.createDataFrame([(key,)], "secret string").select("secret").scalar()
 
     def cut(pattern: Column) -> Column:
         return F.struct(F.regexp_extract_all(suspect, pattern, F.lit(0)).alias("found"), F.split(suspect, pattern, -1).alias("gaps"))
 
     parts = F.when(suspect.isNotNull(), let(_personal(suspect), cut))
-    found, gaps = F.col(names["found"]), F.col(names["gaps"])
-    replaced = F.array_join(
-        F.zip_with(gaps, found, lambda gap, value: F.concat(gap, F.coalesce(pseudonym(value, key, reveal), F.lit("")))), ""
-    )
+    found, gaps, new = (F.col(names[k]) for k in ("found", "gaps", "new"))
+    split = documents.withColumns({names["secret"]: secret, names["parts"]: parts})
+    split = split.withColumns({names[k]: F.col(names["parts"])[k] for k in ("found", "gaps")})
+    split = split.withColumn(names["new"], F.transform(found, lambda value: pseudonym(value, F.col(names["secret"]), reveal)))
+    replaced = F.array_join(F.zip_with(gaps, new, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
     columns = {text: F.when(F.size(found) > 0, replaced).otherwise(F.col(text))}
     if count:
-        columns[count] = F.greatest(F.size(found), F.lit(0)).cast("long")
-    split = documents.withColumn(names["parts"], parts)
-    split = split.withColumns({names[k]: F.col(names["parts"])[k] for k in ("found", "gaps")})
+        changed = F.filter(F.zip_with(found, new, lambda old, value: old != value), lambda c: c)
+        columns[count] = F.greatest(F.size(changed), F.lit(0)).cast("long")
     return split.withColumns(columns).drop(*names.values())
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The key in ``spark.crease.pseudonymKey``, or a new random one that links values within this run."""
+    """The key in ``spark.crease.pseudonymSecret``, or a new random one that links values within this run."""
     return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def pseudonymized_documents(spark: SparkSession, location: str) -> DataFrame:
-    """Every document with its personal data under pseudonyms, and how many values were found."""
+    """Every document with its personal data under pseudonyms, and how many values were replaced."""
     return pseudonymize(read_table(spark, location, "documents"), pseudonym_key(spark), count="n_pseudonyms")
