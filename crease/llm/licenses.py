@@ -1,6 +1,7 @@
 """License notices in documents: exact phrases, and an exact set-similarity join with templates.
 
-Every line of a text is a block. A block matches a notice template when it contains at least 80 %
+Every line of a text is a block; the short lines of a wrapped notice are read together with their
+neighbours. A block matches a notice template when it contains at least 80 %
 of the template's distinct words. The join finds all such pairs without comparing every block with
 every template:
 
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from crease.llm.corpus import read_table, text_key
 
 LEAST_CONTAINED = 0.8
+# Lines of a wrapped text have at most this many characters. A notice may run over three of them.
+WRAPPED, NEIGHBOURS = 100, 2
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # Phrases that name a license wherever their words follow each other.
@@ -43,13 +46,20 @@ NO_VERSION = f"(?!{VERSION}[0-9])"
 GPL, LGPL, AGPL = (rf"\bgnu {kind}general public license\b" for kind in ("", "lesser ", "affero "))
 MIT, BSD = (rf"\b{name}(?: [a-z0-9]+){{0,2}} licen[sc]e\b|\bunder(?: [a-z]+){{0,4}} {name}\b" for name in ("mit", "bsd"))
 
-# Usual one-line notices, in lower case and without punctuation, and a pattern for what names the license.
+SPDX = r"\bspdx license identifier"
+
+# Usual notices and first sentences of longer ones, in lower case and without punctuation, and a pattern for what names the license.
 TEMPLATES = (
     ("agpl", "licensed under the gnu affero general public license", AGPL + NO_VERSION),
     ("agpl-3", "licensed under the gnu affero general public license version 3", rf"{AGPL}{VERSION}3\b"),
     ("apache-2", "licensed under the apache license version 2 0", rf"\bapache{VERSION}2\b"),
     ("bsd", "use of this source code is governed by a bsd style license", BSD),
     ("bsd", "released under the bsd license", BSD),
+    (
+        "bsd",
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+        r"\bredistribution and use in source\b",
+    ),
     ("cc-by", "licensed under cc by 4 0", r"\bcc by\b(?! (?:nc|sa|nd)\b)"),
     (
         "cc-by",
@@ -79,6 +89,14 @@ TEMPLATES = (
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", rf"\bmozilla public license{VERSION}2\b"),
     ("proprietary", "all rights reserved", r"\ball rights reserved\b"),
     ("proprietary", "all rights reserved no part of this work may be reproduced without written permission", r"\brights reserved\b|\bno part of\b"),
+    *[
+        (label, f"spdx license identifier {name}", rf"{SPDX} {name}\b")
+        for label, name in {
+            "agpl-3": "agpl 3", "apache-2": "apache 2", "gpl-2": "gpl 2", "gpl-3": "gpl 3", "lgpl-2": "lgpl 2",
+            "lgpl-3": "lgpl 3", "mit": "mit", "mpl-2": "mpl 2", "unlicense": "unlicense",
+        }.items()
+    ],
+    ("bsd", "spdx license identifier bsd", rf"{SPDX} (?:0 ?)?bsd\b"),
     ("unlicense", "this is free and unencumbered software released into the public domain", r"\bunencumbered\b|\binto the public domain\b"),
 )
 
@@ -128,6 +146,20 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.greatest(F.size(pieces), F.lit(0)) - ends, F.lit(0)).cast("long")
 
 
+def _blocks(text: str) -> Column:
+    """Struct of every ``line`` of ``text`` and the ``block`` that it is read in."""
+
+    def with_neighbours(lines: Column) -> Column:
+        def block(line: Column, i: Column) -> Column:
+            start = F.greatest(i - NEIGHBOURS, F.lit(0))
+            near = F.filter(F.slice(lines, start + 1, i + NEIGHBOURS + 1 - start), lambda other: F.length(other) <= WRAPPED)
+            return F.struct(line.alias("line"), F.when(F.length(line) <= WRAPPED, F.array_join(near, " ")).otherwise(line).alias("block"))
+
+        return F.transform(lines, block)
+
+    return F.element_at(F.transform(F.array(F.split(text, "\n")), with_neighbours), 1)
+
+
 def match_templates(documents: DataFrame, templates: tuple[tuple[str, str, str], ...], keys: dict[str, Column], text: str = "text") -> DataFrame:
     """``keys``, ``block``, ``label`` and ``containment`` for every line and the labels of the templates that fit it.
 
@@ -146,14 +178,15 @@ def match_templates(documents: DataFrame, templates: tuple[tuple[str, str, str],
         least = math.ceil(LEAST_CONTAINED * len(own))
         rows += [(w, label, own, least, i, naming) for i, w in enumerate(own[: len(own) - least + 1])]
     prefixes = documents.sparkSession.createDataFrame(rows, "word string, label string, template array<string>, least int, rank int, naming string")
-    lines = documents.select(*[c.alias(k) for k, c in keys.items()], F.posexplode_outer(F.split(text, "\n")).alias("block", "line"))
+    lines = documents.select(*[c.alias(k) for k, c in keys.items()], F.posexplode_outer(_blocks(text)).alias("block", "read"))
+    lines = lines.select(*keys, "block", F.col("read.line").alias("line"), F.col("read.block").alias("whole"))
     shared = lines.select("*", F.explode_outer(F.split(F.lower("line"), SEPARATORS)).alias("word")).join(F.broadcast(prefixes), "word")
-    reduced = shared.withColumn("words", F.array_intersect(F.array(*map(F.lit, ordered)), words(F.col("line")))).where(F.size("words") >= F.col("least"))
+    reduced = shared.withColumn("words", F.array_intersect(F.array(*map(F.lit, ordered)), words(F.col("whole")))).where(F.size("words") >= F.col("least"))
     place = F.array_position("words", F.col("word")) - 1
     before = F.least(place, F.col("rank"))
     enough = before + F.least(F.size("words") - place, F.size("template") - F.col("rank")) >= F.col("least")
     matched = reduced.where(enough).withColumn("containment", F.size(F.array_intersect("template", "words")) / F.size("template"))
-    named = F.rlike(F.array_join(words(F.col("line")), " "), F.col("naming"))
+    named = F.rlike(F.array_join(words(F.col("whole")), " "), F.col("naming"))
     matched = matched.where(F.col("containment") >= LEAST_CONTAINED).where(named)
     # A line meets each template at most once per prefix word, so these groups are small.
     return matched.groupBy(*keys, "block", "label").agg(F.max("containment").alias("containment"))
