@@ -6,13 +6,14 @@ Levenshtein automaton along the trie: both advance letter by letter, and a branc
 word has used up its one edit. That finds every lexicon word at most one edit away without
 comparing the word with the lexicon.
 
-What a found term counts depends on the words around it. Quotation marks, or a verb of speech
-nearby, tell of abuse that is reported rather than done; another term nearby tells of the opposite.
+What a found term counts depends on the words around it. A quotation that a word of speech leads into
+tells of abuse that is reported rather than done; another term nearby tells of the opposite.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -27,15 +28,17 @@ from crease.llm.corpus import bounded_sample, id_remainder, read_table, stored
 WORD = re.compile(r"[^\W\d_]+")
 WORD_SQL = r"[^\p{L}]+"
 TRAINING_TEXTS = 20_000
-MAX_TERMS = 5_000
-MAX_ALIKE = 20_000
 LEAST_LOG_ODDS = 4.5
 LEAST_EVIDENCE = 14.0  # lets about one word in a million in by chance
-FUZZY_LETTERS = 5
+# Misspellings are looked up for terms of so many letters, and may be one letter shorter.
+FUZZY_LETTERS = 4
 EDIT_DISCOUNT = 0.7
 WINDOW = 6
 QUOTED, REPEATED = 0.3, 1.2
-QUOTE_MARKS = re.compile("[\"“”„«»]")
+# A quotation within a line, from its opening to its closing mark.
+QUOTATION = re.compile('"[^"\\n]*"|“[^”\\n]*”|„[^“”\\n]*[“”]|«[^»\\n]*»')
+# Words between the word of speech and the quotation, at most.
+LEAD_IN = 2
 SPEECH = frozenset("said says called wrote quote quoted word term slur dijo llamó palabra dit appelé mot sagte nannte wort".split())
 WORDS_KEPT = 500_000
 FOLDS, HELD_OUT_FOLD = 5, 0
@@ -99,14 +102,14 @@ class Scorer:
     """Scores texts under one lexicon, remembering the weights of recent words."""
 
     def __init__(self, terms: dict[str, float]) -> None:
-        self.terms, self.trie, self.words = terms, build_trie({t: w for t, w in terms.items() if w}), {}
+        self.terms, self.trie, self.words = terms, build_trie({t: w for t, w in terms.items() if w and len(t) >= FUZZY_LETTERS}), {}
 
     def weight(self, word: str) -> float:
         known = self.words.get(word)
         if known is None:
             known = self.terms.get(word)
             if known is None:
-                known = closest_weight(self.trie, word) if len(word) >= FUZZY_LETTERS else 0.0
+                known = closest_weight(self.trie, word) if len(word) >= FUZZY_LETTERS - 1 else 0.0
             self.words[word] = known
         return known
 
@@ -120,13 +123,12 @@ class Scorer:
             return 0.0
         words = [(m[0], m.start()) for m in WORD.finditer(lowered)]
         hits = [i for i, (w, _) in enumerate(words) if w in found]
+        reported = [m.span() for m in QUOTATION.finditer(lowered) if SPEECH & set(WORD.findall(lowered, max(0, m.start() - 80), m.start())[-LEAD_IN - 1 :])]
         best: dict[str, float] = {}
         for k, i in enumerate(hits):
             word, at = words[i]
-            near = {w for w, _ in words[max(0, i - WINDOW) : i + WINDOW + 1]}
-            first, last = words[max(0, i - WINDOW)][1], words[min(len(words) - 1, i + WINDOW)]
-            inside = QUOTE_MARKS.search(lowered, first, at) and QUOTE_MARKS.search(lowered, at, last[1] + len(last[0]) + 1)
-            factor = QUOTED if inside or near & SPEECH else 1.0
+            place = bisect_right(reported, (at, at)) - 1
+            factor = QUOTED if place >= 0 and at < reported[place][1] else 1.0
             if any(0 <= j < len(hits) and abs(hits[j] - i) <= WINDOW for j in (k - 1, k + 1)):
                 factor *= REPEATED
             best[word] = max(best.get(word, 0.0), factor * found[word])
@@ -155,8 +157,8 @@ def fit_curve(totals: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Learn lexicon and curve from at most ``TRAINING_TEXTS`` labelled rows.
 
-    Words are counted on the executors, once per distinct text. The driver gets at most
-    ``MAX_TERMS`` terms and one number per sampled text. Without a toxic example the lexicon is
+    Words are counted on the executors, once per distinct text. The driver gets the terms, the clean
+    words that resemble one, and one number per text, all of them from the sample alone. Without a toxic example the lexicon is
     empty and all scores are low.
     """
     known = labels.where(F.col(label).isNotNull()).select(F.col(id_column).alias("key"), F.col(label).cast("int").alias("toxic"))
@@ -171,10 +173,10 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     evidence = F.col("hits") * F.log(F.col("hits") / F.col("texts") / rate) + F.when(clean > 0, clean * F.log(clean / F.col("texts") / (1 - rate))).otherwise(0)
     odds = F.log((F.col("hits") + 0.5) / (n["toxic"] + 1)) - F.log((clean + 0.5) / (n["all"] - n["toxic"] + 1))
     weighed = counted.where("hits > 0").select("term", odds.alias("weight"), evidence.alias("evidence"))
-    best = weighed.where((F.col("weight") >= LEAST_LOG_ODDS) & (F.col("evidence") >= LEAST_EVIDENCE)).orderBy(F.desc("evidence"), "term").limit(MAX_TERMS)
+    best = weighed.where((F.col("weight") >= LEAST_LOG_ODDS) & (F.col("evidence") >= LEAST_EVIDENCE))
     terms = {r["term"]: r["weight"] for r in best.collect()}
     # A word that clean texts use is no misspelling, however close it is to a term.
-    alike = counted.where(clean > 0).withColumn("near", _totals("term", terms)).where("near > 0").orderBy(F.desc("texts"), "term").limit(MAX_ALIKE)
+    alike = counted.where(clean > 0).withColumn("near", _totals("term", terms)).where("near > 0")
     terms |= {r["term"]: 0.0 for r in alike.collect() if r["term"] not in terms}
     totals = sample.select(_totals("text", terms).alias("total"), "toxic").toPandas()
     return ToxicityModel(terms, *fit_curve(totals["total"].to_numpy(np.float64), totals["toxic"].to_numpy(np.float64)))
