@@ -66,11 +66,11 @@ def team_matches_played(matches: DataFrame) -> DataFrame:
 
 
 TEAM_MATCHES_PLAYED_SQL = """
-SELECT team, COUNT(*) AS matches_played
-FROM (SELECT team1 AS team FROM matches UNION ALL SELECT team2 FROM matches)
-WHERE team IS NOT NULL AND NOT contains(team, '"')
-  AND trim(team, ' ') NOT IN ('bat', 'field', 'NA', 'Kesari Park', 'Marigold', 'Tamarind', 'Eastern Tygers')
-GROUP BY team
+WITH appearance AS (SELECT unnest([team1, team2]) AS team FROM matches),
+dropped AS (SELECT unnest(['bat', 'field', 'NA', 'Kesari Park', 'Marigold', 'Tamarind', 'Eastern Tygers']) AS value)
+SELECT team, COUNT(team) AS matches_played
+FROM appearance ANTI JOIN dropped ON value = trim(team, ' ')
+GROUP BY team HAVING position('"' IN team) = 0
 """
 
 
@@ -189,12 +189,15 @@ def team_performance(matches: DataFrame) -> DataFrame:
 
 
 TEAM_PERFORMANCE_SQL = f"""
-SELECT team, season, COUNT(*) AS matches_played,
-       COUNT(*) FILTER (WHERE team = winner) AS wins, COUNT(*) FILTER (WHERE team <> winner) AS losses,
-       {sql.r2('COUNT(*) FILTER (WHERE team = winner)', 'COUNT(*)', 100)} AS win_percentage
-FROM (SELECT team1 AS team, winner, season FROM matches UNION ALL SELECT team2, winner, season FROM matches)
-WHERE winner IS NOT NULL
-GROUP BY team, season
+WITH outcome AS (
+  SELECT season, unnest([{{'team': team1, 'won': team1 = winner}}, {{'team': team2, 'won': team2 = winner}}], recursive := true)
+  FROM matches WHERE winner IS NOT NULL
+), record AS (
+  SELECT team, season, COUNT(*) AS played, count_if(won) AS won, count_if(NOT won) AS lost FROM outcome GROUP BY ALL
+)
+SELECT team, season, played AS matches_played, CAST(won AS BIGINT) AS wins, CAST(lost AS BIGINT) AS losses,
+       {sql.r2('won', 'played', 100)} AS win_percentage
+FROM record
 """
 
 
