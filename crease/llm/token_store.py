@@ -16,6 +16,7 @@ frame. The dictionary is what makes frames of a few dozen tokens small.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 import uuid
@@ -39,6 +40,9 @@ END_ID = 2
 WORDS_KEPT = 800_000
 WORDS_A_TEXT = 200
 MARKS_KEPT = 10_000
+# The rules that encoding word by word relies on: how the tokenizer normalizes a text, and where it cuts.
+NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+WORD_CUTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 LETTERS = re.compile("[a-zß-öø-ɏ]+")
 MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~"  # not those that contractions and special tokens are made of
 DICTIONARY_BYTES = 64 << 10
@@ -59,6 +63,11 @@ class WordEncoder:
 
     def __init__(self, tokenizer: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        rules = json.loads(tokenizer)
+        steps = [step["type"] for step in (rules["normalizer"] or {}).get("normalizers", [])]
+        cuts = (rules["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0].get("pattern")
+        if steps != NORMALIZERS or cuts != {"Regex": WORD_CUTS} or rules["model"].get("end_of_word_suffix") != "</w>":
+            raise ValueError("only tokenizers that lower letters and cut at words, digits and marks are supported")
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.words: dict[bytes, bytes] = {}
         self.marks = {b"": b""}

@@ -3,11 +3,13 @@ pseudonyms. All texts are made up for the tests, the insults included."""
 
 from __future__ import annotations
 
+import os
 import random
 
+import pytest
 import sentencepiece
 
-from crease.llm import licenses, pseudonyms, sentencepiece_codec, toxicity
+from crease.llm import licenses, pseudonyms, sentencepiece_codec, token_store, toxicity
 
 GPL_HEADER = """x = 1
 # This program is free software: you can redistribute it and/or modify
@@ -62,3 +64,10 @@ def test_only_replaced_values_count_and_plans_hide_the_key(spark, capsys):
     assert [r.n for r in hidden.orderBy("doc_id").collect()] == [1, 0, 0, 0]
     hidden.explain("extended")
     assert "my-own-key" not in capsys.readouterr().out
+
+
+def test_other_tokenizers_are_refused():
+    folder = os.environ["TOKENIZER_DIR"]
+    token_store.WordEncoder(token_store.read_tokenizer())
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file, pytest.raises(ValueError, match="supported"):
+        token_store.WordEncoder(file.read())
