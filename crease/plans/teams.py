@@ -193,9 +193,11 @@ WITH outcome AS (
   SELECT season, unnest([{{'team': team1, 'won': team1 = winner}}, {{'team': team2, 'won': team2 = winner}}], recursive := true)
   FROM matches WHERE winner IS NOT NULL
 ), record AS (
-  SELECT team, season, COUNT(*) AS played, count_if(won) AS won, count_if(NOT won) AS lost FROM outcome GROUP BY ALL
+  SELECT team, season, COUNT(*) AS played, COUNT(CASE WHEN won THEN 1 END) AS won,
+         COUNT(CASE WHEN NOT won THEN 1 END) AS lost
+  FROM outcome GROUP BY ALL
 )
-SELECT team, season, played AS matches_played, CAST(won AS BIGINT) AS wins, CAST(lost AS BIGINT) AS losses,
+SELECT team, season, played AS matches_played, won AS wins, lost AS losses,
        {sql.r2('won', 'played', 100)} AS win_percentage
 FROM record
 """
