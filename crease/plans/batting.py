@@ -21,10 +21,7 @@ def top_run_scorers(deliveries: DataFrame, n: int = 10) -> DataFrame:
     Ties at the cut are broken by name. ``orderBy`` directly before ``limit`` is planned as a
     per-task top-n (``TakeOrderedAndProject``), not a full sort.
     """
-    totals = deliveries.groupBy("batter").agg(
-        F.sum("batsman_runs").cast("bigint").alias("total_runs"),
-        F.countDistinct("match_id").alias("matches_played"),
-    )
+    totals = batting_totals(deliveries).withColumnsRenamed({"runs": "total_runs", "matches": "matches_played"})
     return (
         totals.select(
             "batter", "total_runs", "matches_played", r2("total_runs", "matches_played").alias("avg_runs_per_match")
@@ -232,8 +229,7 @@ def dismissal_patterns(deliveries: DataFrame, n: int = 20) -> DataFrame:
     The leaders are a top-n list, so at most ``n`` names are broadcast for the semi join.
     """
     leaders = (
-        deliveries.groupBy("batter")
-        .agg(F.sum("batsman_runs").alias("runs"))
+        batting_totals(deliveries)
         .orderBy(F.desc("runs"), F.asc("batter"))
         .limit(n)
         .select(F.col("batter").alias("player_dismissed"))

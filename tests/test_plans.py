@@ -7,7 +7,9 @@ import re
 import pytest
 
 from crease import jobs
+from crease.plans import publish
 from crease.sources import read_delimited, versions
+from crease.sources.tables import load_tables
 
 
 def _plan(df) -> str:
@@ -24,6 +26,18 @@ def test_batting_index_adds_up_the_balls_once(spark, data_dir):
     assert "FileScan" not in plan and "Scan ExistingRDD" in plan
 
 
+def test_published_reports_share_their_sums_over_the_balls(spark, data_dir):
+    matches, balls = load_tables(spark, str(data_dir / "sf0.001"))
+    totals = [total.persist() for total in publish.shared_totals(balls)]
+    try:
+        for name in ("top_run_scorers", "batter_profiles", "bowler_phase_economy", "bowler_phase_effectiveness", "season_summary", "city_scoring"):
+            plan = _plan(publish.REPORTS[name](matches, balls))
+            assert "InMemoryTableScan" in plan, name
+    finally:
+        for total in totals:
+            total.unpersist()
+
+
 def test_dashboard_reads_the_balls_once(spark, data_dir):
     plan = _plan(jobs.dashboard_cube(spark, str(data_dir / "sf0.001")))
     assert len(re.findall(r"FileScan parquet \[match_id", plan)) == 1
