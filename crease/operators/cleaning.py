@@ -214,17 +214,24 @@ def clean_ball_table(deliveries: DataFrame, aliases: DataFrame) -> DataFrame:
     """One cleaned row per ball: text stripped, former team names merged, reloaded copies dropped.
 
     Of the copies of a ball the one with the fewest NULLs stays, then the smallest column by
-    column, NULLs first. The choice is an aggregate that each task computes partially.
+    column, NULLs first.
+
+    The balls of a match are brought together first. Spark keeps them there, ordered by ball, so that
+    reports per innings or match neither move nor sort the balls again. Neighbouring balls are much alike
+    and compress well when moved together. The ball's key is taken from the groups, so that filters on
+    it reach the scan.
     """
     teams = ("batting_team", "bowling_team")
     balls = normalize_text(deliveries, [c for c, kind in deliveries.dtypes if kind == "string"])
     balls = attach_alias_targets(balls, aliases, teams)
     balls = balls.withColumns({c: F.coalesce(F.col(_alias_prefix(c)), F.col(c)) for c in teams})
     missing = F.lit(0)
-    for column in deliveries.columns:
+    others = [c for c in deliveries.columns if c not in BALL_KEY]
+    for column in others:
         missing = missing + F.col(column).isNull().cast("int")
-    best = F.min(F.struct(missing.alias("missing"), *deliveries.columns)).alias("best")
-    return balls.groupBy(*BALL_KEY).agg(best).select(*[F.col(f"best.{c}").alias(c) for c in deliveries.columns])
+    best = F.min(F.struct(missing.alias("missing"), *others)).alias("best")
+    kept = balls.repartition("match_id").groupBy(*BALL_KEY).agg(best)
+    return kept.select(*[F.col(f"best.{c}").alias(c) if c in others else F.col(c) for c in deliveries.columns])
 
 
 def _clean_ball_column(column: str) -> str:

@@ -61,7 +61,8 @@ def player_run_values(matches: DataFrame, balls: DataFrame) -> DataFrame:
     were scored from there to the end on average. A ball is worth its runs and what it made of the
     situation; the batter gets that, and the bowler the opposite. All values add up to 0.
 
-    Each innings is put in order once. The table of situations is short and is looked up twice per ball.
+    The table of situations is short however many matches there are: a season has two innings, and these
+    some hundred balls and ten wickets. So it is sent to every task, and the balls stay where they are.
     """
     innings = Window.partitionBy("match_id", "inning").orderBy("over_number", "ball")
     earlier, rest = innings.rowsBetween(Window.unboundedPreceding, -1), innings.rowsBetween(Window.currentRow, Window.unboundedFollowing)
@@ -83,7 +84,8 @@ def player_run_values(matches: DataFrame, balls: DataFrame) -> DataFrame:
     placed = placed.join(seasons, "match_id")
     worth = placed.groupBy("season", "inning", "legal", "wickets").agg(F.avg("to_come").alias("worth"))
     after = worth.select("season", "inning", F.col("legal").alias("next_legal"), F.col("wickets").alias("next_wickets"), F.col("worth").alias("next_worth"))
-    valued = placed.join(worth, ["season", "inning", "legal", "wickets"]).join(after, ["season", "inning", "next_legal", "next_wickets"], "left")
+    valued = placed.join(F.broadcast(worth), ["season", "inning", "legal", "wickets"])
+    valued = valued.join(F.broadcast(after), ["season", "inning", "next_legal", "next_wickets"], "left")
     value = F.col("total_runs") + F.when(F.col("goes_on"), F.col("next_worth")).otherwise(0.0) - F.col("worth")
     parts = F.array(
         F.struct(F.col("batter").alias("player"), F.lit(1).alias("faced"), value.alias("batting"), F.lit(0).alias("bowled"), F.lit(0.0).alias("bowling")),

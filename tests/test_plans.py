@@ -7,9 +7,10 @@ import re
 import pytest
 
 from crease import jobs
-from crease.plans import publish
+from crease.operators.cleaning import clean_ball_table
+from crease.plans import models, publish
 from crease.sources import read_delimited, versions
-from crease.sources.tables import load_tables
+from crease.sources.tables import load_tables, read_aliases
 
 
 def _plan(df) -> str:
@@ -64,3 +65,25 @@ def test_files_with_other_column_orders_raise(spark, out_dir):
     spark.createDataFrame([("season|id\n2021|2",)], "t string").coalesce(1).write.mode("append").text(f"{out_dir}/files")
     with pytest.raises(Exception, match="CSV header"):
         read_delimited(spark, f"{out_dir}/files").collect()
+
+
+def _moves(df) -> list[str]:
+    """The columns by which rows are moved between tasks, per shuffle."""
+    return [re.sub(r"#\d+L?", "", by) for by in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", _plan(df))]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.player_run_values,
+    ],
+)
+def test_balls_are_moved_by_match_only(spark, data_dir, job):
+    moves = _moves(job(spark, str(data_dir / "sf0.001")))
+    assert "match_id" in moves
+    assert not any("match_id, inning" in by or by in ("match_id, bowler", "batter, match_id") for by in moves)
+
+
+def test_run_values_leave_the_balls_in_place(spark, data_dir):
+    plan = _plan(jobs.player_run_values(spark, str(data_dir / "sf0.001")))
+    assert "SortMergeJoin [season" not in plan
