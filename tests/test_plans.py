@@ -76,6 +76,7 @@ def _moves(df) -> list[str]:
     "job",
     [
         jobs.player_run_values,
+        jobs.team_strength,
     ],
 )
 def test_balls_are_moved_by_match_only(spark, data_dir, job):
@@ -87,3 +88,8 @@ def test_balls_are_moved_by_match_only(spark, data_dir, job):
 def test_run_values_leave_the_balls_in_place(spark, data_dir):
     plan = _plan(jobs.player_run_values(spark, str(data_dir / "sf0.001")))
     assert "SortMergeJoin [season" not in plan
+
+
+def test_balls_are_cleaned_without_regular_expressions(spark, data_dir):
+    plan = _plan(jobs.team_strength(spark, str(data_dir / "sf0.001")))
+    assert "regexp_replace" not in plan

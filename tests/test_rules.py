@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from builders import aliases, deliveries, matches
-from crease.functions import r2
+from crease.functions import r2, strip_quotes_and_space
 from crease.operators import clean_match_table, flag_match_issues, normalize_match_text, normalize_text, team_form
 from crease.plans import batting, bowling, players, scoring, teams
 
@@ -255,3 +255,11 @@ def test_normalize_text_on_any_columns(spark):
     df = spark.createDataFrame([(' "A"\t', "\u00a0B ", None)], "x string, y string, z string")
     got = normalize_text(df, ["x", "z"]).collect()[0]
     assert (got["x"], got["y"], got["z"]) == ("A", "\u00a0B ", None)
+
+
+def test_white_space_is_stripped_from_the_ends_only(spark):
+    # Made-up names with every kind of white space around and inside them.
+    spaces = [chr(c) for c in (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+    padded = [(f'{s}"{s}A{s}é"{s}{s}', f"A{s}é") for s in spaces] + [("".join(spaces), ""), ("\u200bA", "\u200bA"), ("", ""), (None, None)]
+    names = spark.createDataFrame(padded, "value string, expected string")
+    assert names.where(~strip_quotes_and_space(F.col("value")).eqNullSafe(F.col("expected"))).count() == 0
