@@ -76,6 +76,7 @@ def _moves(df) -> list[str]:
     "job",
     [
         jobs.player_run_values,
+        jobs.player_team_history,
         jobs.team_strength,
     ],
 )
