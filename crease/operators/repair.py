@@ -22,11 +22,12 @@ def repair_matches(matches: DataFrame, balls: DataFrame) -> DataFrame:
     * a lost toss decision is ``bat`` if the toss winner batted first, else ``field``;
     * a lost winner is the side that batted first after a win by runs, the other after a win by wickets.
 
-    The balls are summed up to one row per match before the join.
+    The balls are reduced to the line-ups of each innings, and these to one row per match, before the join.
     """
     sides = F.array_sort(F.array_distinct(F.concat(F.collect_set("batting_team"), F.collect_set("bowling_team"))))
     opening = F.collect_set(F.when(F.col("inning") == 1, F.col("batting_team")))
-    played = balls.groupBy(F.col("match_id").alias("id")).agg(sides.alias("sides"), opening.alias("opening"))
+    lineups = balls.select("match_id", "inning", "batting_team", "bowling_team").distinct()
+    played = lineups.groupBy(F.col("match_id").alias("id")).agg(sides.alias("sides"), opening.alias("opening"))
     played = played.where((F.size("sides") == 2) & (F.size("opening") == 1))
     played = played.select("id", "sides", F.get("opening", F.lit(0)).alias("first_side"))
 

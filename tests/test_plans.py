@@ -94,3 +94,9 @@ def test_run_values_leave_the_balls_in_place(spark, data_dir):
 def test_balls_are_cleaned_without_regular_expressions(spark, data_dir):
     plan = _plan(jobs.team_strength(spark, str(data_dir / "sf0.001")))
     assert "regexp_replace" not in plan
+
+
+def test_innings_of_cleaned_balls_need_no_further_shuffle(spark, data_dir):
+    location = str(data_dir / "sf0.001")
+    cleaned = clean_ball_table(load_tables(spark, location)[1], read_aliases(spark, location))
+    assert _moves(cleaned.groupBy("match_id", "inning").count()) == ["match_id"]
