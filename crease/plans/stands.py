@@ -13,7 +13,8 @@ def wicket_partnerships(balls: DataFrame) -> DataFrame:
 
     A stand ends with the ball on which a wicket falls, or with the innings (``unbroken``). ``batters``
     are the names on its balls, in code point order. ``balls`` is the cleaned ball table, with one row
-    per ball. One innings, at most a few hundred balls, is ordered at a time.
+    per ball. One innings, at most a few hundred balls, is ordered at a time. The balls are summed up per
+    pair of batters before names are collected.
     """
     innings = ["match_id", "inning"]
     earlier = Window.partitionBy(*innings).orderBy("over_number", "ball").rowsBetween(Window.unboundedPreceding, -1)
@@ -21,12 +22,14 @@ def wicket_partnerships(balls: DataFrame) -> DataFrame:
     stand = (F.coalesce(F.sum(fell).over(earlier), F.lit(0)) + 1).cast("int")
     names = F.array_distinct(F.concat(F.collect_set("batter"), F.collect_set("non_striker")))
     stands = (
-        balls.select(*innings, "over_number", "ball", "batter", "non_striker", "total_runs", fell.alias("fell"), stand.alias("stand"))
+        balls.select(*innings, "batter", "non_striker", "total_runs", fell.alias("fell"), stand.alias("stand"))
+        .groupBy(*innings, "stand", "batter", "non_striker")
+        .agg(F.sum("total_runs").alias("runs"), F.count(F.lit(1)).alias("balls"), F.max("fell").alias("fell"))
         .groupBy(*innings, "stand")
         .agg(
             F.array_sort(F.array_remove(names, "NA")).alias("batters"),
-            F.coalesce(F.sum("total_runs"), F.lit(0)).cast("bigint").alias("runs"),
-            F.count(F.lit(1)).alias("balls"),
+            F.coalesce(F.sum("runs"), F.lit(0)).cast("bigint").alias("runs"),
+            F.sum("balls").alias("balls"),
             (F.max("fell") == 0).alias("unbroken"),
         )
     )

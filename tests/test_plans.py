@@ -77,6 +77,7 @@ def _moves(df) -> list[str]:
     [
         jobs.player_run_values,
         jobs.player_team_history,
+        jobs.wicket_partnerships,
         jobs.team_strength,
     ],
 )
