@@ -97,6 +97,11 @@ def test_balls_are_cleaned_without_regular_expressions(spark, data_dir):
     assert "regexp_replace" not in plan
 
 
+def test_death_overs_are_filtered_in_the_scan(spark, data_dir):
+    plan = _plan(jobs.death_over_specialists(spark, str(data_dir / "sf0.001")))
+    assert "GreaterThanOrEqual(over_number,16)" in plan
+
+
 def test_innings_of_cleaned_balls_need_no_further_shuffle(spark, data_dir):
     location = str(data_dir / "sf0.001")
     cleaned = clean_ball_table(load_tables(spark, location)[1], read_aliases(spark, location))
