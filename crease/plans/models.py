@@ -78,25 +78,31 @@ def chase_positions(balls: DataFrame) -> DataFrame:
 
     ``match_id``, ``over_number`` and ``ball``; ``balls_bowled`` (legal ones), ``wickets`` and
     ``runs_needed`` just before the ball; ``target`` and ``reply``, the totals of both innings. Balls after
-    the chase was won are left out, and so are matches without a first innings. ``balls`` has each ball once.
+    the chase was won are left out, and so are matches without a first innings. ``balls`` has each ball once,
+    and is gone through once: both totals are summed where the balls of the match stand together.
     """
-    score = [F.sum(F.when(F.col("inning") == n, F.col("total_runs"))) for n in (1, 2)]
-    totals = balls.where(F.col("inning").isin(1, 2)).groupBy("match_id").agg(score[0].alias("target"), score[1].alias("reply"))
-    earlier = Window.partitionBy("match_id").orderBy("over_number", "ball").rowsBetween(Window.unboundedPreceding, -1)
+    match = Window.partitionBy("match_id")
+    earlier = Window.partitionBy("match_id", "inning").orderBy("over_number", "ball").rowsBetween(Window.unboundedPreceding, -1)
+
+    def total(inning: int) -> Column:
+        return F.sum(F.when(F.col("inning") == inning, F.col("total_runs"))).over(match)
 
     def before(value: Column) -> Column:
         return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
-    second = balls.where("inning = 2").select(
+    placed = balls.where(F.col("match_id").isNotNull() & F.col("inning").isin(1, 2)).select(
         "match_id",
+        "inning",
         "over_number",
         "ball",
         before(legal_ball().cast("int")).cast("int").alias("balls_bowled"),
         before(F.when(F.col("is_wicket") == 1, 1).otherwise(0)).cast("int").alias("wickets"),
         before(F.col("total_runs")).alias("scored"),
+        total(1).alias("target"),
+        total(2).alias("reply"),
     )
     needed = (F.col("target") + 1 - F.col("scored")).cast("bigint")
-    return second.join(totals.where("target IS NOT NULL"), "match_id").withColumn("runs_needed", needed).where("runs_needed >= 1")
+    return placed.where("inning = 2 AND target IS NOT NULL").drop("inning").withColumn("runs_needed", needed).where("runs_needed >= 1")
 
 
 def chase_states(matches: DataFrame, balls: DataFrame) -> DataFrame:

@@ -106,3 +106,9 @@ def test_innings_of_cleaned_balls_need_no_further_shuffle(spark, data_dir):
     location = str(data_dir / "sf0.001")
     cleaned = clean_ball_table(load_tables(spark, location)[1], read_aliases(spark, location))
     assert _moves(cleaned.groupBy("match_id", "inning").count()) == ["match_id"]
+
+
+def test_chases_are_followed_where_the_match_stands(spark, data_dir):
+    location = str(data_dir / "sf0.001")
+    cleaned = clean_ball_table(load_tables(spark, location)[1], read_aliases(spark, location))
+    assert _moves(models.chase_positions(cleaned)) == ["match_id"]
