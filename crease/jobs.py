@@ -46,8 +46,12 @@ BOWLING_COLUMNS = ("bowler", "total_runs", "is_wicket", "dismissal_kind")
 
 
 def _distinct_balls(spark: SparkSession, location: str, *columns: str) -> DataFrame:
-    """``columns`` of each ball once: innings that were loaded twice repeat their balls."""
-    return read_deliveries(spark, location).select(*BALL_KEY, *columns).distinct()
+    """``columns`` of each ball once: innings that were loaded twice repeat their balls.
+
+    The balls of a match are brought together first: a task then holds the matches of its share only,
+    not the distinct balls of a whole file, and figures per match need no further shuffle.
+    """
+    return read_deliveries(spark, location).select(*BALL_KEY, *columns).repartition("match_id").distinct()
 
 
 def _cleaned(spark: SparkSession, location: str) -> DataFrame:

@@ -79,6 +79,7 @@ def _moves(df) -> list[str]:
         jobs.player_team_history,
         jobs.wicket_partnerships,
         jobs.team_strength,
+        jobs.best_bowling_figures,
     ],
 )
 def test_balls_are_moved_by_match_only(spark, data_dir, job):
