@@ -103,6 +103,12 @@ def test_death_overs_are_filtered_in_the_scan(spark, data_dir):
     assert "GreaterThanOrEqual(over_number,16)" in plan
 
 
+def test_added_balls_are_cleaned_with_one_shuffle(spark, data_dir):
+    location = str(data_dir / "sf0.001")
+    balls = load_tables(spark, location)[1]
+    assert _moves(clean_ball_table(balls.unionByName(balls), read_aliases(spark, location))) == ["match_id"]
+
+
 def test_innings_of_cleaned_balls_need_no_further_shuffle(spark, data_dir):
     location = str(data_dir / "sf0.001")
     cleaned = clean_ball_table(load_tables(spark, location)[1], read_aliases(spark, location))
