@@ -80,6 +80,7 @@ def _moves(df) -> list[str]:
         jobs.wicket_partnerships,
         jobs.team_strength,
         jobs.best_bowling_figures,
+        jobs.chase_win_chance,
     ],
 )
 def test_balls_are_moved_by_match_only(spark, data_dir, job):
