@@ -120,3 +120,9 @@ def test_chases_are_followed_where_the_match_stands(spark, data_dir):
     location = str(data_dir / "sf0.001")
     cleaned = clean_ball_table(load_tables(spark, location)[1], read_aliases(spark, location))
     assert _moves(models.chase_positions(cleaned)) == ["match_id"]
+
+
+def test_balls_are_sorted_once_for_cleaning(spark, data_dir):
+    location = str(data_dir / "sf0.001")
+    plan = _plan(clean_ball_table(load_tables(spark, location)[1], read_aliases(spark, location)))
+    assert plan.count("- Sort [") == 1
