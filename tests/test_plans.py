@@ -81,6 +81,7 @@ def _moves(df) -> list[str]:
         jobs.team_strength,
         jobs.best_bowling_figures,
         jobs.chase_win_chance,
+        jobs.dashboard_cube,
     ],
 )
 def test_balls_are_moved_by_match_only(spark, data_dir, job):
