@@ -53,10 +53,12 @@ def matches_without_balls(matches: DataFrame, deliveries: DataFrame) -> DataFram
 def duplicate_ball_rows(deliveries: DataFrame) -> DataFrame:
     """Groups of identical ball rows (all columns equal, NULL equal to NULL) with more than one row.
 
-    One scan and one shuffle; copies within a task are counted before it.
+    One scan and one shuffle. It moves whole matches, whose balls are much alike and compress well, and
+    no task has to hold the distinct rows of a whole file before it.
     """
     return (
-        deliveries.groupBy(*DELIVERY_COLUMNS)
+        deliveries.repartition("match_id")
+        .groupBy(*DELIVERY_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
         .select("match_id", "inning", "over_number", "ball", "batter", "bowler", "copies")
