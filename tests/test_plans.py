@@ -81,6 +81,7 @@ def _moves(df) -> list[str]:
         jobs.team_strength,
         jobs.best_bowling_figures,
         jobs.chase_win_chance,
+        jobs.bowler_match_figures,
         jobs.batter_vs_phase_strike_rate,
         jobs.duplicate_ball_rows,
         jobs.batting_average_ranges,
