@@ -23,6 +23,7 @@ from crease.sources.tables import (
     BALL_KEY,
     DELIVERY_TYPES,
     MATCH_TYPES,
+    by_match,
     load_tables,
     read_aliases,
     read_deliveries,
@@ -51,7 +52,7 @@ def _distinct_balls(spark: SparkSession, location: str, *columns: str) -> DataFr
     The balls of a match are brought together first: a task then holds the matches of its share only,
     not the distinct balls of a whole file, and figures per match need no further shuffle.
     """
-    return read_deliveries(spark, location).select(*BALL_KEY, *columns).repartition("match_id").distinct()
+    return by_match(read_deliveries(spark, location).select(*BALL_KEY, *columns)).distinct()
 
 
 def _cleaned(spark: SparkSession, location: str) -> DataFrame:

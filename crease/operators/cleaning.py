@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crease import oracle as sql
 from crease.functions import has_padding, strip_quotes_and_space
-from crease.sources.tables import BALL_KEY, DELIVERY_COLUMNS, DELIVERY_TYPES, MATCH_COLUMNS
+from crease.sources.tables import BALL_KEY, DELIVERY_COLUMNS, DELIVERY_TYPES, MATCH_COLUMNS, by_match
 
 # Team columns, and the text columns that the cleaning looks at.
 TEAM_COLUMNS = ("team1", "team2", "toss_winner", "winner")
@@ -230,7 +230,7 @@ def clean_ball_table(deliveries: DataFrame, aliases: DataFrame) -> DataFrame:
     for column in others:
         missing = missing + F.col(column).isNull().cast("int")
     best = F.min(F.struct(missing.alias("missing"), *others)).alias("best")
-    kept = balls.repartition("match_id").groupBy(*BALL_KEY).agg(best)
+    kept = by_match(balls).groupBy(*BALL_KEY).agg(best)
     return kept.select(*[F.col(f"best.{c}").alias(c) if c in others else F.col(c) for c in deliveries.columns])
 
 

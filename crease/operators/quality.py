@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.sources.tables import DELIVERY_COLUMNS, MATCH_COLUMNS
+from crease.sources.tables import DELIVERY_COLUMNS, MATCH_COLUMNS, by_match
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def duplicate_ball_rows(deliveries: DataFrame) -> DataFrame:
     no task has to hold the distinct rows of a whole file before it.
     """
     return (
-        deliveries.repartition("match_id")
+        by_match(deliveries)
         .groupBy(*DELIVERY_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)

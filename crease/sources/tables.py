@@ -89,6 +89,16 @@ def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, DELIVERIES).select(*DELIVERY_COLUMNS)
 
 
+def by_match(balls: DataFrame) -> DataFrame:
+    """``balls`` with those of each match in one task.
+
+    The session's number of shuffle partitions is asked for by name. Otherwise Spark merges partitions by
+    their compressed size, which is small for balls, and a task would need far more memory.
+    """
+    partitions = int(balls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return balls.repartition(partitions, "match_id")
+
+
 def read_aliases(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, TEAM_ALIASES)
 

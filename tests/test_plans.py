@@ -131,3 +131,8 @@ def test_balls_are_sorted_once_for_cleaning(spark, data_dir):
     location = str(data_dir / "sf0.001")
     plan = _plan(clean_ball_table(load_tables(spark, location)[1], read_aliases(spark, location)))
     assert plan.count("- Sort [") == 1
+
+
+def test_shares_of_matches_are_not_merged(spark, data_dir):
+    figures = jobs.bowler_match_figures(spark, str(data_dir / "sf0.001"))
+    assert figures.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
