@@ -52,7 +52,8 @@ def _distinct_balls(spark: SparkSession, location: str, *columns: str) -> DataFr
     The balls of a match are brought together first: a task then holds the matches of its share only,
     not the distinct balls of a whole file, and figures per match need no further shuffle.
     """
-    return by_match(read_deliveries(spark, location).select(*BALL_KEY, *columns)).distinct()
+    balls = read_deliveries(spark, location).select(*BALL_KEY, *columns)
+    return by_match(balls, balls.count()).distinct()
 
 
 def _cleaned(spark: SparkSession, location: str) -> DataFrame:

@@ -230,7 +230,7 @@ def clean_ball_table(deliveries: DataFrame, aliases: DataFrame) -> DataFrame:
     for column in others:
         missing = missing + F.col(column).isNull().cast("int")
     best = F.min(F.struct(missing.alias("missing"), *others)).alias("best")
-    kept = by_match(balls).groupBy(*BALL_KEY).agg(best)
+    kept = by_match(balls, deliveries.count()).groupBy(*BALL_KEY).agg(best)
     return kept.select(*[F.col(f"best.{c}").alias(c) if c in others else F.col(c) for c in deliveries.columns])
 
 

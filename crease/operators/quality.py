@@ -57,7 +57,7 @@ def duplicate_ball_rows(deliveries: DataFrame) -> DataFrame:
     no task has to hold the distinct rows of a whole file before it.
     """
     return (
-        by_match(deliveries)
+        by_match(deliveries, deliveries.count())
         .groupBy(*DELIVERY_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)

@@ -7,6 +7,8 @@ selections of the reports reach the Parquet scan.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +64,9 @@ FEED_SCHEMA = (
 # A ball of a match is identified by these columns.
 BALL_KEY = ("match_id", "inning", "over_number", "ball")
 
+# Balls that a task holds at a time where matches are brought together: below 200 MB with all columns.
+BALLS_PER_TASK = 500_000
+
 
 def table_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
@@ -89,14 +94,15 @@ def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, DELIVERIES).select(*DELIVERY_COLUMNS)
 
 
-def by_match(balls: DataFrame) -> DataFrame:
+def by_match(balls: DataFrame, rows: int) -> DataFrame:
     """``balls`` with those of each match in one task.
 
-    The session's number of shuffle partitions is asked for by name. Otherwise Spark merges partitions by
-    their compressed size, which is small for balls, and a task would need far more memory.
+    The number of tasks grows with ``rows``, the number of balls, so that a task sorts its share in memory
+    however large the table is. It is asked for by name and never below the session's. Otherwise Spark
+    merges partitions by their compressed size, which is small for balls.
     """
     partitions = int(balls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return balls.repartition(partitions, "match_id")
+    return balls.repartition(max(partitions, ceil(rows / BALLS_PER_TASK)), "match_id")
 
 
 def read_aliases(spark: SparkSession, location: str) -> DataFrame:

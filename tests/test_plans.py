@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from math import ceil
 
 import pytest
 
 from crease import jobs
 from crease.operators.cleaning import clean_ball_table
 from crease.plans import models, publish
-from crease.sources import read_delimited, versions
+from crease.sources import read_delimited, tables, versions
 from crease.sources.tables import load_tables, read_aliases
 
 
@@ -136,3 +137,17 @@ def test_balls_are_sorted_once_for_cleaning(spark, data_dir):
 def test_shares_of_matches_are_not_merged(spark, data_dir):
     figures = jobs.bowler_match_figures(spark, str(data_dir / "sf0.001"))
     assert figures.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.player_team_history,
+    ],
+)
+def test_more_balls_are_shared_by_more_tasks(spark, data_dir, monkeypatch, job):
+    monkeypatch.setattr(tables, "BALLS_PER_TASK", 100)
+    location = str(data_dir / "sf0.001")
+    shares = ceil(load_tables(spark, location)[1].count() / 100)
+    assert shares > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert re.search(rf"Exchange hashpartitioning\(match_id#\d+L, {shares}\)", _plan(job(spark, location)))
