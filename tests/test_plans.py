@@ -151,3 +151,10 @@ def test_more_balls_are_shared_by_more_tasks(spark, data_dir, monkeypatch, job):
     shares = ceil(load_tables(spark, location)[1].count() / 100)
     assert shares > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert re.search(rf"Exchange hashpartitioning\(match_id#\d+L, {shares}\)", _plan(job(spark, location)))
+
+
+def test_more_imported_balls_are_stored_by_more_tasks(spark, data_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(tables, "BALLS_PER_TASK", 100)
+    folder = jobs.import_tables(spark, str(data_dir / "sf0.001"), out_dir)
+    stored = load_tables(spark, folder)[1]
+    assert len(stored.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
