@@ -154,6 +154,12 @@ def test_more_balls_are_shared_by_more_tasks(spark, data_dir, monkeypatch, job):
     assert re.search(rf"Exchange hashpartitioning\(match_id#\d+L, {shares}\)", _plan(job(spark, location)))
 
 
+def test_more_cleaned_balls_are_stored_by_more_tasks(spark, data_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(tables, "BALLS_PER_TASK", 100)
+    stored = jobs.clean_ball_table(spark, str(data_dir / "sf0.001"), out_dir)
+    assert len(stored.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_more_imported_balls_are_stored_by_more_tasks(spark, data_dir, out_dir, monkeypatch):
     monkeypatch.setattr(tables, "BALLS_PER_TASK", 100)
     folder = jobs.import_tables(spark, str(data_dir / "sf0.001"), out_dir)
