@@ -143,6 +143,7 @@ def test_shares_of_matches_are_not_merged(spark, data_dir):
     "job",
     [
         jobs.player_team_history,
+        jobs.death_over_specialists,
         jobs.chase_win_chance,
         jobs.dashboard_cube,
         jobs.batting_average_ranges,
