@@ -170,3 +170,16 @@ def test_more_imported_balls_are_stored_by_more_tasks(spark, data_dir, out_dir,
     folder = jobs.import_tables(spark, str(data_dir / "sf0.001"), out_dir)
     stored = load_tables(spark, folder)[1]
     assert len(stored.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _shares(plan: str) -> set[int]:
+    """The numbers of partitions that balls are moved to by match."""
+    return {int(n) for n in re.findall(r"Exchange hashpartitioning\(match_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)}
+
+
+def test_imported_balls_are_moved_without_sorting_them_first(spark, data_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(tables, "BALLS_PER_TASK", 10)
+    stored, write = [], jobs.write_tables
+    monkeypatch.setattr(jobs, "write_tables", lambda matches, balls, folder: (stored.append(_plan(balls)), write(matches, balls, folder)))
+    jobs.import_to_season_report(spark, str(data_dir / "sf0.001"), out_dir)
+    assert [_shares(plan) for plan in stored] == [{200}]
