@@ -183,3 +183,11 @@ def test_imported_balls_are_moved_without_sorting_them_first(spark, data_dir, ou
     monkeypatch.setattr(jobs, "write_tables", lambda matches, balls, folder: (stored.append(_plan(balls)), write(matches, balls, folder)))
     jobs.import_to_season_report(spark, str(data_dir / "sf0.001"), out_dir)
     assert [_shares(plan) for plan in stored] == [{200}]
+
+
+def test_cleaned_balls_are_moved_without_sorting_them_first(spark, data_dir, out_dir, monkeypatch):
+    monkeypatch.setattr(tables, "BALLS_PER_TASK", 10)
+    stored, write = [], jobs.write_table
+    monkeypatch.setattr(jobs, "write_table", lambda balls, target: (stored.append(_plan(balls)), write(balls, target)))
+    jobs.clean_ball_table(spark, str(data_dir / "sf0.001"), out_dir)
+    assert [_shares(plan) for plan in stored] == [{200}]
