@@ -191,3 +191,14 @@ def test_cleaned_balls_are_moved_without_sorting_them_first(spark, data_dir, out
     monkeypatch.setattr(jobs, "write_table", lambda balls, target: (stored.append(_plan(balls)), write(balls, target)))
     jobs.clean_ball_table(spark, str(data_dir / "sf0.001"), out_dir)
     assert [_shares(plan) for plan in stored] == [{200}]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.chase_win_chance,
+    ],
+)
+def test_balls_of_reports_are_moved_without_sorting_them_first(spark, data_dir, monkeypatch, job):
+    monkeypatch.setattr(tables, "BALLS_PER_TASK", 10)
+    assert _shares(_plan(job(spark, str(data_dir / "sf0.001")))) == {200}
