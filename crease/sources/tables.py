@@ -68,9 +68,10 @@ BALL_KEY = ("match_id", "inning", "over_number", "ball")
 # In tables of more than 100 million balls the shares grow, as UNSORTED_PARTITIONS bounds their number.
 BALLS_PER_TASK = 500_000
 
-# Up to this many partitions Spark writes a row straight to its partition. For more, a task first holds all
-# that it has read, to sort it by partition, and balls take many times their stored size in memory.
-UNSORTED_PARTITIONS = 200
+# Up to as many partitions as this setting says (200 by default) Spark writes a row straight to its partition.
+# For more, a task first holds all that it has read, to sort it by partition, and balls take many times their
+# stored size in memory.
+UNSORTED_PARTITIONS = "spark.shuffle.sort.bypassMergeThreshold"
 
 
 def table_path(location: str, name: str) -> str:
@@ -102,14 +103,14 @@ def read_deliveries(spark: SparkSession, location: str) -> DataFrame:
 def by_match(balls: DataFrame, rows: int) -> DataFrame:
     """``balls`` with those of each match in one task.
 
-    The number of tasks grows with ``rows``, the number of balls, so that a task sorts its share in memory,
-    but not to where the balls would have to be sorted before they are moved, too. It is asked for by name
-    and never below the session's. Otherwise Spark merges partitions by their compressed size, which is
-    small for balls.
+    The number of tasks grows with ``rows``, the number of balls, so that a task sorts its share in memory.
+    It is asked for by name and at least the session's, as Spark would otherwise merge partitions by their
+    compressed size, which is small for balls. It stops where the balls would have to be sorted before they
+    are moved, too, even if the session asks for more.
     """
-    partitions = int(balls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = min(ceil(rows / BALLS_PER_TASK), UNSORTED_PARTITIONS)
-    return balls.repartition(max(partitions, shares), "match_id")
+    session = balls.sparkSession.conf
+    partitions = max(int(session.get("spark.sql.shuffle.partitions")), ceil(rows / BALLS_PER_TASK))
+    return balls.repartition(min(partitions, int(session.get(UNSORTED_PARTITIONS, "200"))), "match_id")
 
 
 def read_aliases(spark: SparkSession, location: str) -> DataFrame:

@@ -206,3 +206,17 @@ def test_cleaned_balls_are_moved_without_sorting_them_first(spark, data_dir, out
 def test_balls_of_reports_are_moved_without_sorting_them_first(spark, data_dir, monkeypatch, job):
     monkeypatch.setattr(tables, "BALLS_PER_TASK", 10)
     assert _shares(_plan(job(spark, str(data_dir / "sf0.001")))) == {200}
+
+
+@pytest.fixture()
+def many_partitions(spark):
+    """The session asks for more partitions than rows are written to without a sort."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "600")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("job", [jobs.batter_vs_phase_strike_rate])
+def test_balls_are_moved_unsorted_in_sessions_with_many_partitions(spark, data_dir, many_partitions, job):
+    assert _shares(_plan(job(spark, str(data_dir / "sf0.001")))) == {200}
