@@ -220,3 +220,10 @@ def many_partitions(spark):
 @pytest.mark.parametrize("job", [jobs.batter_vs_phase_strike_rate, jobs.bowler_match_figures, jobs.chase_win_chance])
 def test_balls_are_moved_unsorted_in_sessions_with_many_partitions(spark, data_dir, many_partitions, job):
     assert _shares(_plan(job(spark, str(data_dir / "sf0.001")))) == {200}
+
+
+def test_cleaned_balls_are_moved_unsorted_in_sessions_with_many_partitions(spark, data_dir, out_dir, many_partitions, monkeypatch):
+    stored, write = [], jobs.write_table
+    monkeypatch.setattr(jobs, "write_table", lambda balls, target: (stored.append(_plan(balls)), write(balls, target)))
+    jobs.clean_ball_table(spark, str(data_dir / "sf0.001"), out_dir)
+    assert [_shares(plan) for plan in stored] == [{200}]
