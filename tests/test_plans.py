@@ -217,7 +217,7 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-@pytest.mark.parametrize("job", [jobs.batter_vs_phase_strike_rate, jobs.bowler_match_figures, jobs.chase_win_chance, jobs.dashboard_cube])
+@pytest.mark.parametrize("job", [jobs.batter_vs_phase_strike_rate, jobs.bowler_match_figures, jobs.chase_win_chance, jobs.dashboard_cube, jobs.batting_average_ranges])
 def test_balls_are_moved_unsorted_in_sessions_with_many_partitions(spark, data_dir, many_partitions, job):
     assert _shares(_plan(job(spark, str(data_dir / "sf0.001")))) == {200}
 
